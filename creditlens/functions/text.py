@@ -36,8 +36,8 @@ def normalize(c: Column) -> Column:
 
 
 def tokens(c: Column) -> Column:
-    """Lower-cased tokens of ``c`` in order."""
-    return F.regexp_extract_all(F.lower(c), F.lit("(" + TOKEN_PATTERN + ")"), 1)
+    """Lower-cased tokens of ``c`` in order; NULL text has no tokens."""
+    return F.regexp_extract_all(F.lower(F.coalesce(c, F.lit(""))), F.lit("(" + TOKEN_PATTERN + ")"), 1)
 
 
 def word_count(c: Column) -> Column:

@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from ..functions.scale import shift_notches
 from ..operators import calibration as cal
-from ..operators import combine, history, metrics, sentiment
+from ..operators import combine, generation, history, metrics, sentiment, text_features, topics
+from ..session import fresh_folder
 from ..sources import tables
 
 # Notch adjustments applied by the notch-shift job unless given.
@@ -233,3 +234,98 @@ def sentiment_features(spark: SparkSession, base: str) -> DataFrame:
     """Per-company news sentiment features."""
     return sentiment.sentiment_features(_t(spark, base, "sentiment_logits"),
                                         _t(spark, base, "news_articles"))
+
+
+# ---------------------------------------------------------------- topics
+
+def parse_topic_replies(spark: SparkSession, base: str) -> DataFrame:
+    """Every captured topic reply parsed."""
+    return topics.parse_topic_replies(_t(spark, base, "topic_replies"))
+
+
+def classify_topics(spark: SparkSession, base: str) -> DataFrame:
+    """One topic classification per article from its captured replies."""
+    return topics.classify_topics(_t(spark, base, "topic_replies"))
+
+
+def topic_distribution(spark: SparkSession, base: str) -> DataFrame:
+    """Share of classified articles per primary topic."""
+    return topics.topic_distribution(topics.classify_topics(_t(spark, base, "topic_replies")))
+
+
+def company_topic_mix(spark: SparkSession, base: str) -> DataFrame:
+    """Per company share of its classified articles per topic."""
+    return topics.company_topic_mix(topics.classify_topics(_t(spark, base, "topic_replies")),
+                                    _t(spark, base, "news_articles"))
+
+
+def pending_topic_requests(spark: SparkSession, base: str) -> DataFrame:
+    """Articles still to classify after a stop."""
+    return topics.pending_topic_requests(_t(spark, base, "news_articles"),
+                                         _t(spark, base, "topic_replies"))
+
+
+def render_prompts(spark: SparkSession, base: str) -> DataFrame:
+    """One topic-classification prompt per article."""
+    return topics.render_topic_prompts(_t(spark, base, "news_articles"))
+
+
+# ---------------------------------------------------------------- generation replies
+
+def parse_article_replies(spark: SparkSession, base: str) -> DataFrame:
+    """Captured article-generation replies parsed, with a status."""
+    return generation.parse_article_replies(_t(spark, base, "generation_replies"))
+
+
+def parse_json_replies(spark: SparkSession, base: str) -> DataFrame:
+    """Captured profile, metrics and rating replies as typed columns with a status."""
+    return generation.parse_json_replies(_t(spark, base, "generation_replies"))
+
+
+def article_metadata(spark: SparkSession, base: str) -> DataFrame:
+    """Completed generated articles: defaults, id, date, URL and word count."""
+    parsed = generation.parse_article_replies(_t(spark, base, "generation_replies"))
+    return generation.complete_articles(parsed)
+
+
+def generation_status_report(spark: SparkSession, base: str) -> DataFrame:
+    """Generation replies counted by kind and parse status."""
+    return generation.generation_status_report(_t(spark, base, "generation_replies"))
+
+
+def pending_generation_requests(spark: SparkSession, base: str) -> DataFrame:
+    """Company and kind pairs still to generate after a stop."""
+    return generation.pending_generation_requests(_t(spark, base, "companies"),
+                                                  _t(spark, base, "generation_replies"))
+
+
+# ---------------------------------------------------------------- text features
+
+def _company_term_counts(spark: SparkSession, base: str) -> tuple[DataFrame, int]:
+    companies = _t(spark, base, "companies")
+    counts = text_features.term_counts(_t(spark, base, "news_articles"), companies)
+    n_docs = companies.select("company_id").distinct().count()
+    return counts, n_docs
+
+
+def tfidf_vocabulary(spark: SparkSession, base: str) -> DataFrame:
+    """The 1,000 most frequent non-stop-word terms with document frequency and IDF."""
+    counts, n_docs = _company_term_counts(spark, base)
+    return text_features.fit_vocabulary(counts, n_docs)
+
+
+def tfidf_features(spark: SparkSession, base: str) -> DataFrame:
+    """L2-normalised TF-IDF weights of each company document, long form."""
+    counts, n_docs = _company_term_counts(spark, base)
+    vocab = text_features.fit_vocabulary(counts, n_docs)
+    return text_features.tfidf_weights(counts, vocab)
+
+
+# ---------------------------------------------------------------- sinks
+
+def write_tables(spark: SparkSession, base: str, folder: str | None = None) -> DataFrame:
+    """Write the news table as headed CSV into ``folder`` and read it back."""
+    news = tables.load_news(spark, base)
+    target = folder or fresh_folder(spark, "news-csv")
+    tables.write_csv(news, target)
+    return tables.read_csv(spark, target, news.schema)

@@ -49,3 +49,28 @@ def checkpoint_root(spark: SparkSession) -> str:
 def fresh_folder(spark: SparkSession, label: str) -> str:
     """A new, unique folder path under the shared checkpoint folder."""
     return os.path.join(checkpoint_root(spark), f"{label}-{uuid.uuid4().hex[:12]}")
+
+
+_SHIPPED: set = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable on every executor's Python workers.
+
+    Jobs with pandas UDFs or ``mapInPandas`` call this before planning; the
+    package is zipped once per Spark context and distributed with
+    ``addPyFile`` (what ``--py-files`` does at submit time).
+    """
+    sc = spark.sparkContext
+    key = sc.applicationId
+    if key in _SHIPPED:
+        return
+    import shutil
+    import tempfile
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    staging = tempfile.mkdtemp(prefix="creditlens-pkg-")
+    archive = shutil.make_archive(os.path.join(staging, "creditlens"), "zip",
+                                  root_dir=os.path.dirname(package_dir),
+                                  base_dir=os.path.basename(package_dir))
+    sc.addPyFile(archive)
+    _SHIPPED.add(key)
