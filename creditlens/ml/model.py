@@ -74,6 +74,7 @@ class RatingModel:
         self.labels: list[str] = []
         self.model = None
         self.importances: list[float] = []
+        self.prepared: DataFrame | None = None
 
     # ------------------------------------------------------------ training
     def _require(self) -> None:
@@ -81,10 +82,14 @@ class RatingModel:
             raise NotTrainedError("the rating model has not been trained")
 
     def prepare(self, rows: DataFrame) -> DataFrame:
-        """Feature vectors (and ``label_index`` when rows carry ``label``) for ``rows``."""
+        """Feature vectors (and ``label_index`` when rows carry ``label``) for ``rows``.
+
+        Rows that already carry ``features`` (from :meth:`prepare`) are reused
+        as they are.
+        """
         self._require_state()
-        out = self.features.transform(self.state, rows)
-        if "label" in rows.columns:
+        out = rows if "features" in rows.columns else self.features.transform(self.state, rows)
+        if "label" in rows.columns and "label_index" not in rows.columns:
             out = _index_labels(out, self.labels)
         return out
 
@@ -92,12 +97,22 @@ class RatingModel:
         if self.state is None:
             raise NotTrainedError("feature state has not been fitted")
 
-    def train(self, train_rows: DataFrame) -> "RatingModel":
+    def train(self, train_rows: DataFrame, all_rows: DataFrame | None = None) -> "RatingModel":
         """Fit feature state and the classifier on labelled training rows
-        (``company_id, label, label_date``)."""
+        (``company_id, label, label_date``).
+
+        With ``all_rows`` (a superset carrying ``split``), features of every
+        row are built once with the fitted state and kept in :attr:`prepared`
+        for later scoring; training reads its rows from there.
+        """
         self.state = self.features.fit(train_rows)
         self.labels = sorted(r["label"] for r in train_rows.select("label").distinct().collect())
-        data = self.prepare(train_rows).select("features", "label_index").persist()
+        if all_rows is not None:
+            self.prepared = self.prepare(all_rows).persist()
+            source = self.prepared.filter(F.col("split") == "train")
+        else:
+            source = self.prepare(train_rows)
+        data = source.select("features", "label_index").persist()
         try:
             if self.model_type == "random_forest":
                 self.model = _forest(self.params).fit(data)

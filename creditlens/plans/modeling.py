@@ -42,8 +42,8 @@ def trained_model(spark: SparkSession, base: str, model_type: str = "random_fore
     if key not in _TRAINED:
         labelled = _labels(spark, base).persist()
         model = RatingModel(_features(spark, base), model_type, params)
-        model.train(labelled.filter(F.col("split") == "train"))
-        _TRAINED[key] = (model, labelled)
+        model.train(labelled.filter(F.col("split") == "train"), all_rows=labelled)
+        _TRAINED[key] = (model, model.prepared)
     return _TRAINED[key]
 
 
@@ -171,7 +171,9 @@ def model_round_trip(spark: SparkSession, base: str, folder: str | None = None)
         raise ValueError("loaded model metadata differs from the saved model")
     before = model.predict(labelled).select("company_id",
                                             F.col("predicted_rating").alias("predicted_before"))
-    after = loaded.predict(labelled).select("company_id",
+    # The loaded copy rebuilds every feature from the source rows with its loaded state.
+    raw_rows = _labels(spark, base)
+    after = loaded.predict(raw_rows).select("company_id",
                                             F.col("predicted_rating").alias("predicted_after"))
     return before.join(after, "company_id", "full")
 
@@ -225,7 +227,8 @@ def rating_run(spark: SparkSession, base: str, folder: str | None = None,
     labelled = training_labels(companies, ratings).persist()
     features = CompanyFeatures(companies, metrics, ratings, news)
     model = RatingModel(features, model_type, params)
-    model.train(labelled.filter(F.col("split") == "train"))
+    model.train(labelled.filter(F.col("split") == "train"), all_rows=labelled)
+    labelled = model.prepared
     target = folder or fresh_folder(spark, "rating-run")
     model.save(f"{target}/model")
 
@@ -245,5 +248,5 @@ def rating_run(spark: SparkSession, base: str, folder: str | None = None,
                         _t(spark, base, "market_conditions"), sentiment=sent)
     out = out.select(*cal.CALIBRATED_COLUMNS)
     tables.write_csv(out, f"{target}/calibrated_ratings")
-    labelled.unpersist()
+    model.prepared.unpersist()
     return tables.read_csv(spark, f"{target}/calibrated_ratings", out.schema)

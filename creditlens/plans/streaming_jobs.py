@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ..session import fresh_folder
@@ -10,8 +12,17 @@ from ..streaming import streams, upsert
 
 
 def _stream(spark: SparkSession, base: str, name: str, files_per_batch: int = 1) -> DataFrame:
-    raw = spark.readStream.schema(tables.SCHEMAS[name]) \
-        .option("maxFilesPerTrigger", files_per_batch).parquet(tables.table_path(base, name))
+    path = tables.table_path(base, name)
+    if os.path.isdir(path):
+        reader = spark.readStream.schema(tables.SCHEMAS[name]).option("maxFilesPerTrigger",
+                                                                     files_per_batch)
+        raw = reader.parquet(path)
+    else:
+        # A single-file table: stream its folder, keeping only that file.
+        reader = spark.readStream.schema(tables.SCHEMAS[name]) \
+            .option("maxFilesPerTrigger", files_per_batch) \
+            .option("pathGlobFilter", os.path.basename(path))
+        raw = reader.parquet(os.path.dirname(path))
     return tables.bind_schema(raw, tables.SCHEMAS[name])
 
 
