@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from ..functions.scale import shift_notches
 from ..operators import calibration as cal
-from ..operators import combine, generation, history, metrics, sentiment, text_features, topics
+from ..operators import categories, combine, generation, history, metrics, sentiment, text_features, topics
 from ..session import fresh_folder
 from ..sources import tables
 
@@ -329,3 +329,8 @@ def write_tables(spark: SparkSession, base: str, folder: str | None = None) -> D
     target = folder or fresh_folder(spark, "news-csv")
     tables.write_csv(news, target)
     return tables.read_csv(spark, target, news.schema)
+
+
+def encode_categories(spark: SparkSession, base: str) -> DataFrame:
+    """Integer codes of industry, size, country and region for each company."""
+    return categories.encode_categories(_t(spark, base, "companies"))
