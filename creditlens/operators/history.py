@@ -65,31 +65,51 @@ def attach_rating_history(metrics: DataFrame, ratings: DataFrame) -> DataFrame:
         .select("company_id", "date", *HISTORY_COLUMNS)
 
 
+def _daily_actions(ratings: DataFrame) -> DataFrame:
+    """Per company and action date: rated actions, and the day's last non-NULL rating.
+
+    A partial-plus-final aggregate, so a company with very many actions is
+    reduced to at most one row per calendar day before any join.
+    """
+    last_rated = F.max_by(F.col("rating"),
+                          F.when(F.col("rating").isNotNull(), F.col("action_id")))
+    return ratings.groupBy("company_id", F.col("date").alias("_adate")).agg(
+        F.count("rating").alias("_rated"), last_rated.alias("_day_rating"))
+
+
 def history_before(points: DataFrame, ratings: DataFrame, point_date: str = "date") -> DataFrame:
     """Rating history of each (company_id, ``point_date``) row over actions dated strictly before it.
 
     Returns the point columns plus the history columns and ``prior_rating``
     (latest non-NULL rating before the point).  A point without earlier
-    actions gets 0 counts and NULL elsewhere.  The join is an equi-join on
-    company followed by a date filter; its output is bounded by the actions of
-    each company times its points, and is aggregated straight away.
+    actions gets 0 counts and NULL elsewhere.
+
+    Actions are first reduced to one row per company and day, and to the first
+    date of each distinct (company, rating); points join those on company and
+    keep earlier dates.  Each join is therefore bounded per company by
+    calendar days and distinct ratings, not by the number of actions.
     """
     pts = points.select("company_id", F.col(point_date).alias("_point")).distinct()
-    acts = ratings.select("company_id", F.col("date").alias("_adate"), "rating", "action_id")
-    joined = pts.join(acts, "company_id", "inner").filter(F.col("_adate") < F.col("_point"))
-    prior = F.max_by(F.col("rating"),
-                     F.when(F.col("rating").isNotNull(), F.struct("_adate", "action_id")))
-    agg = (joined.groupBy("company_id", "_point")
-           .agg(F.count("rating").alias("rating_updates"),
-                F.count_distinct("rating").alias("unique_ratings"),
+    days = _daily_actions(ratings)
+    before = pts.join(days, "company_id", "inner").filter(F.col("_adate") < F.col("_point"))
+    prior = F.max_by(F.col("_day_rating"),
+                     F.when(F.col("_day_rating").isNotNull(), F.col("_adate")))
+    agg = (before.groupBy("company_id", "_point")
+           .agg(F.sum("_rated").cast("bigint").alias("rating_updates"),
                 F.min("_adate").alias("first_rating_date"),
                 F.max("_adate").alias("last_rating_date"),
                 prior.alias("prior_rating")))
+    firsts = (ratings.filter(F.col("rating").isNotNull())
+              .groupBy("company_id", "rating").agg(F.min("date").alias("_first")))
+    distinct = (pts.join(firsts, "company_id", "inner").filter(F.col("_first") < F.col("_point"))
+                .groupBy("company_id", "_point").agg(F.count(F.lit(1)).alias("unique_ratings")))
     agg = _with_span(agg)
-    out = pts.join(agg, ["company_id", "_point"], "left").withColumns({
-        "rating_updates": F.coalesce("rating_updates", F.lit(0).cast("bigint")),
-        "unique_ratings": F.coalesce("unique_ratings", F.lit(0).cast("bigint")),
-    })
+    out = (pts.join(agg, ["company_id", "_point"], "left")
+           .join(distinct, ["company_id", "_point"], "left")
+           .withColumns({
+               "rating_updates": F.coalesce("rating_updates", F.lit(0).cast("bigint")),
+               "unique_ratings": F.coalesce("unique_ratings", F.lit(0).cast("bigint")),
+           }))
     return out.withColumnRenamed("_point", point_date) \
         .select("company_id", point_date, *HISTORY_COLUMNS, "prior_rating")
 
@@ -100,8 +120,33 @@ def point_in_time_history(metrics: DataFrame, ratings: DataFrame) -> DataFrame:
     return history_before(rows, ratings, "date")
 
 
-def _ordered_actions() -> Window:
-    return Window.partitionBy("company_id").orderBy("date", "action_id")
+def with_previous_action(ratings: DataFrame, value: str = "rating") -> DataFrame:
+    """Add ``previous_<value>`` (the company's preceding action by date, then
+    ``action_id``) and ``is_first`` (its earliest action).
+
+    The ordered window runs per company *and day*, so even a company holding a
+    large share of all actions is spread over many tasks.  The first action of
+    a day takes the last value of the company's previous action day, found in
+    a per-company series of daily tails (one row per action day).
+    """
+    w_day = Window.partitionBy("company_id", "date").orderBy("action_id")
+    rows = ratings.withColumns({
+        "_prev_in_day": F.lag(value).over(w_day),
+        "_day_pos": F.row_number().over(w_day),
+    })
+    tails = ratings.groupBy("company_id", "date").agg(
+        F.max_by(F.struct(F.col(value).alias("v")), F.col("action_id")).alias("_tail"))
+    w_days = Window.partitionBy("company_id").orderBy("date")
+    tails = tails.select("company_id", "date",
+                         F.lag("_tail.v").over(w_days).alias("_prev_day_tail"),
+                         (F.row_number().over(w_days) == 1).alias("_first_day"))
+    rows = rows.join(tails, ["company_id", "date"], "inner")
+    first_of_day = F.col("_day_pos") == 1
+    return rows.withColumns({
+        f"previous_{value}": F.when(first_of_day, F.col("_prev_day_tail"))
+        .otherwise(F.col("_prev_in_day")),
+        "is_first": first_of_day & F.col("_first_day"),
+    }).drop("_prev_in_day", "_day_pos", "_prev_day_tail", "_first_day")
 
 
 def rating_actions(ratings: DataFrame) -> DataFrame:
@@ -112,13 +157,9 @@ def rating_actions(ratings: DataFrame) -> DataFrame:
     when either rating is NULL or off the scale.  An upgrade or downgrade
     replaces the rationale; ``review_type`` marks the first action.
     """
-    w = _ordered_actions()
-    df = ratings.withColumns({
-        "previous_rating": F.lag("rating").over(w),
-        "_first": F.row_number().over(w) == 1,
-    })
+    df = with_previous_action(ratings.drop("previous_rating"), "rating")
     cur, prev = scale_index(F.col("rating")), scale_index(F.col("previous_rating"))
-    change = (F.when(F.col("_first"), F.lit("no change"))
+    change = (F.when(F.col("is_first"), F.lit("no change"))
               .when(cur.isNull() | prev.isNull(), F.lit(None).cast("string"))
               .when(cur < prev, F.lit("upgrade"))
               .when(cur > prev, F.lit("downgrade"))
@@ -127,7 +168,7 @@ def rating_actions(ratings: DataFrame) -> DataFrame:
     rationale = (F.when(F.col("rating_change") == "upgrade", F.lit(UPGRADE_RATIONALE))
                  .when(F.col("rating_change") == "downgrade", F.lit(DOWNGRADE_RATIONALE))
                  .otherwise(F.col("rationale")))
-    review = F.when(F.col("_first"), F.lit("Regular Review")).otherwise(F.lit("Rating Action"))
+    review = F.when(F.col("is_first"), F.lit("Regular Review")).otherwise(F.lit("Rating Action"))
     return df.select("action_id", "company_id", "date", "rating", "previous_rating",
                      "rating_change", rationale.alias("rationale"), review.alias("review_type"))
 
@@ -138,13 +179,12 @@ def rating_transitions(ratings: DataFrame) -> DataFrame:
     A pair with a NULL or off-scale rating on either side is skipped, never
     bridged.
     """
-    w = _ordered_actions()
-    pairs = ratings.select("company_id", "date", "action_id",
-                           F.lag("rating").over(w).alias("from_rating"),
-                           F.col("rating").alias("to_rating"))
+    pairs = with_previous_action(
+        ratings.select("company_id", "date", "action_id", "rating"), "rating") \
+        .select(F.col("previous_rating").alias("from_rating"), F.col("rating").alias("to_rating"))
     pairs = pairs.filter(on_scale(F.col("from_rating")) & on_scale(F.col("to_rating")))
     counts = pairs.groupBy("from_rating", "to_rating").agg(F.count(F.lit(1)).alias("transitions"))
-    totals = counts.groupBy("from_rating").agg(F.sum("transitions").alias("_from_total"))
-    return counts.join(totals, "from_rating").select(
-        "from_rating", "to_rating", "transitions",
-        (F.col("transitions") / F.col("_from_total")).alias("share"))
+    # At most 22 rows per from_rating remain, so the share window is tiny.
+    total = F.sum("transitions").over(Window.partitionBy("from_rating"))
+    return counts.select("from_rating", "to_rating", "transitions",
+                         (F.col("transitions") / total).alias("share"))
