@@ -50,3 +50,20 @@ def test_write_tables_on_real_rows(spark, sf001):
     back = jobs.write_tables(spark, sf001)
     cols = news.columns
     assert spark_rows(back, cols) == spark_rows(news.replace("", None), cols)
+
+
+def test_stream_resumes_without_double_counting(spark, odd, tmp_path):
+    # Split the logits into two arrivals; the second repeats some rows of the first.
+    src = tmp_path / "tables"
+    logits = tables.read_table(spark, odd, "sentiment_logits")
+    first = logits.filter("substring(article_id, -1, 1) < '5'")
+    second = logits.filter("substring(article_id, -1, 1) >= '5'").unionByName(first.limit(50))
+    first.write.parquet(str(src / "sentiment_logits.parquet"))
+    tables.read_table(spark, odd, "news_articles").write.parquet(str(src / "news_articles.parquet"))
+    state = str(tmp_path / "state")
+    streaming_jobs.stream_company_sentiment(spark, str(src), folder=state)
+    second.write.mode("append").parquet(str(src / "sentiment_logits.parquet"))
+    resumed = streaming_jobs.stream_company_sentiment(spark, str(src), folder=state)
+    batch = jobs.sentiment_features(spark, odd)
+    cols = batch.columns
+    assert spark_rows(resumed, cols) == spark_rows(batch, cols)
