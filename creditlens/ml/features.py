@@ -7,9 +7,9 @@ scale index) and an L2-normalised TF-IDF vector of its news.
 
 Fitted state is bounded: per-column means and deviations, category lists and
 a vocabulary of at most ``max_features`` terms.  The TF-IDF vector is built
-from per-article sparse counts summed per company with ``Summarizer`` (an
-aggregate with a map-side partial step), so a company owning a large share of
-the news is never turned into one giant token list.
+from term counts per article summed per (company, term) with a map-side
+partial step, so a company owning a large share of the news is never turned
+into one giant token list.
 """
 
 from __future__ import annotations
@@ -18,21 +18,19 @@ import json
 import os
 from dataclasses import dataclass, field
 
-from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct, Normalizer, VectorAssembler
-from pyspark.ml.linalg import DenseVector
-from pyspark.ml.stat import Summarizer
+from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.dates import calendar_columns, cyclical_columns
 from ..functions.scale import scale_index
-from ..functions.text import STOP_WORDS, tokens
+from ..functions.text import STOP_WORDS
 from ..operators import metrics as M
 from ..operators.categories import CATEGORY_COLUMNS, apply_categories, fit_categories
-from ..operators.combine import distinct_articles
 from ..operators.history import history_before, latest_rating
 from ..operators.split import assign_splits
-from ..operators.text_features import fit_vocabulary, idf_value, term_counts
+from ..operators.text_features import fit_vocabulary, idf_value, term_counts, tfidf_weights
 
 DATE_COLUMNS = ["year", "month", "quarter", "dayofweek", "month_sin", "month_cos", "day_sin",
                 "day_cos", "days_since_update"]
@@ -166,19 +164,24 @@ class CompanyFeatures:
 
     # -- applying
     def _text_vectors(self, state: FeatureState, ids: DataFrame) -> DataFrame:
-        arts = distinct_articles(self.news.select("article_id", "company_id", "text")) \
-            .join(ids, "company_id", "left_semi")
-        toks = arts.select("company_id", tokens(F.col("text")).alias("tokens"))
-        if not state.vocabulary:
-            return ids.select("company_id").withColumn("tfidf", F.lit(None))
-        cv = CountVectorizerModel.from_vocabulary(state.vocabulary, inputCol="tokens",
-                                                  outputCol="tf")
-        summed = cv.transform(toks).groupBy("company_id").agg(
-            Summarizer.sum(F.col("tf")).alias("tf"))
-        weighted = ElementwiseProduct(scalingVec=DenseVector(state.idf), inputCol="tf",
-                                      outputCol="raw").transform(summed)
-        return Normalizer(p=2.0, inputCol="raw", outputCol="tfidf").transform(weighted) \
-            .select("company_id", "tfidf")
+        """``company_id, tfidf``: each company's L2-normalised TF-IDF vector.
+
+        Built from the same per-(company, term) counts as the long-form job,
+        limited to the fitted vocabulary (at most ``max_features`` entries
+        per company), then laid out densely in vocabulary order.
+        """
+        spark = ids.sparkSession
+        vocab = spark.createDataFrame(
+            [(t, i, float(v)) for i, (t, v) in enumerate(zip(state.vocabulary, state.idf))],
+            "term string, term_index int, idf double")
+        counts = term_counts(self.news, ids, state.stop_words)
+        weights = tfidf_weights(counts, vocab)
+        size = len(state.vocabulary)
+        per_company = weights.groupBy("company_id").agg(
+            F.map_from_entries(F.collect_list(F.struct("term_index", "weight"))).alias("_w"))
+        dense = F.transform(F.sequence(F.lit(0), F.lit(size - 1)),
+                            lambda i: F.coalesce(F.element_at(F.col("_w"), i), F.lit(0.0)))
+        return per_company.select("company_id", array_to_vector(dense).alias("tfidf"))
 
     def transform(self, state: FeatureState, rows: DataFrame, unseen: str = "keep") -> DataFrame:
         """``rows`` plus ``features`` (assembled vector); NULL inputs become 0."""
@@ -214,7 +217,6 @@ class CompanyFeatures:
 
 def _zero_vector(size: int):
     """An all-zero vector of ``size`` for companies without news."""
-    from pyspark.ml.functions import array_to_vector
     return array_to_vector(F.array_repeat(F.lit(0.0), size))
 
 

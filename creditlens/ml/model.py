@@ -50,6 +50,20 @@ def _boosted(params: dict) -> OneVsRest:
                      predictionCol="prediction", rawPredictionCol="rawPrediction", parallelism=8)
 
 
+TRAINING_PARTITIONS = 8
+
+
+def _stable_order(rows: DataFrame) -> DataFrame:
+    """Rows in a layout that does not depend on shuffle timing.
+
+    MLlib's bootstrap and binning sample by partition and position, so the
+    same seed only gives the same model when the rows arrive in the same
+    partitions and order: hash-partition by company, then sort inside each
+    partition.
+    """
+    return rows.repartition(TRAINING_PARTITIONS, "company_id").sortWithinPartitions("company_id")
+
+
 def _index_labels(df: DataFrame, labels: list[str]) -> DataFrame:
     arr = F.array(*[F.lit(x) for x in labels])
     return df.withColumn("label_index", (F.array_position(arr, F.col("label")) - 1).cast("double"))
@@ -112,7 +126,7 @@ class RatingModel:
             source = self.prepared.filter(F.col("split") == "train")
         else:
             source = self.prepare(train_rows)
-        data = source.select("features", "label_index").persist()
+        data = _stable_order(source.select("company_id", "features", "label_index")).persist()
         try:
             if self.model_type == "random_forest":
                 self.model = _forest(self.params).fit(data)
@@ -254,7 +268,8 @@ def tune_forest(features: CompanyFeatures, labelled: DataFrame, n_trials: int =
     base = RatingModel(features, "random_forest")
     base.state = features.fit(train_rows)
     base.labels = sorted(r["label"] for r in train_rows.select("label").distinct().collect())
-    train_data = base.prepare(train_rows).select("features", "label_index").persist()
+    train_data = _stable_order(base.prepare(train_rows).select("company_id", "features",
+                                                               "label_index")).persist()
     val_data = base.prepare(val_rows).select("features", "label_index").persist()
     trials = draw_trials(n_trials, seed)
 
