@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ..functions.numeric import floored_interest_coverage
 from ..functions.text import normalize
-from ..sources.tables import METRIC_VALUE_COLUMNS, read_table
+from ..sources.tables import METRIC_VALUE_COLUMNS, table_path
 from .history import latest_rating
 
 SOURCE_TABLES = ["companies", "news_articles", "financial_metrics", "credit_ratings"]
@@ -104,7 +104,7 @@ def table_summary(df: DataFrame, name: str) -> DataFrame:
 
 def dataset_summary(spark: SparkSession, base: str, tables: list[str] | None = None) -> DataFrame:
     """Row count, column count and column names of each source table in ``base``."""
-    frames = [table_summary(spark.read.parquet(f"{base}/{name}.parquet"), name)
+    frames = [table_summary(spark.read.parquet(table_path(base, name)), name)
               for name in (tables or SOURCE_TABLES)]
     out = frames[0]
     for f in frames[1:]:
