@@ -26,6 +26,9 @@ MODEL_TYPES = ("random_forest", "xgboost")
 # Default parameters per model type.
 FOREST_DEFAULTS = {"num_trees": 100, "max_depth": 10, "min_rows_per_leaf": 1, "seed": 42}
 BOOSTED_DEFAULTS = {"num_rounds": 100, "learning_rate": 0.1, "max_depth": 6, "seed": 42}
+# Binary boosted models fitted at once; each round is a small Spark job, so running one
+# per class concurrently keeps the cluster busy.
+OVR_PARALLELISM = 16
 # Search ranges of the forest tuning trials.
 TUNING_RANGES = {"num_trees": (50, 300), "max_depth": (3, 30), "min_rows_per_leaf": (1, 10)}
 
@@ -47,7 +50,8 @@ def _boosted(params: dict) -> OneVsRest:
                         stepSize=float(params["learning_rate"]), maxDepth=int(params["max_depth"]),
                         seed=int(params["seed"]))
     return OneVsRest(classifier=gbt, featuresCol="features", labelCol="label_index",
-                     predictionCol="prediction", rawPredictionCol="rawPrediction", parallelism=8)
+                     predictionCol="prediction", rawPredictionCol="rawPrediction",
+                     parallelism=OVR_PARALLELISM)
 
 
 TRAINING_PARTITIONS = 8
