@@ -145,7 +145,32 @@ class CompanyFeatures:
         self.news = news
         self.max_features = max_features
         self.stop_words = list(STOP_WORDS) if stop_words is None else list(stop_words)
-        self._newest = newest_metrics(metrics)
+        self._newest_rows: DataFrame | None = None
+        self._counts: dict = {}
+
+    @property
+    def _newest(self) -> DataFrame:
+        """Each company's newest prepared quarter, computed once and kept (one row per company)."""
+        if self._newest_rows is None:
+            self._newest_rows = newest_metrics(self.metrics).persist()
+        return self._newest_rows
+
+    def _term_counts(self, stop_words: list[str]) -> DataFrame:
+        """Per (company, term) counts over every profiled company, computed once per
+        stop list and kept; far smaller than the article text they come from."""
+        key = tuple(stop_words)
+        if key not in self._counts:
+            self._counts[key] = term_counts(self.news, self.companies, stop_words).persist()
+        return self._counts[key]
+
+    def unpersist(self) -> None:
+        """Release the kept per-company tables."""
+        if self._newest_rows is not None:
+            self._newest_rows.unpersist()
+            self._newest_rows = None
+        for df in self._counts.values():
+            df.unpersist()
+        self._counts = {}
 
     # -- fitting
     def fit(self, train_rows: DataFrame) -> FeatureState:
@@ -155,7 +180,7 @@ class CompanyFeatures:
         comp = self.companies.join(ids, "company_id", "left_semi")
         categories = fit_categories(comp, CATEGORY_COLUMNS)
         n_docs = ids.count()
-        counts = term_counts(self.news, ids, self.stop_words)
+        counts = self._term_counts(self.stop_words).join(ids, "company_id", "left_semi")
         vocab_rows = fit_vocabulary(counts, n_docs, self.max_features).orderBy("term_index").collect()
         return FeatureState(stats=stats, categories=categories,
                             vocabulary=[r["term"] for r in vocab_rows],
@@ -174,7 +199,7 @@ class CompanyFeatures:
         vocab = spark.createDataFrame(
             [(t, i, float(v)) for i, (t, v) in enumerate(zip(state.vocabulary, state.idf))],
             "term string, term_index int, idf double")
-        counts = term_counts(self.news, ids, state.stop_words)
+        counts = self._term_counts(state.stop_words).join(ids, "company_id", "left_semi")
         weights = tfidf_weights(counts, vocab)
         size = len(state.vocabulary)
         per_company = weights.groupBy("company_id").agg(

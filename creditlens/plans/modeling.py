@@ -249,4 +249,5 @@ def rating_run(spark: SparkSession, base: str, folder: str | None = None,
     out = out.select(*cal.CALIBRATED_COLUMNS)
     tables.write_csv(out, f"{target}/calibrated_ratings")
     model.prepared.unpersist()
+    features.unpersist()
     return tables.read_csv(spark, f"{target}/calibrated_ratings", out.schema)
