@@ -1,7 +1,7 @@
 """The rating classifier: training, tuning, prediction, evaluation and persistence.
 
 Ratings are unordered classes indexed on the training split.  Two model
-types exist: ``random_forest`` (MLlib's random forest) and ``xgboost``, a
+types exist: ``random_forest`` (MLlib's random forest) and ``boosted_trees``, a
 multiclass gradient-boosted tree model built as one-versus-rest binary GBTs
 (MLlib's GBT is binary only).  A saved model keeps the MLlib model, the
 fitted feature state, the feature names, the importances and the type.
@@ -21,7 +21,9 @@ from pyspark.sql import functions as F
 
 from .features import CompanyFeatures, FeatureState
 
-MODEL_TYPES = ("random_forest", "xgboost")
+MODEL_TYPES = ("random_forest", "boosted_trees")
+# Other names accepted for a model type, as older configurations spell them.
+MODEL_TYPE_ALIASES = {"xgboost": "boosted_trees"}
 
 # Default parameters per model type.
 FOREST_DEFAULTS = {"num_trees": 100, "max_depth": 10, "min_rows_per_leaf": 1, "seed": 42}
@@ -82,6 +84,7 @@ class RatingModel:
 
     def __init__(self, features: CompanyFeatures, model_type: str = "random_forest",
                  params: dict | None = None):
+        model_type = MODEL_TYPE_ALIASES.get(model_type, model_type)
         if model_type not in MODEL_TYPES:
             raise ValueError(f"unknown model type {model_type!r}; expected one of {MODEL_TYPES}")
         self.features = features

@@ -115,7 +115,7 @@ def train_random_forest(spark: SparkSession, base: str) -> DataFrame:
 
 def train_boosted_trees(spark: SparkSession, base: str) -> DataFrame:
     """Train and validation accuracy of the boosted-tree model."""
-    model, labelled = trained_model(spark, base, "xgboost")
+    model, labelled = trained_model(spark, base, "boosted_trees")
     return model.split_accuracy(labelled)
 
 

@@ -71,3 +71,18 @@ def test_no_company_crosses_splits(spark, sf001):
     rows = modeling._labels(spark, sf001).collect()
     ids = [r["company_id"] for r in rows]
     assert len(ids) == len(set(ids))
+
+
+def test_boosted_trees_small(spark, sf001):
+    model = RatingModel(modeling._features(spark, sf001), "xgboost", {"num_rounds": 3, "max_depth": 3})
+    assert model.model_type == "boosted_trees"
+    labelled = modeling._labels(spark, sf001)
+    model.train(labelled.filter(F.col("split") == "train"), all_rows=labelled)
+    test = model.prepared.filter(F.col("split") == "test")
+    preds = {r["company_id"]: r["predicted_rating"] for r in model.predict(test).collect()}
+    assert set(preds.values()) <= set(model.labels)
+    sums: dict = {}
+    for r in model.predict_probabilities(test).collect():
+        sums[r["company_id"]] = sums.get(r["company_id"], 0.0) + r["probability"]
+    assert all(v == pytest.approx(1.0) for v in sums.values())
+    assert sum(model.importances) == pytest.approx(1.0)
