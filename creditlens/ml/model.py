@@ -261,7 +261,7 @@ def draw_trials(n_trials: int, seed: int = 42) -> list[dict]:
 
 
 def tune_forest(features: CompanyFeatures, labelled: DataFrame, n_trials: int = 100,
-                seed: int = 42, parallelism: int = 4) -> tuple[DataFrame, RatingModel]:
+                seed: int = 42, parallelism: int = 8) -> tuple[DataFrame, RatingModel]:
     """Search forest parameters by validation accuracy, then refit the best on train.
 
     Feature state is fitted once on the training split; the train and
