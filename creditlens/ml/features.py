@@ -38,14 +38,20 @@ HISTORY_FEATURES = ["rating_updates", "unique_ratings", "rating_history_days",
                     "rating_change_frequency", "prior_rating_index"]
 
 
-def training_labels(companies: DataFrame, ratings: DataFrame, seed: int = 42,
-                    train: float = 0.8, validation: float = 0.1) -> DataFrame:
-    """``company_id, label, label_date, split`` for each profiled company with an
-    on-scale rating: its latest such rating and a seeded exact-size split."""
+def labelled_companies(companies: DataFrame, ratings: DataFrame) -> DataFrame:
+    """``company_id, label, label_date`` for each profiled company with an on-scale
+    rating: its latest such rating (greatest date, then action id) and that date."""
     ids = companies.select("company_id").dropDuplicates(["company_id"])
     latest = latest_rating(ratings, only_on_scale=True).select(
         "company_id", F.col("rating").alias("label"), F.col("date").alias("label_date"))
-    labelled = ids.join(latest, "company_id", "inner")
+    return ids.join(latest, "company_id", "inner")
+
+
+def training_labels(companies: DataFrame, ratings: DataFrame, seed: int = 42,
+                    train: float = 0.8, validation: float = 0.1) -> DataFrame:
+    """``company_id, label, label_date, split``: :func:`labelled_companies` with a
+    seeded exact-size split."""
+    labelled = labelled_companies(companies, ratings)
     splits = assign_splits(labelled, "company_id", seed, train, validation)
     return labelled.join(splits, "company_id")
 
@@ -71,11 +77,11 @@ def company_history(rows: DataFrame, ratings: DataFrame, as_of: str = "label_dat
         .select("company_id", "as_of", *HISTORY_FEATURES[:4], "prior_rating_index")
 
 
-def company_scalar_features(companies: DataFrame, metrics: DataFrame, ratings: DataFrame,
-                            seed: int = 42) -> DataFrame:
+def company_scalar_features(companies: DataFrame, metrics: DataFrame,
+                            ratings: DataFrame) -> DataFrame:
     """The numeric model input of each labelled company, with statistics and
     category codes taken over the whole tables."""
-    labels = training_labels(companies, ratings, seed).select("company_id", "label", "label_date")
+    labels = labelled_companies(companies, ratings)
     prepared = M.prepare_metrics(metrics)
     temporal = M.temporal_features(metrics).select("company_id", "date", "year", "month", "quarter",
                                                    "dayofweek", "days_since_update")
@@ -245,5 +251,5 @@ def _zero_vector(size: int):
     return array_to_vector(F.array_repeat(F.lit(0.0), size))
 
 
-__all__ = ["training_labels", "company_scalar_features", "CompanyFeatures", "FeatureState",
+__all__ = ["labelled_companies", "training_labels", "company_scalar_features", "CompanyFeatures", "FeatureState",
            "newest_metrics", "idf_value"]
