@@ -45,9 +45,11 @@ def test_streams_equal_batch(spark, odd):
     assert spark_rows(stream_t, cols) == spark_rows(batch_t, cols)
 
 
-def test_write_tables_on_real_rows(spark, sf001):
-    news = tables.load_news(spark, sf001)
-    back = jobs.write_tables(spark, sf001)
+@pytest.mark.parametrize("folder_name", ["sf0.01", "odd"])
+def test_write_tables_on_real_rows(spark, data_dir, folder_name):
+    folder = f"{data_dir}/{folder_name}"
+    news = tables.load_news(spark, folder)
+    back = jobs.write_tables(spark, folder)
     cols = news.columns
     assert spark_rows(back, cols) == spark_rows(news.replace("", None), cols)
 
