@@ -69,3 +69,18 @@ def test_stream_resumes_without_double_counting(spark, odd, tmp_path):
     batch = jobs.sentiment_features(spark, odd)
     cols = batch.columns
     assert spark_rows(resumed, cols) == spark_rows(batch, cols)
+
+
+def test_topic_stream_resumes(spark, odd, tmp_path):
+    src = tmp_path / "tables"
+    replies = tables.read_table(spark, odd, "topic_replies")
+    first = replies.filter("request_id % 2 = 0")
+    second = replies.filter("request_id % 2 = 1")
+    first.write.parquet(str(src / "topic_replies.parquet"))
+    state = str(tmp_path / "state")
+    streaming_jobs.stream_topic_classification(spark, str(src), folder=state)
+    second.write.mode("append").parquet(str(src / "topic_replies.parquet"))
+    resumed = streaming_jobs.stream_topic_classification(spark, str(src), folder=state)
+    batch = jobs.classify_topics(spark, odd)
+    cols = batch.columns
+    assert spark_rows(resumed, cols) == spark_rows(batch, cols)

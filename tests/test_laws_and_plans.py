@@ -65,3 +65,18 @@ def test_plans_have_no_python_and_no_global_window(spark, sf001, name):
     plan = fn(spark, sf001)._jdf.queryExecution().executedPlan().toString()
     assert not re.search(r"ArrowEvalPython|BatchEvalPython|MapInPandas|PythonUDF", plan)
     assert "Window [" not in plan or "Exchange SinglePartition" not in plan
+
+
+def test_prompts_hold_topics_tags_and_text(spark, odd):
+    from creditlens.functions.replies import TOPICS
+    from creditlens.sources import tables
+    prompts = jobs.render_prompts(spark, odd)
+    news = tables.read_table(spark, odd, "news_articles").dropDuplicates(["article_id"])
+    rows = prompts.join(news.select("article_id", "text"), "article_id").collect()
+    assert len(rows) == news.count()
+    for r in rows:
+        p = r["prompt"]
+        positions = [p.index(f"{i}. {t}:") for i, t in enumerate(TOPICS, start=1)]
+        assert positions == sorted(positions)
+        assert all(tag in p for tag in ("PRIMARY:", "CONFIDENCE:", "SECONDARY:", "KEYWORDS:"))
+        assert (r["text"] or "") in p
