@@ -15,7 +15,6 @@ into one giant token list.
 from __future__ import annotations
 
 import json
-import os
 from dataclasses import dataclass, field
 
 from pyspark.ml.feature import VectorAssembler
@@ -104,7 +103,11 @@ def company_scalar_features(companies: DataFrame, metrics: DataFrame,
 
 @dataclass
 class FeatureState:
-    """Everything fitted on the training split; small enough to keep as JSON."""
+    """Everything fitted on the training split; small enough to keep as JSON.
+
+    :meth:`RatingModel.save` stores it with the model through Spark, so it
+    lands wherever the model path points (any Hadoop file system).
+    """
     stats: dict = field(default_factory=dict)
     categories: dict = field(default_factory=dict)
     vocabulary: list = field(default_factory=list)
@@ -124,16 +127,6 @@ class FeatureState:
     def from_json(cls, text: str) -> "FeatureState":
         return cls(**json.loads(text))
 
-    def save(self, path: str) -> None:
-        os.makedirs(path, exist_ok=True)
-        with open(os.path.join(path, "feature_state.json"), "w", encoding="utf-8") as fh:
-            fh.write(self.to_json())
-
-    @classmethod
-    def load(cls, path: str) -> "FeatureState":
-        with open(os.path.join(path, "feature_state.json"), encoding="utf-8") as fh:
-            return cls.from_json(fh.read())
-
 
 class CompanyFeatures:
     """Fit feature state on training companies and turn company rows into vectors.
