@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 
 from ..session import fresh_folder
@@ -11,19 +9,27 @@ from ..sources import tables
 from ..streaming import streams, upsert
 
 
+def _is_single_file(spark: SparkSession, path: str, schema) -> bool:
+    """True when ``path`` names one Parquet file rather than a folder of part files.
+
+    Decided from Spark's own listing, so it works on any Hadoop file system.
+    """
+    files = spark.read.schema(schema).parquet(path).inputFiles()
+    name = "/" + path.rstrip("/").rsplit("/", 1)[-1]
+    return len(files) == 1 and files[0].rstrip("/").endswith(name)
+
+
 def _stream(spark: SparkSession, base: str, name: str, files_per_batch: int = 1) -> DataFrame:
+    schema = tables.SCHEMAS[name]
     path = tables.table_path(base, name)
-    if os.path.isdir(path):
-        reader = spark.readStream.schema(tables.SCHEMAS[name]).option("maxFilesPerTrigger",
-                                                                     files_per_batch)
-        raw = reader.parquet(path)
-    else:
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
+    if _is_single_file(spark, path, schema):
         # A single-file table: stream its folder, keeping only that file.
-        reader = spark.readStream.schema(tables.SCHEMAS[name]) \
-            .option("maxFilesPerTrigger", files_per_batch) \
-            .option("pathGlobFilter", os.path.basename(path))
-        raw = reader.parquet(os.path.dirname(path))
-    return tables.bind_schema(raw, tables.SCHEMAS[name])
+        parent, file_name = path.rstrip("/").rsplit("/", 1)
+        raw = reader.option("pathGlobFilter", file_name).parquet(parent)
+    else:
+        raw = reader.parquet(path)
+    return tables.bind_schema(raw, schema)
 
 
 def stream_company_sentiment(spark: SparkSession, base: str, folder: str | None = None) -> DataFrame:
