@@ -51,7 +51,8 @@ def _call_rows(inputs: list, backend: Callable[[list], list], max_attempts: int,
                     raise ValueError("empty reply")
                 reply, error = out[0], None
                 break
-            except Exception as exc:  # a failed row never stops the batch
+            except Exception as exc:
+                # A failed row never stops the batch: record the error and retry.
                 error = f"{type(exc).__name__}: {exc}"
                 if attempt + 1 < max_attempts:
                     time.sleep(wait(attempt))
@@ -129,16 +130,17 @@ def score_texts(df: DataFrame, backend_factory: BackendFactory, text_col: str =
                         logits[start:start + len(chunk)] = out
                         done = True
                         break
-                    except Exception as exc:  # fall back to single rows below
-                        last = f"{type(exc).__name__}: {exc}"
+                    except Exception:
+                        # The whole batch failed; retry it, then fall back to single rows.
                         if attempt + 1 < max_attempts:
                             time.sleep(wait(attempt))
                 if not done:
                     for i, text in enumerate(chunk):
                         try:
                             logits[start + i] = backend([text])[0]
-                        except Exception as exc:  # keep the row, mark it
-                            errors[start + i] = f"{type(exc).__name__}: {exc}" or last
+                        except Exception as exc:
+                            # Keep the row with NULL logits and say why.
+                            errors[start + i] = f"{type(exc).__name__}: {exc}"
             out = pdf.copy()
             for j, n in enumerate(names):
                 out[n] = [float(v[j]) if v is not None and v[j] is not None else None

@@ -20,11 +20,11 @@ from .calls import BackendFactory, complete_prompts, exponential_wait, score_tex
 
 
 def score_sentiment(news: DataFrame, backend_factory: BackendFactory, batch_size: int = 32,
-                    partitions: int | None = None) -> DataFrame:
+                    partitions: int | None = None, wait=exponential_wait) -> DataFrame:
     """Score each distinct article: logits, label, confidence and class probabilities."""
     arts = distinct_articles(news.select("article_id", "company_id", "text"))
     scored = score_texts(arts, backend_factory, "text", batch_size=batch_size,
-                         partitions=partitions)
+                         wait=wait, partitions=partitions)
     cols = label_columns(F.col("logit_negative"), F.col("logit_neutral"), F.col("logit_positive"))
     return scored.select("article_id", "company_id", "logit_negative", "logit_neutral",
                          "logit_positive", cols["sentiment"].alias("sentiment"),

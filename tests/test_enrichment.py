@@ -99,3 +99,17 @@ def test_sentiment_scores_batches(spark):
         return lambda texts: [(1.0, 0.0, float(len(t))) for t in texts]
     out = reports.score_sentiment(_news(spark), backend, batch_size=2).collect()
     assert len(out) == 5 and all(r["sentiment"] == "positive" for r in out)
+
+
+def test_sentiment_batch_failure_falls_back_to_rows(spark):
+    def backend():
+        """Made-up scorer: rejects any batch holding 'text 3', and that text alone."""
+        def score(texts):
+            if "text 3" in texts:
+                raise ValueError("made-up rejection")
+            return [(0.0, 1.0, 0.0) for _ in texts]
+        return score
+    scored = reports.score_sentiment(_news(spark), backend, batch_size=2, wait=no_wait)
+    out = {r["article_id"]: r for r in scored.collect()}
+    assert out["ART3"]["sentiment"] is None and "rejection" in out["ART3"]["error"]
+    assert all(out[a]["sentiment"] == "neutral" for a in out if a != "ART3")
