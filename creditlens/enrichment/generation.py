@@ -63,9 +63,11 @@ def article_requests(companies: DataFrame, per_company: int) -> DataFrame:
     rows = ids.select("company_id", F.explode(F.sequence(F.lit(1), F.lit(per_company))).alias("n"))
     focus = F.array(*[F.lit(x) for x in FOCUS_AREAS])
     tones = F.array(*[F.lit(x) for x in TONES])
-    pick = F.abs(F.xxhash64("company_id", "n"))
+    # Masking the sign bit keeps hashes non-negative without abs() overflowing.
+    pick = F.xxhash64("company_id", "n").bitwiseAND(F.lit(0x7FFFFFFFFFFFFFFF))
     return rows.withColumns({
-        "request_id": F.abs(F.xxhash64(F.lit("article"), "company_id", "n")),
+        "request_id": F.xxhash64(F.lit("article"), "company_id", "n")
+        .bitwiseAND(F.lit(0x7FFFFFFFFFFFFFFF)),
         "focus_area": F.element_at(focus, (pick % len(FOCUS_AREAS) + 1).cast("int")),
         "tone": F.element_at(tones, ((pick / len(FOCUS_AREAS)).cast("bigint") % len(TONES) + 1)
                              .cast("int")),
