@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from ..functions.replies import JSON_FIELDS, METRIC_NUMBERS, parse_article_reply, parse_json_reply
 from ..functions.scale import GENERATABLE_RATINGS, OUTLOOKS
 from ..operators.combine import rating_context, table_summary
-from ..operators.generation import complete_articles
+from ..operators.generation import COMPLETED_COLUMNS, completion_columns
 from ..operators.metrics import coverage_ratios
 from ..session import ship_package
 from .calls import BackendFactory, complete_prompts, linear_wait
@@ -96,9 +96,15 @@ def generate_articles(companies: DataFrame, backend_factory: BackendFactory, per
     parsed = asked.select("request_id", "company_id", "focus_area", "tone",
                           parse_article_reply(F.col("reply")).alias("_p"), "attempts", "error") \
         .select("request_id", "company_id", "focus_area", "tone", "_p.*", "attempts", "error")
-    done = complete_articles(parsed, run_date, default_source, default_category)
-    return parsed.select("request_id", "company_id", "focus_area", "tone", "status", "attempts",
-                         "error").join(done.drop("company_id"), "request_id", "left")
+    # Completed in the same projection: a join back to the parsed rows would send every
+    # request to the model a second time.
+    ok = F.col("status") == "ok"
+    filled = {name: F.when(ok, expr) for name, expr in
+              completion_columns(run_date, default_source, default_category).items()}
+    out = parsed.withColumns(filled)
+    return out.select("request_id", "company_id", "focus_area", "tone", "status", "attempts",
+                      "error", *[c for c in COMPLETED_COLUMNS if c not in ("request_id",
+                                                                            "company_id")])
 
 
 def generate_metrics(profiles: DataFrame, backend_factory: BackendFactory,

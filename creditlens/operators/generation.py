@@ -63,28 +63,39 @@ def pending_generation_requests(companies: DataFrame, replies: DataFrame) -> Dat
                     F.coalesce("previous_requests", F.lit(0).cast("bigint")).alias("previous_requests")))
 
 
-def complete_articles(parsed: DataFrame, run_date: dt.date = dt.date(2026, 9, 30),
-                      default_source: str = "Newswire",
-                      default_category: str = "Corporate News") -> DataFrame:
-    """Successfully parsed article replies with defaults, id, date, URL and word count.
+def completion_columns(run_date: dt.date = dt.date(2026, 9, 30),
+                       default_source: str = "Newswire",
+                       default_category: str = "Corporate News") -> dict:
+    """Expressions completing a parsed article row: defaults, date, id, URL, word count.
 
     Defaults are applied before the URL is built.  The URL is
     ``https://www.<source, lower-case, spaces removed>.com/news/<yyyy/MM/dd>/<headline,
     lower-case, spaces to hyphens>`` with punctuation kept.
     """
-    ok = parsed.filter(F.col("status") == "ok")
-    date = F.lit(run_date).cast("date")
     source = F.coalesce("source", F.lit(default_source))
-    out = ok.withColumns({
+    date = F.lit(run_date).cast("date")
+    url = F.concat(F.lit("https://www."), F.replace(F.lower(source), F.lit(" "), F.lit("")),
+                   F.lit(".com/news/"), F.date_format(date, "yyyy/MM/dd"), F.lit("/"),
+                   F.replace(F.lower("headline"), F.lit(" "), F.lit("-")))
+    return {
+        "article_id": F.format_string("ART%012d", F.col("request_id")),
+        "date": date,
         "source": source,
         "author": F.coalesce("author", F.lit(DEFAULT_AUTHOR)),
         "category": F.coalesce("category", F.lit(default_category)),
-        "date": date,
-        "article_id": F.format_string("ART%012d", F.col("request_id")),
-    })
-    url = F.concat(F.lit("https://www."), F.replace(F.lower("source"), F.lit(" "), F.lit("")),
-                   F.lit(".com/news/"), F.date_format("date", "yyyy/MM/dd"), F.lit("/"),
-                   F.replace(F.lower("headline"), F.lit(" "), F.lit("-")))
-    out = out.withColumns({"url": url, "word_count": word_count(F.col("text"))})
-    return out.select("request_id", "article_id", "company_id", "date", "headline", "text",
-                      "source", "author", "category", "url", "word_count")
+        "url": url,
+        "word_count": word_count(F.col("text")),
+    }
+
+
+COMPLETED_COLUMNS = ["request_id", "article_id", "company_id", "date", "headline", "text",
+                     "source", "author", "category", "url", "word_count"]
+
+
+def complete_articles(parsed: DataFrame, run_date: dt.date = dt.date(2026, 9, 30),
+                      default_source: str = "Newswire",
+                      default_category: str = "Corporate News") -> DataFrame:
+    """Successfully parsed article replies completed by :func:`completion_columns`."""
+    ok = parsed.filter(F.col("status") == "ok")
+    return ok.withColumns(completion_columns(run_date, default_source, default_category)) \
+        .select(*COMPLETED_COLUMNS)

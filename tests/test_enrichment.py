@@ -113,3 +113,21 @@ def test_sentiment_batch_failure_falls_back_to_rows(spark):
     out = {r["article_id"]: r for r in scored.collect()}
     assert out["ART3"]["sentiment"] is None and "rejection" in out["ART3"]["error"]
     assert all(out[a]["sentiment"] == "neutral" for a in out if a != "ART3")
+
+
+def test_each_generation_request_is_sent_once(spark):
+    from creditlens.enrichment import generation
+    calls_made = spark.sparkContext.accumulator(0)
+
+    def backend():
+        """Made-up generator that counts its calls and answers with a tagged article."""
+        def answer(prompts):
+            calls_made.add(len(prompts))
+            return ["HEADLINE: Made Up\nSOURCE: Desk\nAUTHOR: A\nCATEGORY: Note\nARTICLE: Body."
+                    for _ in prompts]
+        return answer
+
+    companies = spark.createDataFrame([("C1",), ("C2",), ("C2",)], "company_id string")
+    out = generation.generate_articles(companies, backend, per_company=3).collect()
+    assert len(out) == 6 and calls_made.value == 6
+    assert all(r["status"] == "ok" and r["url"].startswith("https://www.desk.com/news/") for r in out)
