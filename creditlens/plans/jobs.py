@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from ..functions.scale import shift_notches
 from ..operators import calibration as cal
 from ..operators import categories, combine, generation, history, metrics, sentiment, text_features, topics
-from ..session import fresh_folder
+from ..session import checkpointed, fresh_folder
 from ..sources import tables
 
 # Notch adjustments applied by the notch-shift job unless given.
@@ -302,8 +302,10 @@ def pending_generation_requests(spark: SparkSession, base: str) -> DataFrame:
 # ---------------------------------------------------------------- text features
 
 def _company_term_counts(spark: SparkSession, base: str) -> tuple[DataFrame, int]:
+    """Term counts per (company, term), saved once so the news is tokenised once
+    for both the vocabulary and the weights, and the number of documents."""
     companies = _t(spark, base, "companies")
-    counts = text_features.term_counts(_t(spark, base, "news_articles"), companies)
+    counts = checkpointed(text_features.term_counts(_t(spark, base, "news_articles"), companies))
     n_docs = companies.select("company_id").distinct().count()
     return counts, n_docs
 

@@ -74,3 +74,14 @@ def ship_package(spark: SparkSession) -> None:
                                   base_dir=os.path.basename(package_dir))
     sc.addPyFile(archive)
     _SHIPPED.add(key)
+
+
+def checkpointed(df):
+    """Materialise ``df`` into the shared checkpoint folder and cut its lineage.
+
+    Used where one expensive intermediate (such as tokenised news) feeds
+    several branches of a job: it is computed once, survives executor loss,
+    and every branch reads the saved copy.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
