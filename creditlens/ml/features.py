@@ -19,7 +19,7 @@ from dataclasses import dataclass, field
 
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.dates import calendar_columns, cyclical_columns
@@ -79,19 +79,28 @@ def company_history(rows: DataFrame, ratings: DataFrame, as_of: str = "label_dat
 def company_scalar_features(companies: DataFrame, metrics: DataFrame,
                             ratings: DataFrame) -> DataFrame:
     """The numeric model input of each labelled company, with statistics and
-    category codes taken over the whole tables."""
+    category codes taken over the whole tables.
+
+    The metrics are prepared once as one per-company series (ratios, clearing,
+    forward fill and days since the previous quarter share one window); the
+    newest quarter of each company is then picked with ``max_by``.
+    """
     labels = labelled_companies(companies, ratings)
-    prepared = M.prepare_metrics(metrics)
-    temporal = M.temporal_features(metrics).select("company_id", "date", "year", "month", "quarter",
-                                                   "dayofweek", "days_since_update")
-    newest_date = M.distinct_rows(metrics).groupBy("company_id").agg(F.max("date").alias("date"))
-    rows = (newest_date.join(prepared, ["company_id", "date"], "left")
-            .join(temporal, ["company_id", "date"], "left"))
+    series = M.fill_series(metrics)
+    order = Window.partitionBy("company_id").orderBy("date")
+    series = series.withColumn("days_since_update", F.datediff("date", F.lag("date").over(order)))
+    stats = M.column_stats(series, M.PREPARED_COLUMNS)
+    prepared = series.withColumns(M.zscore_exprs(stats, M.PREPARED_COLUMNS)) \
+        .withColumns(calendar_columns(F.col("date")))
+    kept = ["date", *M.PREPARED_COLUMNS, "year", "month", "quarter", "dayofweek",
+            "days_since_update"]
+    newest = prepared.groupBy("company_id").agg(
+        F.max_by(F.struct(*kept), F.col("date")).alias("_n")).select("company_id", "_n.*")
     comp = companies.dropDuplicates(["company_id"]).select("company_id", *CATEGORY_COLUMNS)
     codes = apply_categories(comp, fit_categories(comp)).select(
         "company_id", *[f"{c}_code" for c in CATEGORY_COLUMNS])
     hist = history_before(labels.select("company_id", "label_date"), ratings, "label_date")
-    out = (labels.join(rows, "company_id", "left")
+    out = (labels.join(newest, "company_id", "left")
            .join(codes, "company_id", "left")
            .join(hist, ["company_id", "label_date"], "left"))
     return out.select("company_id", "label", "date", *M.PREPARED_COLUMNS,
