@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.replies import JSON_FIELDS, METRIC_NUMBERS, parse_article_reply, parse_json_reply
@@ -19,6 +19,7 @@ from ..operators.combine import rating_context, table_summary
 from ..operators.generation import COMPLETED_COLUMNS, completion_columns
 from ..operators.metrics import coverage_ratios
 from ..session import ship_package
+from ..sources.tables import read_csv, write_csv
 from .calls import BackendFactory, complete_prompts, linear_wait
 
 # Focus areas and tones an article request is written around.
@@ -152,30 +153,40 @@ def generate_ratings(metrics: DataFrame, companies: DataFrame, backend_factory:
                          F.col("_p.status"), "attempts", "error")
 
 
+def _save(df: DataFrame, path: str, fmt: str) -> DataFrame:
+    """Write ``df`` once to ``path`` and return the saved rows."""
+    if fmt == "csv":
+        write_csv(df, path, mode="overwrite")
+        return read_csv(df.sparkSession, path, df.schema)
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def generate_dataset(ids: DataFrame, backend_factory: BackendFactory, folder: str,
                      per_company: int = 5, run_date: dt.date = dt.date(2026, 9, 30),
-                     partitions: int | None = None) -> DataFrame:
+                     partitions: int | None = None, fmt: str = "csv") -> DataFrame:
     """Generate profiles, articles, metrics and ratings once each, write the four
-    tables under ``folder`` as Parquet and return their summary.
+    tables under ``folder`` (headed CSV by default, or ``fmt="parquet"``) and
+    return their summary.
 
     Each table is written before the next step reads it, so every model call
     happens once per request and later steps see exactly the saved rows.
     """
-    spark: SparkSession = ids.sparkSession
-    profiles = generate_profiles(ids, backend_factory, partitions)
-    profiles.write.mode("overwrite").parquet(f"{folder}/companies")
-    profiles = spark.read.parquet(f"{folder}/companies")
+    if fmt not in ("csv", "parquet"):
+        raise ValueError(f"unknown format {fmt!r}")
+    profiles = _save(generate_profiles(ids, backend_factory, partitions),
+                     f"{folder}/companies", fmt)
     good_profiles = profiles.filter(F.col("status") == "ok")
-    articles = generate_articles(good_profiles, backend_factory, per_company, run_date, partitions)
-    articles.write.mode("overwrite").parquet(f"{folder}/news_articles")
-    metrics = generate_metrics(good_profiles, backend_factory, partitions) \
-        .withColumn("date", F.lit(run_date).cast("date"))
-    metrics.write.mode("overwrite").parquet(f"{folder}/financial_metrics")
-    saved_metrics = spark.read.parquet(f"{folder}/financial_metrics").filter(F.col("status") == "ok")
-    ratings = generate_ratings(saved_metrics, good_profiles, backend_factory, partitions)
-    ratings.write.mode("overwrite").parquet(f"{folder}/credit_ratings")
-    names = ["companies", "news_articles", "financial_metrics", "credit_ratings"]
-    frames = [table_summary(spark.read.parquet(f"{folder}/{n}"), n) for n in names]
+    articles = _save(generate_articles(good_profiles, backend_factory, per_company, run_date,
+                                       partitions), f"{folder}/news_articles", fmt)
+    metrics = _save(generate_metrics(good_profiles, backend_factory, partitions)
+                    .withColumn("date", F.lit(run_date).cast("date")),
+                    f"{folder}/financial_metrics", fmt)
+    ratings = _save(generate_ratings(metrics.filter(F.col("status") == "ok"), good_profiles,
+                                     backend_factory, partitions), f"{folder}/credit_ratings", fmt)
+    saved = {"companies": profiles, "news_articles": articles, "financial_metrics": metrics,
+             "credit_ratings": ratings}
+    frames = [table_summary(df, name) for name, df in saved.items()]
     out = frames[0]
     for f in frames[1:]:
         out = out.unionByName(f)

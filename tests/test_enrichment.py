@@ -131,3 +131,39 @@ def test_each_generation_request_is_sent_once(spark):
     out = generation.generate_articles(companies, backend, per_company=3).collect()
     assert len(out) == 6 and calls_made.value == 6
     assert all(r["status"] == "ok" and r["url"].startswith("https://www.desk.com/news/") for r in out)
+
+
+def test_generated_tables_are_written_once_as_csv(spark, tmp_path):
+    from creditlens.enrichment import generation
+    calls_made = spark.sparkContext.accumulator(0)
+
+    def backend():
+        """Made-up generator answering every kind of request and counting calls."""
+        import json
+
+        def answer(prompts):
+            calls_made.add(len(prompts))
+            out = []
+            for p in prompts:
+                if "profile" in p:
+                    out.append(json.dumps({"industry": "energy", "size": "small", "country": "X"}))
+                elif "financial metrics for" in p:
+                    out.append(json.dumps({k: 0.5 for k in [
+                        "revenue", "debt_ratio", "current_ratio", "quick_ratio", "roa", "roe",
+                        "operating_margin", "ebitda_margin", "net_profit_margin",
+                        "asset_turnover"]}))
+                elif "credit rating" in p:
+                    out.append(json.dumps({"rating": "BBB", "outlook": "stable"}))
+                else:
+                    out.append("HEADLINE: H\nSOURCE: S\nAUTHOR: A\nCATEGORY: C\nARTICLE: line one\nline two")
+            return out
+        return answer
+
+    ids = spark.createDataFrame([("C1",), ("C2",)], "company_id string")
+    summary = {r["table_name"]: r["row_count"] for r in
+               generation.generate_dataset(ids, backend, str(tmp_path / "gen"), per_company=2).collect()}
+    assert summary == {"companies": 2, "news_articles": 4, "financial_metrics": 2, "credit_ratings": 2}
+    assert calls_made.value == 2 + 4 + 2 + 2
+    body = spark.read.option("header", "true").option("multiLine", "true").option("escape", '"') \
+        .csv(str(tmp_path / "gen" / "news_articles")).select("text").first()[0]
+    assert body == "line one\nline two"

@@ -86,3 +86,17 @@ def test_boosted_trees_small(spark, sf001):
         sums[r["company_id"]] = sums.get(r["company_id"], 0.0) + r["probability"]
     assert all(v == pytest.approx(1.0) for v in sums.values())
     assert sum(model.importances) == pytest.approx(1.0)
+
+
+def test_unseen_category_fails_unless_kept(spark):
+    from creditlens.operators.categories import apply_categories, fit_categories
+    fitted_on = spark.createDataFrame([("C1", "energy", "small", "NO", None)],
+                                      "company_id string, industry string, size string, "
+                                      "country string, region string")
+    state = fit_categories(fitted_on)
+    new = spark.createDataFrame([("C2", "banking", "small", "NO", "Europe")], fitted_on.schema)
+    with pytest.raises(Exception, match="unseen industry value: banking"):
+        apply_categories(new, state, unseen="error").collect()
+    kept = apply_categories(new, state, unseen="keep").first()
+    assert kept["industry_code"] == len(state["industry"]) and kept["size_code"] == 0
+    assert kept["region_code"] == len(state["region"])
