@@ -154,11 +154,11 @@ def generate_ratings(metrics: DataFrame, companies: DataFrame, backend_factory:
 
 
 def _save(df: DataFrame, path: str, fmt: str) -> DataFrame:
-    """Write ``df`` once to ``path`` and return the saved rows."""
+    """Write ``df`` once to ``path`` (which must not exist yet) and return the saved rows."""
     if fmt == "csv":
-        write_csv(df, path, mode="overwrite")
+        write_csv(df, path)
         return read_csv(df.sparkSession, path, df.schema)
-    df.write.mode("overwrite").parquet(path)
+    df.write.mode("errorifexists").parquet(path)
     return df.sparkSession.read.parquet(path)
 
 

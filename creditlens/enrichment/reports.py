@@ -35,13 +35,16 @@ def score_sentiment(news: DataFrame, backend_factory: BackendFactory, batch_size
 def news_sentiment_report(news: DataFrame, backend_factory: BackendFactory, folder: str,
                           batch_size: int = 32, partitions: int | None = None) -> DataFrame:
     """Score every article, store the scores under ``folder/article_sentiment`` and
-    return per-company sentiment features (written to ``folder/company_sentiment``)."""
+    return per-company sentiment features (written to ``folder/company_sentiment``).
+
+    ``folder`` must be new: existing results are never replaced.
+    """
     scores = score_sentiment(news, backend_factory, batch_size, partitions)
-    scores.write.mode("overwrite").parquet(f"{folder}/article_sentiment")
+    scores.write.mode("errorifexists").parquet(f"{folder}/article_sentiment")
     stored = news.sparkSession.read.parquet(f"{folder}/article_sentiment")
     feats = aggregate_sentiment(stored.filter(F.col("sentiment").isNotNull())) \
         .select("company_id", *FEATURE_COLUMNS)
-    feats.write.mode("overwrite").parquet(f"{folder}/company_sentiment")
+    feats.write.mode("errorifexists").parquet(f"{folder}/company_sentiment")
     return news.sparkSession.read.parquet(f"{folder}/company_sentiment")
 
 
@@ -73,7 +76,9 @@ def news_topic_report(news: DataFrame, backend_factory: BackendFactory, folder:
     ``folder`` and return the topic distribution.
 
     Replies already stored under ``folder/topic_replies`` are reused: only
-    articles without a non-NULL reply are asked again.
+    articles without a non-NULL reply are asked again.  New replies are
+    appended; each run writes its classifications to a new
+    ``folder/topic_classifications/run=<id>`` folder, so nothing is replaced.
     """
     spark = news.sparkSession
     replies_path = f"{folder}/topic_replies"
@@ -85,5 +90,6 @@ def news_topic_report(news: DataFrame, backend_factory: BackendFactory, folder:
     fresh.write.mode("append").parquet(replies_path)
     stored = spark.read.parquet(replies_path)
     classified = classify_topics(stored)
-    classified.write.mode("overwrite").parquet(f"{folder}/topic_classifications")
-    return topic_distribution(spark.read.parquet(f"{folder}/topic_classifications"))
+    run_folder = f"{folder}/topic_classifications/run={uuid.uuid4().hex}"
+    classified.write.mode("errorifexists").parquet(run_folder)
+    return topic_distribution(spark.read.parquet(run_folder))

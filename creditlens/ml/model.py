@@ -214,15 +214,18 @@ class RatingModel:
 
     # ------------------------------------------------------------ persistence
     def save(self, path: str) -> str:
-        """Write model, feature state and metadata under ``path`` (any Hadoop path)."""
+        """Write model, feature state and metadata under ``path`` (any Hadoop path).
+
+        ``path`` must not exist yet: a saved model is never replaced.
+        """
         self._require()
         spark = SparkSession.getActiveSession()
-        self.model.write().overwrite().save(f"{path}/model")
+        self.model.write().save(f"{path}/model")
         meta = {"model_type": self.model_type, "params": self.params, "labels": self.labels,
                 "feature_names": self.feature_names(), "importances": self.importances,
                 "state": json.loads(self.state.to_json())}
         spark.createDataFrame([(json.dumps(meta),)], "value string").coalesce(1) \
-            .write.mode("overwrite").text(f"{path}/metadata")
+            .write.mode("errorifexists").text(f"{path}/metadata")
         return path
 
     @classmethod

@@ -239,7 +239,7 @@ def rating_run(spark: SparkSession, base: str, folder: str | None = None,
                    F.col("predicted_rating").alias("predicted")), group="split")
     acc.select(F.to_json(F.struct("*")).alias("value")).unionByName(
         report.select(F.to_json(F.struct("*")).alias("value"))) \
-        .coalesce(1).write.mode("overwrite").text(f"{target}/metrics")
+        .coalesce(1).write.mode("errorifexists").text(f"{target}/metrics")
 
     test = model.predict(labelled.filter(F.col("split") == "test")) \
         .select("company_id", "predicted_rating")

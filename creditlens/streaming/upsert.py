@@ -1,14 +1,18 @@
 """A keyed result table maintained by micro-batches without a table format.
 
-Each micro-batch writes a new version of the table (previous version minus
-the updated keys, plus the updated rows) to ``<table>/v=<batch>`` and then
-appends one row to ``<table>/_versions``.  Readers take the newest logged
-version.  Replaying a batch after a failure rewrites the same version folder,
-so the upsert is idempotent and survives executor or driver loss.
+Each micro-batch writes a complete new version of the table (the previous
+version minus the updated keys, plus the updated rows) into a folder of its
+own, ``<table>/v=<batch>-<attempt id>``, and only then appends one row naming
+that folder to ``<table>/_versions``.  Readers take the newest logged
+version.  A batch replayed after a failure writes another fresh folder, so
+no write ever replaces or deletes earlier output, and a half-written attempt
+is simply never logged.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,8 +27,8 @@ def latest_version(spark: SparkSession, table: str) -> str | None:
         log = spark.read.parquet(_log_path(table))
     except Exception:
         return None
-    row = log.agg(F.max("batch_id").alias("b")).first()
-    return None if row["b"] is None else f"{table}/v={row['b']:012d}"
+    row = log.orderBy(F.desc("batch_id"), F.desc("path")).first()
+    return None if row is None else row["path"]
 
 
 def read_table(spark: SparkSession, table: str) -> DataFrame | None:
@@ -37,12 +41,12 @@ def upsert(batch: DataFrame, batch_id: int, table: str, keys: list[str]) -> None
     """Replace the rows of ``keys`` present in ``batch`` and add new ones."""
     spark = batch.sparkSession
     current = latest_version(spark, table)
-    target = f"{table}/v={batch_id:012d}"
-    if current is not None and current != target:
+    target = f"{table}/v={batch_id:012d}-{uuid.uuid4().hex}"
+    if current is not None:
         old = spark.read.parquet(current)
         merged = old.join(batch.select(*keys), keys, "left_anti").unionByName(batch)
     else:
         merged = batch
-    merged.write.mode("overwrite").parquet(target)
-    spark.createDataFrame([(int(batch_id),)], "batch_id long").write.mode("append") \
-        .parquet(_log_path(table))
+    merged.write.mode("errorifexists").parquet(target)
+    spark.createDataFrame([(int(batch_id), target)], "batch_id long, path string") \
+        .write.mode("append").parquet(_log_path(table))

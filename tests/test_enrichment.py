@@ -90,8 +90,9 @@ def test_topic_run_resumes_without_reasking(spark, tmp_path):
     reports.news_topic_report(news, dead_backend, folder, wait=no_wait)
     again = spark.read.parquet(f"{folder}/topic_replies")
     assert again.count() == stored.count()
-    classified = spark.read.parquet(f"{folder}/topic_classifications")
-    assert classified.count() == 5
+    # Each run keeps its own classifications; every run classified all five articles.
+    runs = spark.read.parquet(f"{folder}/topic_classifications").groupBy("run").count().collect()
+    assert len(runs) == 3 and all(r["count"] == 5 for r in runs)
 
 
 def test_sentiment_scores_batches(spark):
