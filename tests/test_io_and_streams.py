@@ -60,7 +60,8 @@ def test_stream_resumes_without_double_counting(spark, odd, tmp_path):
     logits = tables.read_table(spark, odd, "sentiment_logits")
     first = logits.filter("substring(article_id, -1, 1) < '5'")
     second = logits.filter("substring(article_id, -1, 1) >= '5'").unionByName(first.limit(50))
-    first.write.parquet(str(src / "sentiment_logits.parquet"))
+    # Three files, read one per trigger: the first run already spans several micro-batches.
+    first.repartition(3).write.parquet(str(src / "sentiment_logits.parquet"))
     tables.read_table(spark, odd, "news_articles").write.parquet(str(src / "news_articles.parquet"))
     state = str(tmp_path / "state")
     streaming_jobs.stream_company_sentiment(spark, str(src), folder=state)
@@ -76,7 +77,7 @@ def test_topic_stream_resumes(spark, odd, tmp_path):
     replies = tables.read_table(spark, odd, "topic_replies")
     first = replies.filter("request_id % 2 = 0")
     second = replies.filter("request_id % 2 = 1")
-    first.write.parquet(str(src / "topic_replies.parquet"))
+    first.repartition(3).write.parquet(str(src / "topic_replies.parquet"))
     state = str(tmp_path / "state")
     streaming_jobs.stream_topic_classification(spark, str(src), folder=state)
     second.write.mode("append").parquet(str(src / "topic_replies.parquet"))
