@@ -35,10 +35,12 @@ def trained_model(spark: SparkSession, base: str, model_type: str = "random_fore
                   params: dict | None = None) -> tuple[RatingModel, DataFrame]:
     """A model trained on the training split of ``base`` and the labelled rows.
 
-    Training is repeated for each new session, folder, type or parameters;
-    within one session the fitted model is reused by the describing jobs.
+    Training is repeated for each new Spark application, folder, type or
+    parameters; within one application the fitted model is reused by the
+    describing jobs.
     """
-    key = (id(spark), base, model_type, tuple(sorted((params or {}).items())))
+    key = (spark.sparkContext.applicationId, base, model_type,
+           tuple(sorted((params or {}).items())))
     if key not in _TRAINED:
         labelled = _labels(spark, base).persist()
         model = RatingModel(_features(spark, base), model_type, params)
