@@ -118,8 +118,9 @@ def generate_metrics(profiles: DataFrame, backend_factory: BackendFactory,
         F.lit(" company in the "), F.coalesce("industry", F.lit("unknown")),
         F.lit(" industry. Reply with one JSON object only, numbers only, with keys "
               + ", ".join(METRIC_NUMBERS) + " (revenue in millions)."))
-    asked = _complete(profiles.select("company_id", "size", "industry").withColumn("prompt", prompt),
-                      backend_factory, partitions, pause)
+    # One request per company even when the profile table repeats rows.
+    rows = profiles.select("company_id", "size", "industry").dropDuplicates(["company_id"])
+    asked = _complete(rows.withColumn("prompt", prompt), backend_factory, partitions, pause)
     parsed = asked.withColumn("_p", parse_json_reply(F.col("reply"), F.lit("metrics")))
     out = parsed.select("company_id", *_json_columns(METRIC_NUMBERS), F.col("_p.status"),
                         "attempts", "error")
