@@ -168,3 +168,27 @@ def test_generated_tables_are_written_once_as_csv(spark, tmp_path):
     body = spark.read.option("header", "true").option("multiLine", "true").option("escape", '"') \
         .csv(str(tmp_path / "gen" / "news_articles")).select("text").first()[0]
     assert body == "line one\nline two"
+
+
+def test_metrics_asked_once_per_company(spark):
+    import json
+
+    from creditlens.enrichment import generation
+    calls_made = spark.sparkContext.accumulator(0)
+
+    def backend():
+        """Made-up generator returning fixed metrics and counting its calls."""
+        def answer(prompts):
+            calls_made.add(len(prompts))
+            return [json.dumps({k: 0.2 for k in [
+                "revenue", "debt_ratio", "current_ratio", "quick_ratio", "roa", "roe",
+                "operating_margin", "ebitda_margin", "net_profit_margin", "asset_turnover"]})
+                for _ in prompts]
+        return answer
+
+    profiles = spark.createDataFrame([("C1", "small", "energy"), ("C1", "small", "energy"),
+                                      ("C2", None, None)],
+                                     "company_id string, size string, industry string")
+    out = generation.generate_metrics(profiles, backend).collect()
+    assert calls_made.value == 2 and len(out) == 2
+    assert all(r["status"] == "ok" and r["interest_coverage_ratio"] == 1.0 for r in out)
