@@ -25,20 +25,12 @@ TOPICS = ["earnings", "market_performance", "merger_acquisition", "regulatory",
           "leadership_change", "industry_trends", "financial_results", "strategic_initiative",
           "market_expansion", "partnership", "investment", "restructuring", "others"]
 
-TOPIC_TAGS = ["PRIMARY:", "CONFIDENCE:", "SECONDARY:", "KEYWORDS:"]
+# Tags that open the fields of a generated-article reply.
 ARTICLE_TAGS = ["HEADLINE:", "SOURCE:", "AUTHOR:", "CATEGORY:", "ARTICLE:"]
 
 _INT_PATTERN = r"^[+-]?[0-9]+$"
 _DECIMAL_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?$"
 
-TOPIC_STRUCT = T.StructType([
-    T.StructField("primary_topic", T.StringType()),
-    T.StructField("confidence", T.DoubleType()),
-    T.StructField("secondary_topics", T.ArrayType(T.StringType())),
-    T.StructField("keywords", T.ArrayType(T.StringType())),
-])
-
-
 def _tag_values(lines: Column, tag: str) -> Column:
     """Values (rest of line, stripped) of the lines starting with ``tag``, in order."""
     n = len(tag)

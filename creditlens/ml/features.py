@@ -29,7 +29,7 @@ from ..operators import metrics as M
 from ..operators.categories import CATEGORY_COLUMNS, apply_categories, fit_categories
 from ..operators.history import history_before, latest_rating
 from ..operators.split import assign_splits
-from ..operators.text_features import fit_vocabulary, idf_value, term_counts, tfidf_weights
+from ..operators.text_features import fit_vocabulary, term_counts, tfidf_weights
 
 DATE_COLUMNS = ["year", "month", "quarter", "dayofweek", "month_sin", "month_cos", "day_sin",
                 "day_cos", "days_since_update"]
@@ -254,4 +254,4 @@ def _zero_vector(size: int):
 
 
 __all__ = ["labelled_companies", "training_labels", "company_scalar_features", "CompanyFeatures", "FeatureState",
-           "newest_metrics", "idf_value"]
+           "newest_metrics"]

@@ -12,8 +12,6 @@ from ..functions.text import word_count
 from ..session import ship_package
 
 JSON_KINDS = ["profile", "metrics", "rating"]
-ARTICLE_COLUMNS = ["request_id", "company_id", "headline", "source", "author", "category", "text",
-                   "status"]
 DEFAULT_AUTHOR = "Financial Reporter"
 
 

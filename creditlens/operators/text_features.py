@@ -8,8 +8,6 @@ being built into one giant string.  The fitted vocabulary is bounded by
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -66,8 +64,3 @@ def tfidf_weights(counts: DataFrame, vocabulary: DataFrame) -> DataFrame:
     norm = F.sqrt(F.sum(F.col("raw") * F.col("raw")).over(Window.partitionBy("company_id")))
     return raw.select("company_id", "term", "term_index", (F.col("raw") / norm).alias("weight")) \
         .filter(F.col("weight") != 0.0)
-
-
-def idf_value(n_documents: int, doc_freq: int) -> float:
-    """IDF of one term, as used by :func:`fit_vocabulary`."""
-    return math.log((1.0 + n_documents) / (1.0 + doc_freq)) + 1.0
