@@ -1,0 +1 @@
+"""Enrichment with user-supplied models: batched calls, sentiment and topic reports, generation."""

@@ -1,0 +1 @@
+"""Column expressions: rating scale, ratios, dates, text, sentiment labels and reply parsers."""

@@ -1,0 +1 @@
+"""Table jobs built from DataFrame operations: calibration, history, metrics, text and reports."""

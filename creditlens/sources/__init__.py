@@ -1,0 +1 @@
+"""Source tables: declared schemas, typed loaders and exact CSV round trips."""

@@ -1,0 +1 @@
+"""Structured Streaming jobs that keep keyed result tables up to date."""
