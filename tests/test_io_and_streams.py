@@ -85,3 +85,19 @@ def test_topic_stream_resumes(spark, odd, tmp_path):
     batch = jobs.classify_topics(spark, odd)
     cols = batch.columns
     assert spark_rows(resumed, cols) == spark_rows(batch, cols)
+
+
+def test_loaders_bind_by_name_and_keep_extras(spark, tmp_path):
+    # Made-up rating rows written with columns in another order plus an extra column.
+    df = spark.createDataFrame(
+        [("A", "2025-01-02", 7, "BBB", "C1", "note")],
+        "rating string, date string, action_id long, review_type string, company_id string, "
+        "analyst string")
+    df.write.parquet(str(tmp_path / "credit_ratings.parquet"))
+    out = tables.load_ratings(spark, str(tmp_path))
+    assert out.columns[:8] == ["action_id", "company_id", "date", "rating", "outlook", "rationale",
+                               "previous_rating", "review_type"]
+    assert out.columns[8:] == ["analyst"]
+    row = out.first()
+    assert (row["action_id"], row["company_id"], row["rating"], row["date"].isoformat(),
+            row["outlook"], row["analyst"]) == (7, "C1", "A", "2025-01-02", None, "note")
