@@ -6,10 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from creditlens.llm.decontamination import find_leaks
+from creditlens.llm.licenses import scan_licenses
 from creditlens.llm.mixing import mix_sources
 from creditlens.llm.near_duplicates import near_duplicate_groups
+from creditlens.llm.quality import fit_quality_rules, text_statistics, with_rule_number
 from creditlens.llm.repeats import remove_repeats
+from creditlens.llm.token_counts import count_tokens, read_vocabulary
 from creditlens.llm.toxicity import ClassifierChain, fit_chain, with_toxicity
+from creditlens.llm.warc import read_archives, write_archives
+from creditlens.session import checkpointed
 
 #: Blanks between words: space, tab, newline, vertical tab, form feed, carriage return.
 BLANKS = r"[\x20\x09-\x0D]+"
@@ -54,3 +59,34 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """The group of near duplicates of every document."""
     return near_duplicate_groups(table(spark, folder, "documents"))
+
+
+def license_notices(spark: SparkSession, folder: str) -> DataFrame:
+    """License notices in all documents."""
+    return scan_licenses(table(spark, folder, "documents"))
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """All pages written to WARC archives and read back, one row per record."""
+    found = read_archives(write_archives(table(spark, folder, "pages"))).where("problem is null")
+    return found.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Statistics of each document and whether it is kept.
+
+    Documents fail the base check with fewer than 50 words, or if more than half
+    of them repeat; the others are judged by rules learned from ``labels``.
+    """
+    statistics = checkpointed(text_statistics(table(spark, folder, "documents")))
+    failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
+    judged = statistics.withColumn("base_failed", failed)
+    rules = fit_quality_rules(judged.where("not base_failed"), table(spark, folder, "labels"))
+    return with_rule_number(judged, rules).select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
+        (~F.col("base_failed") & (F.col("rule") == 0)).alias("kept"), "rule")
+
+
+def token_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Words and greedy longest-match tokens of every document."""
+    return count_tokens(table(spark, folder, "documents"), read_vocabulary())
