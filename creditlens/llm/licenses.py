@@ -47,12 +47,14 @@ class Notices:
 
     def __init__(self, notices: Mapping[str, str]):
         self.words = {name: _WORDS.findall(text.lower()) for name, text in notices.items()}
+        written = [word for text in notices.values() for word in _WORDS.findall(text)[1:]]
         common = Counter(w for words in self.words.values() for w in set(words))
-        self.telling = {w for w, n in common.items() if 2 * n < len(self.words)}
+        # Names and versions: capitals or digits within a notice, and not in most of them.
+        self.telling = {w.lower() for w in written if w != w.lower() or w[0].isdigit()}
+        self.telling -= {w for w in written if w.islower()} | {w for w, n in common.items() if 2 * n > len(self.words)}
         self.plain = zstandard.ZstdCompressor(level=19)
         self.primed = {name: zstandard.ZstdCompressor(level=19, dict_data=zstandard.ZstdCompressionDict(
             text.lower().encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT)) for name, text in notices.items()}
-        self.known: dict[str, list] = {}
 
     def ranked(self, block: str) -> list[tuple[float, str]]:
         """Share of the compressed size that each notice saves, greatest first."""

@@ -46,9 +46,9 @@ def _places(hashes: np.ndarray, buckets: int) -> np.ndarray:
 def _slices(places: np.ndarray) -> Iterator[tuple[int, slice]]:
     """The run of sorted ``places`` that each bucket owns."""
     owner = (places >> np.uint64(32)).astype(np.int64)
-    edges = np.flatnonzero(np.diff(owner, prepend=-1))
-    for a, b in zip(edges, [*edges[1:], len(owner)], strict=True):
-        yield int(owner[a]), slice(int(a), int(b))
+    starts, _ = _groups(owner)
+    for a, n in zip(starts.tolist(), np.diff(starts, append=len(owner)).tolist(), strict=True):
+        yield int(owner[a]), slice(a, a + n)
 
 
 def _groups(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
