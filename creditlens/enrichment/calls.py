@@ -27,8 +27,8 @@ BackendFactory = Callable[[], Callable[[list], list]]
 
 
 def exponential_wait(attempt: int) -> float:
-    """Seconds to wait after failed attempt ``attempt`` (0-based): 2, 4, 8, ..."""
-    return float(2 ** (attempt + 1))
+    """Seconds to wait after failed attempt ``attempt`` (0-based): 1, 2, 4, ..."""
+    return float(2 ** attempt)
 
 
 def linear_wait(delay: float = 1.0) -> Callable[[int], float]:

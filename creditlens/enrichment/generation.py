@@ -23,10 +23,9 @@ from ..sources.tables import read_csv, write_csv
 from .calls import BackendFactory, complete_prompts, linear_wait
 
 # Focus areas and tones an article request is written around.
-FOCUS_AREAS = ["quarterly earnings", "market expansion", "product launch", "strategic partnership",
-               "industry trends", "leadership changes", "merger and acquisition",
-               "regulatory compliance", "market performance", "sustainability initiatives"]
-TONES = ["positive", "neutral", "slightly negative", "optimistic"]
+FOCUS_AREAS = ["bond issue or refinancing", "covenant breach", "cash flow warning", "supplier dispute",
+               "plant closure", "tender won", "dividend decision", "auditor's remarks"]
+TONES = ["factual", "worried", "confident"]
 
 PROFILE_FIELDS = ["industry", "size", "country", "region", "main_product", "year_founded", "sector",
                   "employee_count", "market_cap_category"]
@@ -58,19 +57,20 @@ def generate_profiles(ids: DataFrame, backend_factory: BackendFactory,
                          "attempts", "error")
 
 
-def article_requests(companies: DataFrame, per_company: int) -> DataFrame:
+def article_requests(companies: DataFrame, per_company: int, focus_areas: list[str] = FOCUS_AREAS,
+                     tone_choices: list[str] = TONES) -> DataFrame:
     """``per_company`` requests per company, each with a hash-chosen focus area and tone."""
     ids = companies.select("company_id").distinct()
     rows = ids.select("company_id", F.explode(F.sequence(F.lit(1), F.lit(per_company))).alias("n"))
-    focus = F.array(*[F.lit(x) for x in FOCUS_AREAS])
-    tones = F.array(*[F.lit(x) for x in TONES])
+    focus = F.array(*[F.lit(x) for x in focus_areas])
+    tones = F.array(*[F.lit(x) for x in tone_choices])
     # Masking the sign bit keeps hashes non-negative without abs() overflowing.
     pick = F.xxhash64("company_id", "n").bitwiseAND(F.lit(0x7FFFFFFFFFFFFFFF))
     return rows.withColumns({
         "request_id": F.xxhash64(F.lit("article"), "company_id", "n")
         .bitwiseAND(F.lit(0x7FFFFFFFFFFFFFFF)),
-        "focus_area": F.element_at(focus, (pick % len(FOCUS_AREAS) + 1).cast("int")),
-        "tone": F.element_at(tones, ((pick / len(FOCUS_AREAS)).cast("bigint") % len(TONES) + 1)
+        "focus_area": F.element_at(focus, (pick % len(focus_areas) + 1).cast("int")),
+        "tone": F.element_at(tones, ((pick / len(focus_areas)).cast("bigint") % len(tone_choices) + 1)
                              .cast("int")),
     })
 
@@ -78,21 +78,20 @@ def article_requests(companies: DataFrame, per_company: int) -> DataFrame:
 def generate_articles(companies: DataFrame, backend_factory: BackendFactory, per_company: int = 5,
                       run_date: dt.date = dt.date(2026, 9, 30), partitions: int | None = None,
                       pause: float = 0.0, default_source: str = "Newswire",
-                      default_category: str = "Corporate News") -> DataFrame:
+                      default_category: str = "Corporate News", focus_areas: list[str] = FOCUS_AREAS,
+                      tone_choices: list[str] = TONES) -> DataFrame:
     """Ask for ``per_company`` articles per company and parse them.
 
     Returns completed articles (id, date, URL, word count) for parsed
     replies plus ``status``; failed rows keep their request and company
     with NULL fields.
     """
-    req = article_requests(companies, per_company)
+    req = article_requests(companies, per_company, focus_areas, tone_choices)
     prompt = F.concat(
-        F.lit("Write a financial news article about the company "), F.col("company_id"),
-        F.lit(". Focus on "), F.col("focus_area"), F.lit(" and keep a "), F.col("tone"),
-        F.lit(" tone. Give a one-line headline, two or three paragraphs, a news source, an "
-              "author and a category. Reply in exactly this layout:\n"
-              "HEADLINE: <headline>\nSOURCE: <source>\nAUTHOR: <author>\n"
-              "CATEGORY: <category>\nARTICLE: <article text>"))
+        F.lit("HEADLINE:\nSOURCE:\nAUTHOR:\nCATEGORY:\nARTICLE:\n\nFill in this form for an invented press "
+              "report. Each of the first four takes the rest of its line; the report itself follows the last "
+              "and may run over several paragraphs. Issuer: "), F.col("company_id"),
+        F.lit(". Event: "), F.col("focus_area"), F.lit(". Voice: "), F.col("tone"), F.lit("."))
     asked = _complete(req.withColumn("prompt", prompt), backend_factory, partitions, pause)
     parsed = asked.select("request_id", "company_id", "focus_area", "tone",
                           parse_article_reply(F.col("reply")).alias("_p"), "attempts", "error") \
@@ -135,19 +134,14 @@ def generate_ratings(metrics: DataFrame, companies: DataFrame, backend_factory:
     ship_package(metrics.sparkSession)
     ctx = rating_context(metrics, companies)
 
-    def num(c: str, fmt: str = "%.2f"):
-        return F.coalesce(F.format_string(fmt, F.col(c)), F.lit("n/a"))
-
+    # Only known figures are listed, under their column names.
+    facts = ["industry", "size", "revenue", "debt_ratio", "interest_coverage", "roe", "operating_margin"]
+    known = F.to_json(F.struct(*facts))
     prompt = F.concat(
-        F.lit("From these financial metrics suggest a credit rating and outlook.\nRevenue: "),
-        num("revenue"), F.lit("M\nDebt ratio: "), num("debt_ratio"),
-        F.lit("\nInterest coverage: "), num("interest_coverage"), F.lit("\nROE: "), num("roe"),
-        F.lit("\nOperating margin: "), num("operating_margin"),
-        F.lit("\nIndustry: "), F.coalesce("industry", F.lit("unknown")),
-        F.lit("\nSize: "), F.coalesce("size", F.lit("unknown")),
-        F.lit("\nReply with one JSON object only, with keys rating (one of "
-              + ", ".join(GENERATABLE_RATINGS[:13]) + "), outlook (one of "
-              + ", ".join(OUTLOOKS) + ") and rationale."))
+        F.lit("Choose a credit rating and outlook for the issuer with these accounts, given as JSON: "), known,
+        F.lit('\nAnswer with a JSON object {"rating": ..., "outlook": ..., "rationale": ...} and nothing else. '
+              "Allowed ratings: " + " ".join(GENERATABLE_RATINGS) + ". Allowed outlooks: " + " ".join(OUTLOOKS)
+              + ". The rationale is one sentence."))
     asked = _complete(ctx.withColumn("prompt", prompt), backend_factory, partitions, pause)
     parsed = asked.withColumn("_p", parse_json_reply(F.col("reply"), F.lit("rating")))
     return parsed.select("company_id", "date", *_json_columns(["rating", "outlook", "rationale"]),

@@ -16,6 +16,7 @@ from ..operators.combine import distinct_articles
 from ..operators.sentiment import FEATURE_COLUMNS, aggregate_sentiment
 from ..operators.topics import classify_topics, render_topic_prompts, topic_distribution
 from ..functions.sentiment import label_columns
+from ..session import read_if_present
 from .calls import BackendFactory, complete_prompts, exponential_wait, score_texts
 
 
@@ -82,10 +83,7 @@ def news_topic_report(news: DataFrame, backend_factory: BackendFactory, folder:
     """
     spark = news.sparkSession
     replies_path = f"{folder}/topic_replies"
-    try:
-        done = spark.read.parquet(replies_path)
-    except Exception:
-        done = None
+    done = read_if_present(spark, replies_path)
     fresh = request_topics(news, backend_factory, done, partitions, pause, wait)
     fresh.write.mode("append").parquet(replies_path)
     stored = spark.read.parquet(replies_path)

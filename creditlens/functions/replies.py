@@ -11,6 +11,7 @@ Reply text is never evaluated as code.
 from __future__ import annotations
 
 import json
+import sys
 
 import pandas as pd
 from pyspark.sql import Column
@@ -164,7 +165,8 @@ def _reject_constant(name: str):
 
 
 def _is_number(v) -> bool:
-    return isinstance(v, (int, float)) and not isinstance(v, bool)
+    """Whether a JSON value is a number that a double can hold."""
+    return isinstance(v, (int, float)) and not isinstance(v, bool) and abs(v) <= sys.float_info.max
 
 
 def parse_json_text(reply: str | None, kind: str) -> dict:
@@ -180,6 +182,8 @@ def parse_json_text(reply: str | None, kind: str) -> dict:
     text = reply.replace("```json", "").replace("```", "").strip()
     try:
         obj = json.loads(text, parse_constant=_reject_constant)
+        if isinstance(obj, dict):  # half a surrogate pair, as in a reply that was cut off, is no character
+            obj = {k: v.encode("utf-8", "replace").decode() if isinstance(v, str) else v for k, v in obj.items()}
     except (ValueError, RecursionError):
         return out
     if not isinstance(obj, dict):

@@ -56,7 +56,8 @@ def _boosted(params: dict) -> OneVsRest:
                      parallelism=OVR_PARALLELISM)
 
 
-TRAINING_PARTITIONS = 8
+#: Training rows per task, about.
+TRAINING_ROWS = 1000
 
 
 def _stable_order(rows: DataFrame) -> DataFrame:
@@ -65,9 +66,11 @@ def _stable_order(rows: DataFrame) -> DataFrame:
     MLlib's bootstrap and binning sample by partition and position, so the
     same seed only gives the same model when the rows arrive in the same
     partitions and order: hash-partition by company, then sort inside each
-    partition.
+    partition.  The number of partitions follows the number of rows alone, so
+    the same rows give the same model on any cluster.
     """
-    return rows.repartition(TRAINING_PARTITIONS, "company_id").sortWithinPartitions("company_id")
+    partitions = 1 + rows.count() // TRAINING_ROWS
+    return rows.repartition(partitions, "company_id").sortWithinPartitions("company_id")
 
 
 def _index_labels(df: DataFrame, labels: list[str]) -> DataFrame:

@@ -48,7 +48,7 @@ def apply_categories(df: DataFrame, fitted: dict[str, list[str]], unseen: str =
                                        f"_v_{c} string, {c}{suffix} int")
         key = F.coalesce(F.col(c), F.lit(MISSING))
         out = out.withColumn(f"_k_{c}", key).join(
-            F.broadcast(lookup), F.col(f"_k_{c}") == F.col(f"_v_{c}"), "left")
+            lookup, F.col(f"_k_{c}") == F.col(f"_v_{c}"), "left")
         code = F.col(f"{c}{suffix}")
         if unseen == "keep":
             code = F.coalesce(code, F.lit(len(vals)))

@@ -25,13 +25,15 @@ def term_counts(news: DataFrame, companies: DataFrame | None = None,
     """
     stops = STOP_WORDS if stop_words is None else stop_words
     arts = distinct_articles(news.select("article_id", "company_id", "text"))
-    if companies is not None:
-        ids = companies.select("company_id").dropDuplicates(["company_id"])
-        arts = arts.join(ids, "company_id", "left_semi")
     terms = arts.select("company_id", F.explode(tokens(F.col("text"))).alias("term"))
     if stops:
         terms = terms.filter(~F.col("term").isin(*stops))
-    return terms.groupBy("company_id", "term").agg(F.count(F.lit(1)).alias("count"))
+    counts = terms.groupBy("company_id", "term").agg(F.count(F.lit(1)).alias("count"))
+    if companies is not None:
+        # Counts are joined, not texts: a company with a tenth of all news has few rows by now.
+        ids = companies.select("company_id").dropDuplicates(["company_id"])
+        counts = counts.join(ids, "company_id", "left_semi")
+    return counts
 
 
 def fit_vocabulary(counts: DataFrame, n_documents: int,

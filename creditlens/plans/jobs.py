@@ -72,9 +72,9 @@ def latest_rating(spark: SparkSession, base: str) -> DataFrame:
 def shift_notches_job(spark: SparkSession, base: str,
                       adjustments: list[float] | None = None) -> DataFrame:
     """Every rating action moved by each of several notch adjustments."""
-    adj = adjustments or DEFAULT_NOTCH_ADJUSTMENTS
+    adj = DEFAULT_NOTCH_ADJUSTMENTS if adjustments is None else adjustments
     ratings = _t(spark, base, "credit_ratings").select("action_id", "rating")
-    steps = F.explode(F.array(*[F.lit(float(a)) for a in adj])).alias("adjustment")
+    steps = F.explode(F.array(*[F.lit(float(a)) for a in adj]).cast("array<double>")).alias("adjustment")
     out = ratings.select("action_id", "rating", steps)
     return out.select("action_id", "adjustment", "rating",
                       shift_notches(F.col("rating"), F.col("adjustment")).alias("shifted_rating"))

@@ -28,25 +28,17 @@ def _labels(spark: SparkSession, base: str) -> DataFrame:
     return training_labels(_t(spark, base, "companies"), _t(spark, base, "credit_ratings"))
 
 
-_TRAINED: dict = {}
-
-
 def trained_model(spark: SparkSession, base: str, model_type: str = "random_forest",
                   params: dict | None = None) -> tuple[RatingModel, DataFrame]:
-    """A model trained on the training split of ``base`` and the labelled rows.
+    """A model trained on the training split of ``base``, and the prepared rows.
 
-    Training is repeated for each new Spark application, folder, type or
-    parameters; within one application the fitted model is reused by the
-    describing jobs.
+    Every call trains anew on the tables as they are; callers that describe one
+    model in several ways keep it.
     """
-    key = (spark.sparkContext.applicationId, base, model_type,
-           tuple(sorted((params or {}).items())))
-    if key not in _TRAINED:
-        labelled = _labels(spark, base).persist()
-        model = RatingModel(_features(spark, base), model_type, params)
-        model.train(labelled.filter(F.col("split") == "train"), all_rows=labelled)
-        _TRAINED[key] = (model, model.prepared)
-    return _TRAINED[key]
+    labelled = _labels(spark, base).persist()
+    model = RatingModel(_features(spark, base), model_type, params)
+    model.train(labelled.filter(F.col("split") == "train"), all_rows=labelled)
+    return model, model.prepared
 
 
 # ---------------------------------------------------------------- labels and features

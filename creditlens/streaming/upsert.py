@@ -16,6 +16,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..session import read_if_present
+
 
 def _log_path(table: str) -> str:
     return f"{table}/_versions"
@@ -23,9 +25,8 @@ def _log_path(table: str) -> str:
 
 def latest_version(spark: SparkSession, table: str) -> str | None:
     """Path of the newest committed version, or None before the first batch."""
-    try:
-        log = spark.read.parquet(_log_path(table))
-    except Exception:
+    log = read_if_present(spark, _log_path(table), "batch_id long, path string")
+    if log is None:
         return None
     row = log.orderBy(F.desc("batch_id"), F.desc("path")).first()
     return None if row is None else row["path"]
@@ -42,11 +43,14 @@ def upsert(batch: DataFrame, batch_id: int, table: str, keys: list[str]) -> None
     spark = batch.sparkSession
     current = latest_version(spark, table)
     target = f"{table}/v={batch_id:012d}-{uuid.uuid4().hex}"
-    if current is not None:
-        old = spark.read.parquet(current)
-        merged = old.join(batch.select(*keys), keys, "left_anti").unionByName(batch)
-    else:
+    batch = batch.persist()  # both sides of the merge read it
+    try:
         merged = batch
-    merged.write.mode("errorifexists").parquet(target)
+        if current is not None:
+            old = spark.read.parquet(current)
+            merged = old.join(batch.select(*keys), keys, "left_anti").unionByName(batch)
+        merged.write.mode("errorifexists").parquet(target)
+    finally:
+        batch.unpersist()
     spark.createDataFrame([(int(batch_id), target)], "batch_id long, path string") \
         .write.mode("append").parquet(_log_path(table))
