@@ -1,19 +1,15 @@
 """Parsing captured model replies into typed columns.
 
-Topic and article replies are tagged lines; they are parsed with Spark's
-array functions and higher-order lambdas, so the work stays in the JVM.
-JSON replies need a strict parser (double quotes only, no Python literals,
-nothing before or after the object), which Spark's lenient JSON reader does
-not offer; they go through a vectorised pandas UDF around Python's ``json``.
-Reply text is never evaluated as code.
+Topic and article replies are tagged lines, parsed with array functions and
+higher-order lambdas.  JSON replies are parsed as variants, which accept strict
+JSON only.  All of it runs in the JVM, and reply text is never evaluated as code.
 """
 
 from __future__ import annotations
 
-import json
-import sys
+from functools import reduce
+from operator import and_
 
-import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -142,11 +138,10 @@ def parse_article_reply(reply: Column) -> Column:
 # ---------------------------------------------------------------- JSON replies
 
 PROFILE_STRINGS_REQUIRED = ["industry", "size", "country"]
-PROFILE_STRINGS_OPTIONAL = ["region", "main_product", "sector", "market_cap_category"]
-PROFILE_INTEGERS_OPTIONAL = ["year_founded", "employee_count"]
 METRIC_NUMBERS = ["revenue", "debt_ratio", "current_ratio", "quick_ratio", "roa", "roe",
                   "operating_margin", "ebitda_margin", "net_profit_margin", "asset_turnover"]
 RATING_STRINGS_REQUIRED = ["rating", "outlook"]
+RATING_FIELDS = [*RATING_STRINGS_REQUIRED, "rationale"]
 
 JSON_FIELDS: list[tuple[str, T.DataType]] = (
     [("industry", T.StringType()), ("size", T.StringType()), ("country", T.StringType()),
@@ -156,81 +151,65 @@ JSON_FIELDS: list[tuple[str, T.DataType]] = (
     + [(c, T.DoubleType()) for c in METRIC_NUMBERS]
     + [("rating", T.StringType()), ("outlook", T.StringType()), ("rationale", T.StringType())])
 
-JSON_STRUCT = T.StructType([T.StructField("status", T.StringType())]
-                           + [T.StructField(n, t) for n, t in JSON_FIELDS])
 
+def parse_json_reply(reply: Column, kind: Column) -> Column:
+    """A struct of ``status`` and all :data:`JSON_FIELDS` from a profile, metrics or rating reply.
 
-def _reject_constant(name: str):
-    raise ValueError(f"non-standard JSON constant {name}")
-
-
-def _is_number(v) -> bool:
-    """Whether a JSON value is a number that a double can hold."""
-    return isinstance(v, (int, float)) and not isinstance(v, bool) and abs(v) <= sys.float_info.max
-
-
-def parse_json_text(reply: str | None, kind: str) -> dict:
-    """Status and typed fields of one profile, metrics or rating reply.
-
-    ``malformed`` when NULL or not exactly one strict JSON object,
-    ``incomplete`` when a required key is missing, NULL or mistyped,
-    ``rejected`` for a rating outside AAA..B-, else ``ok``.
+    Code fences are removed; what remains must be exactly one strict JSON object.
+    ``malformed`` when it is not, when the reply is NULL or when the kind is unknown; ``incomplete`` when a required key is missing, NULL or
+    of the wrong type (a number has to fit a double); ``rejected`` for a rating
+    outside AAA..B-; else ``ok``.  Only ``ok`` replies fill fields, those of their
+    kind.  Optional values of the wrong type become NULL; of a repeated key the last value counts.
     """
-    out: dict = {"status": "malformed"}
-    if reply is None:
-        return out
-    text = reply.replace("```json", "").replace("```", "").strip()
-    try:
-        obj = json.loads(text, parse_constant=_reject_constant)
-        if isinstance(obj, dict):  # half a surrogate pair, as in a reply that was cut off, is no character
-            obj = {k: v.encode("utf-8", "replace").decode() if isinstance(v, str) else v for k, v in obj.items()}
-    except (ValueError, RecursionError):
-        return out
-    if not isinstance(obj, dict):
-        return out
-    if kind == "profile":
-        if not all(isinstance(obj.get(k), str) for k in PROFILE_STRINGS_REQUIRED):
-            return {"status": "incomplete"}
-        for k in PROFILE_STRINGS_REQUIRED + PROFILE_STRINGS_OPTIONAL:
-            v = obj.get(k)
-            out[k] = v if isinstance(v, str) else None
-        for k in PROFILE_INTEGERS_OPTIONAL:
-            v = obj.get(k)
-            if isinstance(v, bool) or not _is_number(v):
-                out[k] = None
-            elif isinstance(v, float):
-                out[k] = int(v) if v.is_integer() and abs(v) < 2 ** 63 else None
-            else:
-                out[k] = v if -(2 ** 63) <= v < 2 ** 63 else None
-    elif kind == "metrics":
-        if not all(_is_number(obj.get(k)) for k in METRIC_NUMBERS):
-            return {"status": "incomplete"}
-        for k in METRIC_NUMBERS:
-            out[k] = float(obj[k])
-    elif kind == "rating":
-        if not all(isinstance(obj.get(k), str) for k in RATING_STRINGS_REQUIRED):
-            return {"status": "incomplete"}
-        if obj["rating"] not in GENERATABLE_RATINGS:
-            return {"status": "rejected"}
-        out["rating"], out["outlook"] = obj["rating"], obj["outlook"]
-        v = obj.get("rationale")
-        out["rationale"] = v if isinstance(v, str) else None
-    else:
-        return out
-    out["status"] = "ok"
-    return out
-
-
-@F.pandas_udf(JSON_STRUCT)
-def parse_json_reply(reply: pd.Series, kind: pd.Series) -> pd.DataFrame:
-    """Vectorised :func:`parse_json_text` over Arrow batches."""
-    rows = [parse_json_text(r if isinstance(r, str) else None, k) for r, k in zip(reply, kind)]
-    frame = pd.DataFrame(rows, columns=[f.name for f in JSON_STRUCT.fields])
-    for name, dtype in JSON_FIELDS:
-        if isinstance(dtype, T.LongType):
-            frame[name] = frame[name].astype("Int64")
-        elif isinstance(dtype, T.DoubleType):
-            frame[name] = frame[name].astype("float64")
-        else:
-            frame[name] = frame[name].astype(object).where(frame[name].notna(), None)
-    return frame
+    text = strip_ws(F.replace(F.replace(reply, F.lit("```json"), F.lit("")), F.lit("```"), F.lit("")))
+    # The parser ignores what follows the first value.  Text that goes on after its
+    # object can close one of these two wrappers early, but not both.
+    plain = _strict_json(F.concat(F.lit('{"reply":'), text, F.lit("}")), f"struct<{_VARIANT_FIELDS}>")
+    listed = _strict_json(F.concat(F.lit('{"reply":['), text, F.lit("]}")), "array<string>")
+    typed = F.transform(F.array(F.when(listed.isNotNull(), plain)), _typed_fields)
+    return F.transform(typed, lambda fields: _checked_fields(fields, kind))[0]
+
+
+_VARIANT_FIELDS = ", ".join(f"{key}: variant" for key, _ in JSON_FIELDS)
+
+
+def _strict_json(text: Column, schema: str) -> Column:
+    """The value under ``reply``, or NULL if the text isn't strict JSON of that schema."""
+    options = {"columnNameOfCorruptRecord": "broken", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    parsed = F.from_json(text, f"reply {schema}, broken string", options)
+    return F.when(parsed["broken"].isNull(), parsed["reply"])
+
+
+def _typed_fields(values: Column) -> Column:
+    """All :data:`JSON_FIELDS`, NULL where missing or of the wrong type, and whether there is an object at all."""
+    def field(key: str, dtype: T.DataType) -> Column:
+        kind = F.schema_of_variant(values[key])
+        if isinstance(dtype, T.StringType):
+            return F.when(kind == "STRING", F.try_variant_get(values[key], "$", "string"))
+        number = F.when(kind.rlike("^(BIGINT|DOUBLE|DECIMAL)"), F.try_variant_get(values[key], "$", "double"))
+        if isinstance(dtype, T.DoubleType):
+            return F.when(F.abs(number) < float("inf"), number)
+        return (F.when(kind == "BIGINT", F.try_variant_get(values[key], "$", "bigint"))
+                .when((number % 1 == 0) & (F.abs(number) < 2.0 ** 63), number.cast("bigint")))
+
+    return F.struct(values.isNotNull().alias("is_object"), *[field(key, dtype).alias(key) for key, dtype in JSON_FIELDS])
+
+
+def _checked_fields(fields: Column, kind: Column) -> Column:
+    """The status of a reply, and its fields if that is ``ok``."""
+    def has(keys: list[str]) -> Column:
+        return reduce(and_, [fields[key].isNotNull() for key in keys])
+
+    complete = (F.when(kind == "profile", has(PROFILE_STRINGS_REQUIRED))
+                .when(kind == "metrics", has(METRIC_NUMBERS))
+                .when(kind == "rating", has(RATING_STRINGS_REQUIRED)))
+    status = (F.when(~fields["is_object"] | complete.isNull(), "malformed")
+              .when(~complete, "incomplete")
+              .when((kind == "rating") & ~fields["rating"].isin(GENERATABLE_RATINGS), "rejected")
+              .otherwise("ok"))
+
+    def kept(key: str) -> Column:
+        owner = "metrics" if key in METRIC_NUMBERS else "rating" if key in RATING_FIELDS else "profile"
+        return F.when((status == "ok") & (kind == owner), fields[key]).alias(key)
+
+    return F.struct(status.alias("status"), *[kept(key) for key, _ in JSON_FIELDS])

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from ..functions.replies import JSON_FIELDS, parse_article_reply, parse_json_reply
 from ..functions.text import word_count
-from ..session import ship_package
 
 JSON_KINDS = ["profile", "metrics", "rating"]
 DEFAULT_AUTHOR = "Financial Reporter"
@@ -24,7 +23,6 @@ def parse_article_replies(replies: DataFrame) -> DataFrame:
 
 def parse_json_replies(replies: DataFrame) -> DataFrame:
     """Profile, metrics and rating replies parsed into typed columns with a status."""
-    ship_package(replies.sparkSession)
     rows = replies.filter(F.col("kind").isin(*JSON_KINDS))
     parsed = rows.select("request_id", "company_id", "kind",
                          parse_json_reply(F.col("reply"), F.col("kind")).alias("_p"))

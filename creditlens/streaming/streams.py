@@ -16,6 +16,7 @@ from ..functions.replies import parse_topic_reply
 from ..functions.sentiment import label_columns
 from ..operators.combine import distinct_articles
 from ..operators.sentiment import FEATURE_COLUMNS, aggregate_sentiment
+from ..session import checkpointed
 from .upsert import upsert
 
 
@@ -31,7 +32,7 @@ def company_sentiment_stream(logits: DataFrame, news: DataFrame) -> DataFrame:
     labels = first.select("article_id", cols["sentiment"].alias("sentiment"),
                           cols["confidence"].alias("confidence")) \
         .filter(F.col("sentiment").isNotNull())
-    owners = distinct_articles(news.select("article_id", "company_id"))
+    owners = checkpointed(distinct_articles(news.select("article_id", "company_id")))  # once, not per batch
     return aggregate_sentiment(labels.join(owners, "article_id", "inner")) \
         .select("company_id", *FEATURE_COLUMNS)
 

@@ -22,6 +22,28 @@ def test_an_unreadable_version_log_is_an_error(spark, tmp_path):
         upsert(spark.createDataFrame([("c", 3)], "k string, v int"), 2, table, ["k"])
 
 
+def test_batches_write_their_own_rows_and_merge_now_and_then(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("creditlens.streaming.upsert.BATCHES_BEFORE_MERGE", 2)
+    table = str(tmp_path / "table")
+
+    def put(batch_id, *rows):
+        upsert(spark.createDataFrame(rows, "k string, v int"), batch_id, table, ["k"])
+
+    def written(batch_id):
+        return [spark.read.parquet(str(path)).count() for path in (tmp_path / "table").glob(f"v={batch_id:012d}-*")]
+
+    put(0, ("a", 1), ("b", 1), (None, 1))
+    put(1, ("b", 2))
+    put(1, ("b", 2))  # replayed after a failure
+    assert written(1) == [1, 1]
+    put(2, (None, 3), ("c", 3))
+    assert written(2) == [4]
+    put(2, (None, 3), ("c", 3))
+    put(3, ("a", 4))
+    assert written(3) == [1]
+    assert set(map(tuple, read_table(spark, table).collect())) == {("a", 4), ("b", 2), (None, 3), ("c", 3)}
+
+
 def test_only_a_missing_path_counts_as_no_table(spark, tmp_path):
     assert read_if_present(spark, str(tmp_path / "none")) is None
     (tmp_path / "bad.parquet").write_text("made-up damage")

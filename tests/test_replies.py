@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import functions as F
 
-from creditlens.functions.replies import parse_article_reply, parse_json_text, parse_topic_reply
+from creditlens.functions.replies import parse_article_reply, parse_json_reply, parse_topic_reply
 
 
 def _topic(spark, reply):
@@ -49,26 +51,64 @@ def test_article_reply_rules(spark):
     assert _article(spark, "HEADLINE: a\nHEADLINE: b\nARTICLE: c")["headline"] == "b"
 
 
-def test_json_reply_rules():
-    good = '{"rating": "BBB", "outlook": "stable", "rationale": null}'
-    assert parse_json_text(good, "rating")["status"] == "ok"
-    assert parse_json_text("```json\n" + good + "\n```", "rating")["status"] == "ok"
-    assert parse_json_text("{'rating': 'BBB', 'outlook': 'stable'}", "rating")["status"] == "malformed"
-    assert parse_json_text('Here: ' + good, "rating")["status"] == "malformed"
-    assert parse_json_text('{"rating": None, "outlook": "x"}', "rating")["status"] == "malformed"
-    assert parse_json_text('{"rating": "BBB"}', "rating")["status"] == "incomplete"
-    assert parse_json_text('{"rating": "CCC", "outlook": "stable"}', "rating")["status"] == "rejected"
-    assert parse_json_text('{"rating": "bbb", "outlook": "stable"}', "rating")["status"] == "rejected"
-    assert parse_json_text(None, "profile")["status"] == "malformed"
+def _json(spark, cases):
+    """The parsed fields of each (reply, kind), in order."""
+    rows = [(i, *case) for i, case in enumerate(cases)]
+    df = spark.createDataFrame(rows, "i int, reply string, kind string").coalesce(1)
+    parsed = df.select("i", parse_json_reply(F.col("reply"), F.col("kind")).alias("p"))
+    return [row["p"].asDict() for row in sorted(parsed.collect())]
+
+
+GOOD = '{"rating": "BBB", "outlook": "stable"}'
+
+
+def test_json_reply_rules(spark):
     metrics = {k: 0.5 for k in ["revenue", "debt_ratio", "current_ratio", "quick_ratio", "roa",
                                 "roe", "operating_margin", "ebitda_margin", "net_profit_margin",
                                 "asset_turnover"]}
-    import json
-    assert parse_json_text(json.dumps(metrics), "metrics")["status"] == "ok"
-    metrics["roe"] = "0.5"
-    assert parse_json_text(json.dumps(metrics), "metrics")["status"] == "incomplete"
-    prof = parse_json_text('{"industry": "x", "size": "small", "country": "y", '
-                           '"employee_count": "many", "year_founded": 1999}', "profile")
-    assert prof["status"] == "ok" and prof["employee_count"] is None and prof["year_founded"] == 1999
-    assert parse_json_text('{"industry": "x", "size": "s", "country": NaN}', "profile")["status"] \
-        == "malformed"
+    cases = [
+        ('{"rating": "BBB", "outlook": "stable", "rationale": null}', "rating", "ok"),
+        ("```json\n" + GOOD + "\n```", "rating", "ok"),
+        ("{'rating': 'BBB', 'outlook': 'stable'}", "rating", "malformed"),
+        ("Here: " + GOOD, "rating", "malformed"),
+        ('{"rating": None, "outlook": "x"}', "rating", "malformed"),
+        ('{"rating": "BBB"}', "rating", "incomplete"),
+        ('{"rating": "BBB", "outlook": null}', "rating", "incomplete"),
+        ("{}", "rating", "incomplete"),
+        ('{"rating": "CCC", "outlook": "stable"}', "rating", "rejected"),
+        ('{"rating": "bbb", "outlook": "stable"}', "rating", "rejected"),
+        (None, "profile", "malformed"),
+        (json.dumps(metrics), "metrics", "ok"),
+        (json.dumps(metrics | {"roe": 3}), "metrics", "ok"),
+        (json.dumps(metrics | {"roe": "0.5"}), "metrics", "incomplete"),
+        (json.dumps(metrics | {"roe": True}), "metrics", "incomplete"),
+        (json.dumps(metrics | {"roe": 10 ** 400}), "metrics", "incomplete"),
+        ('{"industry": "x", "size": "s", "country": NaN}', "profile", "malformed"),
+        (GOOD, "letter", "malformed"),
+        (GOOD, None, "malformed"),
+        # half of a surrogate pair, as in a reply that was cut off
+        ('{"rating": "BBB", "outlook": "\\ud83d"}', "rating", "ok"),
+        ('{"rating": "BBB", "outlook": "up", "x": ' + "9" * 400 + "}", "rating", "ok"),
+        ('{"rating": "BBB", "rating": "A", "outlook": "up"}', "rating", "ok"),
+    ]
+    found = _json(spark, [case[:2] for case in cases])
+    assert [row["status"] for row in found] == [case[2] for case in cases]
+    assert (found[1]["rating"], found[1]["outlook"], found[1]["revenue"]) == ("BBB", "stable", None)
+    assert (found[12]["roe"], found[12]["rating"]) == (3.0, None)
+    assert found[8]["rating"] is None
+    assert found[-1]["rating"] == "A"
+
+
+def test_json_reply_is_one_object(spark):
+    replies = [GOOD + " Done.", GOOD + GOOD, f"{GOOD}, {GOOD}", f"[{GOOD}]", GOOD + "]", GOOD + "}", GOOD + ",",
+               f"{GOOD}],[{GOOD}", GOOD + '}, {"a": 1', "{}, null", "", "null", "3", GOOD[:-1]]
+    found = _json(spark, [(reply, "rating") for reply in replies])
+    assert {reply: row["status"] for reply, row in zip(replies, found)} == dict.fromkeys(replies, "malformed")
+
+
+def test_json_integers(spark):
+    profile = {"industry": "x", "size": "small", "country": "y"}
+    numbers = [(1999, 1999), (1999.0, 1999), (1999.5, None), ("many", None), (True, None), (None, None),
+               (2 ** 63, None), (2 ** 63 - 1, 2 ** 63 - 1), (-2 ** 63, -2 ** 63), (10 ** 400, None)]
+    found = _json(spark, [(json.dumps(profile | {"year_founded": given}), "profile") for given, _ in numbers])
+    assert [(row["status"], row["year_founded"]) for row in found] == [("ok", want) for _, want in numbers]
