@@ -35,6 +35,9 @@ DATE_COLUMNS = ["year", "month", "quarter", "dayofweek", "month_sin", "month_cos
                 "day_cos", "days_since_update"]
 HISTORY_FEATURES = ["rating_updates", "unique_ratings", "rating_history_days",
                     "rating_change_frequency", "prior_rating_index"]
+#: Features whose 0 is a value of its own, such as AAA or Monday; a missing one gets -1.
+ZERO_HAS_MEANING = ["year", "month", "quarter", "dayofweek", "days_since_update", "prior_rating_index",
+                    *[f"{c}_code" for c in CATEGORY_COLUMNS]]
 
 
 def labelled_companies(companies: DataFrame, ratings: DataFrame) -> DataFrame:
@@ -217,7 +220,10 @@ class CompanyFeatures:
         return per_company.select("company_id", array_to_vector(dense).alias("tfidf"))
 
     def transform(self, state: FeatureState, rows: DataFrame, unseen: str = "keep") -> DataFrame:
-        """``rows`` plus ``features`` (assembled vector); NULL inputs become 0."""
+        """``rows`` plus ``features`` (assembled vector).
+
+        NULL inputs become 0, the mean of a standardised metric, or -1 where 0 has a meaning.
+        """
         ids = rows.select("company_id").dropDuplicates(["company_id"])
         newest = self._newest.join(ids, "company_id", "left_semi")
         newest = newest.withColumns(M.zscore_exprs(state.stats, M.PREPARED_COLUMNS))
@@ -232,7 +238,7 @@ class CompanyFeatures:
                      "left"))
         scalar = list(M.PREPARED_COLUMNS) + DATE_COLUMNS + \
             [f"{c}_code" for c in CATEGORY_COLUMNS] + HISTORY_FEATURES
-        out = out.withColumns({c: F.coalesce(F.col(c).cast("double"), F.lit(0.0))
+        out = out.withColumns({c: F.coalesce(F.col(c).cast("double"), F.lit(-1.0 if c in ZERO_HAS_MEANING else 0.0))
                                for c in scalar})
         inputs = list(scalar)
         if state.vocabulary:

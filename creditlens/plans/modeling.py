@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from datetime import date
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..ml.features import CompanyFeatures, company_scalar_features, training_labels
@@ -85,8 +87,7 @@ def transform_new_data(spark: SparkSession, base: str) -> DataFrame:
     labelled = _labels(spark, base)
     model.state = model.features.fit(labelled.filter(F.col("split") == "train"))
     comp = _t(spark, base, "companies").select("company_id").dropDuplicates(["company_id"])
-    newest = _t(spark, base, "credit_ratings").agg(F.max("date")).first()[0]
-    cutoff = F.date_add(F.lit(newest), 1) if newest is not None else F.current_date()
+    cutoff = _after_newest_action(spark, base)
     new_rows = (comp.join(labelled.filter(F.col("split") == "train"), "company_id", "left_anti")
                 .join(labelled.select("company_id", "label_date"), "company_id", "left")
                 .withColumn("label_date", F.coalesce("label_date", cutoff)))
@@ -94,6 +95,24 @@ def transform_new_data(spark: SparkSession, base: str) -> DataFrame:
     return rows.select("company_id", _vector_array("features").alias("features"))
 
 
+def _after_newest_action(spark: SparkSession, base: str) -> Column:
+    """The day after the newest rating action; without actions there is no history, and any day will do."""
+    newest = _t(spark, base, "credit_ratings").agg(F.max("date")).first()[0]
+    return F.date_add(F.lit(newest or date(1970, 1, 1)), 1)
+
+
+def score_companies(spark: SparkSession, base: str, model_folder: str) -> DataFrame:
+    """Predicted rating of every company in ``base`` by the model saved in ``model_folder``.
+
+    Nothing is fitted: the saved vocabulary, categories and statistics apply, also
+    to companies that the model never saw.  All rating actions count as history.
+    """
+    model = RatingModel.load(model_folder, _features(spark, base))
+    companies = _t(spark, base, "companies").select("company_id").distinct()
+    return (model.predict(companies.withColumn("label_date", _after_newest_action(spark, base)))
+            .select("company_id", "predicted_rating"))
+
+
 def _vector_array(col: str):
     from pyspark.ml.functions import vector_to_array
     return vector_to_array(F.col(col))

@@ -110,6 +110,17 @@ def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     return raw
 
 
+def load_csv(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """A source table from headed CSV files, typed like its Parquet form.
+
+    Columns bind by their names in the header, in any order; extra ones stay as text.
+    A value that doesn't fit its column's type is an error.
+    """
+    raw = spark.read.options(header=True, multiLine=True, escape='"', enforceSchema=False).csv(path)
+    require_columns(raw, REQUIRED.get(name, []), name)
+    return bind_schema(raw, SCHEMAS[name])
+
+
 def load_news(spark: SparkSession, base: str) -> DataFrame:
     """Every stored article, typed; repeats and values kept as stored."""
     return read_table(spark, base, "news_articles")

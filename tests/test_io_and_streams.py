@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from creditlens.plans import jobs, streaming_jobs
 from creditlens.sources import tables
@@ -101,3 +102,18 @@ def test_loaders_bind_by_name_and_keep_extras(spark, tmp_path):
     row = out.first()
     assert (row["action_id"], row["company_id"], row["rating"], row["date"].isoformat(),
             row["outlook"], row["analyst"]) == (7, "C1", "A", "2025-01-02", None, "note")
+
+
+def test_csv_tables_bind_by_name_and_keep_extras(spark, tmp_path):
+    # Made-up rows, with a comma, a quote and a line break inside one value.
+    (tmp_path / "ratings.csv").write_text(
+        'rating,analyst,date,company_id,action_id,rationale\n'
+        'A,note,2025-01-02,C1,7,"strong, ""stable""\nbusiness"\nBB+,,2025-02-03,C2,,\n')
+    out = tables.load_csv(spark, str(tmp_path / "ratings.csv"), "credit_ratings")
+    assert out.schema[:8] == tables.SCHEMAS["credit_ratings"] and out.columns[8:] == ["analyst"]
+    rows = out.select("action_id", F.col("date").cast("string"), "company_id", "rating", "rationale", "analyst")
+    assert sorted(map(tuple, rows.collect()), key=lambda r: r[2]) == [
+        (7, "2025-01-02", "C1", "A", 'strong, "stable"\nbusiness', "note"),
+        (None, "2025-02-03", "C2", "BB+", None, None)]
+    with pytest.raises(ValueError, match="missing required columns"):
+        tables.load_csv(spark, str(tmp_path / "ratings.csv"), "companies")

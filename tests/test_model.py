@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from creditlens.ml.features import CompanyFeatures
 from creditlens.ml.model import NotTrainedError, RatingModel
 from creditlens.plans import modeling
 
@@ -67,6 +68,30 @@ def test_importances_and_round_trip(spark, sf001, trained, tmp_path):
     assert before == after
 
 
+def test_a_saved_model_scores_companies_without_fitting(spark, sf001, trained, tmp_path, monkeypatch):
+    model, _ = trained
+    model.save(str(tmp_path / "m"))
+
+    def fit(*_):
+        raise AssertionError("scoring must not fit")
+
+    monkeypatch.setattr(CompanyFeatures, "fit", fit)
+    scored = modeling.score_companies(spark, sf001, str(tmp_path / "m")).collect()
+    companies = spark.read.parquet(f"{sf001}/companies.parquet").select("company_id").distinct().collect()
+    assert sorted(r["company_id"] for r in scored) == sorted(r["company_id"] for r in companies)
+    assert {r["predicted_rating"] for r in scored} <= set(model.labels)
+
+
+def test_a_missing_prior_rating_is_not_the_best_one(trained):
+    model, rows = trained
+    at = model.feature_names().index("prior_rating_index")
+    updates = model.feature_names().index("rating_updates")
+    vectors = [r["features"] for r in rows.select("features").collect()]
+    unrated = [v for v in vectors if v[updates] == 0]
+    assert all(v[at] == -1 for v in unrated)
+    assert all(v[at] >= -1 for v in vectors)
+
+
 def test_no_company_crosses_splits(spark, sf001):
     rows = modeling._labels(spark, sf001).collect()
     ids = [r["company_id"] for r in rows]
