@@ -88,7 +88,7 @@ def test_a_missing_prior_rating_is_not_the_best_one(trained):
     updates = model.feature_names().index("rating_updates")
     vectors = [r["features"] for r in rows.select("features").collect()]
     unrated = [v for v in vectors if v[updates] == 0]
-    assert all(v[at] == -1 for v in unrated)
+    assert unrated and all(v[at] == -1 for v in unrated)
     assert all(v[at] >= -1 for v in vectors)
 
 
