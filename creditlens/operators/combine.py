@@ -14,12 +14,11 @@ SOURCE_TABLES = ["companies", "news_articles", "financial_metrics", "credit_rati
 
 
 def distinct_articles(news: DataFrame) -> DataFrame:
-    """One row per ``article_id``; rows equal in it are copies.
+    """One row per ``article_id``; rows equal in it are copies in every selected column.
 
-    Planned as a partial plus final aggregate, so repeats of one article
-    collapse map-side before the shuffle.
+    Repeats of one article collapse in a map-side hash aggregate before the shuffle.
     """
-    return news.dropDuplicates(["article_id"])
+    return news.distinct()
 
 
 def news_by_company(news: DataFrame) -> DataFrame:

@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 
 from ..functions.scale import shift_notches
 from ..operators import calibration as cal
-from ..operators import categories, combine, generation, history, metrics, sentiment, text_features, topics
+from ..operators import (categories, combine, evaluation, generation, history, insight, metrics, sentiment,
+                         text_features, topics)
 from ..session import checkpointed, fresh_folder
-from ..sources import tables
+from ..sources import intake, tables
 
 # Notch adjustments applied by the notch-shift job unless given.
 DEFAULT_NOTCH_ADJUSTMENTS = [-2.5, -1.0, -0.1, 0.0, 0.8, 1.0, 2.5, 30.0]
@@ -52,6 +53,13 @@ def dataset_summary(spark: SparkSession, base: str) -> DataFrame:
     return combine.dataset_summary(spark, base)
 
 
+def quarantine_sources(spark: SparkSession, base: str, folder: str | None = None) -> DataFrame:
+    """Rows of the source tables that a rating run can use, and those set aside with the reason, counted.
+
+    The rows are written below ``folder``: ``usable`` can serve as the source folder of a rating run."""
+    return intake.quarantine_tables(spark, base, folder or fresh_folder(spark, "screened-sources"))
+
+
 # ---------------------------------------------------------------- calibration
 
 def market_factor(spark: SparkSession, base: str) -> DataFrame:
@@ -102,6 +110,14 @@ def calibration_shift_summary(spark: SparkSession, base: str) -> DataFrame:
     return cal.notch_shift_summary(calibrate_ratings(spark, base), _t(spark, base, "companies"))
 
 
+def calibration_backtest(spark: SparkSession, base: str,
+                         default_market_factor: float = cal.DEFAULT_MARKET_FACTOR) -> DataFrame:
+    """Per model version, whether calibration by the market of the day brings predictions closer to the truth."""
+    pairs = evaluation.prediction_pairs(_t(spark, base, "rating_predictions"), _t(spark, base, "credit_ratings"))
+    return cal.calibration_backtest(pairs, _t(spark, base, "companies"), _t(spark, base, "industry_adjustments"),
+                                    _t(spark, base, "market_history"), default_market_factor)
+
+
 def sentiment_adjustment(spark: SparkSession, base: str) -> DataFrame:
     """Each company's clipped average news sentiment."""
     return sentiment.sentiment_adjustment(_t(spark, base, "companies"),
@@ -109,6 +125,23 @@ def sentiment_adjustment(spark: SparkSession, base: str) -> DataFrame:
                                           _t(spark, base, "news_articles"))
 
 
+def sentiment_rating_lag(spark: SparkSession, base: str) -> DataFrame:
+    """Each rating action with the company's news sentiment of the 90 days before it."""
+    return insight.sentiment_before_actions(_t(spark, base, "credit_ratings"), _t(spark, base, "news_articles"),
+                                            _t(spark, base, "sentiment_logits"))
+
+
+def company_credit_report(spark: SparkSession, base: str) -> DataFrame:
+    """One row per company for an analyst: rating, newest prediction, news sentiment and main topic."""
+    companies = _t(spark, base, "companies")
+    scores = sentiment_features(spark, base)
+    calibrated = cal.calibrate(insight.newest_predictions(_t(spark, base, "rating_predictions")), "predicted_rating",
+                               companies, _t(spark, base, "industry_adjustments"),
+                               _t(spark, base, "market_conditions"), sentiment=scores)
+    return insight.company_overview(companies, _t(spark, base, "credit_ratings"), calibrated, scores,
+                                    company_topic_mix(spark, base))
+
+
 # ---------------------------------------------------------------- metrics
 
 def derived_ratios(spark: SparkSession, base: str) -> DataFrame:

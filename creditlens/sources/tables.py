@@ -54,6 +54,7 @@ SCHEMAS: dict[str, T.StructType] = {
     "rating_predictions": _schema(
         ("prediction_id", L), ("company_id", S), ("predicted_rating", S),
         ("model_version", S), ("scored_at", TS)),
+    "market_history": _schema(("reading_id", L), ("indicator", S), ("date", DT), ("value", D)),
 }
 
 # Columns a loader insists on; anything else is optional and kept if present.
@@ -64,6 +65,7 @@ REQUIRED: dict[str, list[str]] = {
     "financial_metrics": ["company_id", "date", "revenue", "debt_ratio", "current_ratio"],
     "industry_adjustments": ["industry", "adjustment_factor"],
     "market_conditions": ["indicator", "value"],
+    "market_history": ["indicator", "date", "value"],
 }
 
 

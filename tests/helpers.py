@@ -10,7 +10,7 @@ import duckdb
 
 TABLES = ["companies", "news_articles", "financial_metrics", "credit_ratings",
           "industry_adjustments", "market_conditions", "topic_replies", "generation_replies",
-          "sentiment_logits", "rating_predictions"]
+          "sentiment_logits", "rating_predictions", "market_history"]
 
 
 def duck(folder: str):
