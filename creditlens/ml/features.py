@@ -132,6 +132,11 @@ class FeatureState:
                 + [f"{c}_code" for c in CATEGORY_COLUMNS] + HISTORY_FEATURES
                 + [f"text_feature_{i}" for i in range(len(self.vocabulary))])
 
+    def input_names(self) -> list[str]:
+        """Feature names that mean the same under any fitted state: a text feature goes by its term."""
+        named = self.feature_names()
+        return named[:len(named) - len(self.vocabulary)] + [f"term:{t}" for t in self.vocabulary]
+
     def to_json(self) -> str:
         return json.dumps(self.__dict__)
 

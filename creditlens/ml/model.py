@@ -16,7 +16,7 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.ml.classification import (GBTClassifier, OneVsRest, OneVsRestModel,
                                        RandomForestClassificationModel, RandomForestClassifier)
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .features import CompanyFeatures, FeatureState
@@ -121,31 +121,38 @@ class RatingModel:
         if self.state is None:
             raise NotTrainedError("feature state has not been fitted")
 
-    def train(self, train_rows: DataFrame, all_rows: DataFrame | None = None) -> "RatingModel":
-        """Fit feature state and the classifier on labelled training rows
-        (``company_id, label, label_date``).
-
-        With ``all_rows`` (a superset carrying ``split``), features of every
-        row are built once with the fitted state and kept in :attr:`prepared`
-        for later scoring; training reads its rows from there.
-        """
+    def fit_features(self, train_rows: DataFrame) -> None:
+        """Fit feature state and the list of classes on labelled training rows
+        (``company_id, label, label_date``)."""
         self.state = self.features.fit(train_rows)
         self.labels = sorted(r["label"] for r in train_rows.select("label").distinct().collect())
-        if all_rows is not None:
-            self.prepared = self.prepare(all_rows).persist()
-            source = self.prepared.filter(F.col("split") == "train")
-        else:
-            source = self.prepare(train_rows)
-        data = _stable_order(source.select("company_id", "features", "label_index")).persist()
+
+    def fit_classifier(self, rows: DataFrame) -> None:
+        """Train on prepared rows (``company_id, features, label_index``)."""
+        data = _stable_order(rows.select("company_id", "features", "label_index")).persist()
         try:
             if self.model_type == "random_forest":
                 self.model = _forest(self.params).fit(data)
                 self.importances = [float(x) for x in self.model.featureImportances.toArray()]
             else:
                 self.model = _boosted(self.params).fit(data)
-                self.importances = _ovr_importances(self.model, len(self.feature_names()))
+                self.importances = _ovr_importances(self.model, self.model.models[0].numFeatures)
         finally:
             data.unpersist()
+
+    def train(self, train_rows: DataFrame, all_rows: DataFrame | None = None) -> "RatingModel":
+        """Fit feature state and the classifier on labelled training rows.
+
+        With ``all_rows`` (a superset carrying ``split``), features of every
+        row are built once with the fitted state and kept in :attr:`prepared`
+        for later scoring; training reads its rows from there.
+        """
+        self.fit_features(train_rows)
+        if all_rows is not None:
+            self.prepared = self.prepare(all_rows).persist()
+            self.fit_classifier(self.prepared.filter(F.col("split") == "train"))
+        else:
+            self.fit_classifier(self.prepare(train_rows))
         return self
 
     def feature_names(self) -> list[str]:
@@ -161,18 +168,21 @@ class RatingModel:
         return scored.withColumn("predicted_rating",
                                  F.element_at(arr, F.col("prediction").cast("int") + 1))
 
+    def class_probabilities(self) -> Column:
+        """Probabilities in the order of :attr:`labels`, as a column over scored rows."""
+        if self.model_type == "random_forest":
+            return vector_to_array(F.col("probability"))
+        raw = vector_to_array(F.col("rawPrediction"))
+        top = F.array_max(raw)
+        exps = F.transform(raw, lambda x: F.exp(x - top))
+        total = F.aggregate(exps, F.lit(0.0), lambda acc, x: acc + x)
+        return F.transform(exps, lambda x: x / total)
+
     def predict_probabilities(self, rows: DataFrame) -> DataFrame:
         """``company_id, rating, probability``: one row per company and training label."""
         self._require()
         scored = self.model.transform(self.prepare(rows))
-        if self.model_type == "random_forest":
-            probs = vector_to_array(F.col("probability"))
-        else:
-            raw = vector_to_array(F.col("rawPrediction"))
-            top = F.array_max(raw)
-            exps = F.transform(raw, lambda x: F.exp(x - top))
-            total = F.aggregate(exps, F.lit(0.0), lambda acc, x: acc + x)
-            probs = F.transform(exps, lambda x: x / total)
+        probs = self.class_probabilities()
         arr = F.array(*[F.lit(x) for x in self.labels])
         return scored.select("company_id", F.posexplode(probs).alias("_i", "probability")) \
             .select("company_id", F.element_at(arr, F.col("_i") + 1).alias("rating"), "probability")
@@ -266,45 +276,46 @@ def draw_trials(n_trials: int, seed: int = 42) -> list[dict]:
     return trials
 
 
-def tune_forest(features: CompanyFeatures, labelled: DataFrame, n_trials: int = 100,
-                seed: int = 42, parallelism: int = 4) -> tuple[DataFrame, RatingModel]:
+def tune_forest(features: CompanyFeatures, labelled: DataFrame, n_trials: int = 100, seed: int = 42,
+                parallelism: int | None = None) -> tuple[DataFrame, RatingModel]:
     """Search forest parameters by validation accuracy, then refit the best on train.
 
-    Feature state is fitted once on the training split; the train and
-    validation feature tables are cached and the trials run ``parallelism``
-    at a time.  Returns the trial table and the refitted model.
+    Features are built once, with state fitted on the training split, and serve
+    all trials and the refit.  ``parallelism`` trials run at a time; unless given,
+    as many as it takes to give every core a partition of the training rows.
+    Returns the trial table and the refitted model, whose ``prepared`` rows stay cached.
     """
-    train_rows = labelled.filter(F.col("split") == "train")
-    val_rows = labelled.filter(F.col("split") == "validation")
-    if val_rows.limit(1).count() == 0:
+    if labelled.filter(F.col("split") == "validation").isEmpty():
         raise ValueError("tuning needs a validation split")
-    base = RatingModel(features, "random_forest")
-    base.state = features.fit(train_rows)
-    base.labels = sorted(r["label"] for r in train_rows.select("label").distinct().collect())
-    train_data = _stable_order(base.prepare(train_rows).select("company_id", "features",
-                                                               "label_index")).persist()
-    val_data = base.prepare(val_rows).select("features", "label_index").persist()
+    spark = labelled.sparkSession
+    chosen = RatingModel(features, "random_forest", {"seed": seed})
+    chosen.fit_features(labelled.filter(F.col("split") == "train"))
+    chosen.prepared = chosen.prepare(labelled).persist()
+    train_rows = chosen.prepared.filter(F.col("split") == "train")
+    train_data = _stable_order(train_rows.select("company_id", "features", "label_index")).persist()
+    validation = chosen.prepared.filter(F.col("split") == "validation").select("features", "label_index").persist()
     trials = draw_trials(n_trials, seed)
+    if parallelism is None:
+        parallelism = max(1, spark.sparkContext.defaultParallelism // train_data.rdd.getNumPartitions())
 
     def run(trial: dict) -> float:
-        params = {**FOREST_DEFAULTS, **trial, "seed": seed}
-        model = _forest(params).fit(train_data)
-        pred = model.transform(val_data)
-        return pred.agg(F.avg((F.col("prediction") == F.col("label_index")).cast("double"))).first()[0]
+        scored = _forest({**chosen.params, **trial}).fit(train_data).transform(validation)
+        # A label that training lacks has no index and counts as missed.
+        hit = F.coalesce(F.col("prediction") == F.col("label_index"), F.lit(False))
+        return scored.agg(F.avg(hit.cast("double"))).first()[0]
 
     try:
         with ThreadPoolExecutor(max_workers=parallelism) as pool:
             scores = list(pool.map(run, trials))
     finally:
         train_data.unpersist()
-        val_data.unpersist()
+        validation.unpersist()
     best = max(range(len(trials)), key=lambda i: (scores[i], -i))
-    spark = labelled.sparkSession
     rows = [(i + 1, t["num_trees"], t["max_depth"], t["min_rows_per_leaf"], float(scores[i]),
              i == best) for i, t in enumerate(trials)]
     table = spark.createDataFrame(rows, "trial int, num_trees int, max_depth int, "
                                         "min_rows_per_leaf int, validation_accuracy double, "
                                         "chosen boolean")
-    chosen = RatingModel(features, "random_forest", {**trials[best], "seed": seed})
-    chosen.train(train_rows)
+    chosen.params |= trials[best]
+    chosen.fit_classifier(train_rows)
     return table, chosen

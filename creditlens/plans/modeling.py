@@ -7,8 +7,9 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..ml.features import CompanyFeatures, company_scalar_features, training_labels
-from ..ml.model import RatingModel, tune_forest
+from ..ml.features import CompanyFeatures, company_scalar_features, labelled_companies, training_labels
+from ..ml.model import MODEL_TYPE_ALIASES, RatingModel, tune_forest
+from ..ml.news_signal import with_news_signal
 from ..operators import calibration as cal
 from ..operators import evaluation
 from ..operators.sentiment import sentiment_features
@@ -113,6 +114,33 @@ def score_companies(spark: SparkSession, base: str, model_folder: str) -> DataFr
             .select("company_id", "predicted_rating"))
 
 
+def score_new_companies(spark: SparkSession, base: str, model_folder: str | None = None,
+                        folder: str | None = None) -> DataFrame:
+    """Rate the companies that have no usable rating yet, with a saved model.
+
+    Nothing is fitted on them, so a company's row doesn't depend on the others.
+    Without ``model_folder``, the default forest is trained and saved first.
+    The calibrated ratings are written as headed CSV to ``folder``.
+    """
+    if model_folder is None:
+        model_folder = fresh_folder(spark, "rating-model")
+        trained_model(spark, base)[0].save(model_folder)
+    companies, ratings = _t(spark, base, "companies"), _t(spark, base, "credit_ratings")
+    model = RatingModel.load(model_folder, _features(spark, base))
+    new = (companies.select("company_id").distinct()
+           .join(labelled_companies(companies, ratings), "company_id", "left_anti")
+           .withColumn("label_date", _after_newest_action(spark, base)))
+    scored = model.predict(new).select("company_id", "predicted_rating",
+                                       F.array_max(model.class_probabilities()).alias("probability"))
+    scores = sentiment_features(_t(spark, base, "sentiment_logits"), _t(spark, base, "news_articles"))
+    out = cal.calibrate(scored, "predicted_rating", companies, _t(spark, base, "industry_adjustments"),
+                        _t(spark, base, "market_conditions"), sentiment=scores)
+    out = out.select("company_id", "predicted_rating", "probability", "calibrated_rating")
+    target = folder or fresh_folder(spark, "new-ratings")
+    tables.write_csv(out, target)
+    return tables.read_csv(spark, target, out.schema)
+
+
 def _vector_array(col: str):
     from pyspark.ml.functions import vector_to_array
     return vector_to_array(F.col(col))
@@ -148,6 +176,40 @@ def tune_hyperparameters(spark: SparkSession, base: str, n_trials: int = 100) ->
     return table
 
 
+def news_signal_uplift(spark: SparkSession, base: str) -> DataFrame:
+    """Accuracy per split of the default forest without and with news sentiment and topics as inputs."""
+    model, rows = trained_model(spark, base)
+    enriched = with_news_signal(rows, _t(spark, base, "news_articles"), _t(spark, base, "sentiment_logits"),
+                                _t(spark, base, "topic_replies")).persist()
+    informed = RatingModel(model.features)
+    informed.state, informed.labels = model.state, model.labels
+    informed.fit_classifier(enriched.filter(F.col("split") == "train"))
+    hit = (F.col("predicted_rating") == F.col("label")).cast("double")
+    scored = model.predict(rows).select(F.lit("base").alias("feature_set"), "split", hit.alias("hit")).unionByName(
+        informed.predict(enriched).select(F.lit("with_news").alias("feature_set"), "split", hit.alias("hit")))
+    every = spark.createDataFrame([(f, s) for f in ("base", "with_news") for s in ("train", "validation", "test")],
+                                  "feature_set string, split string")
+    return every.join(scored, ["feature_set", "split"], "left").groupBy("feature_set", "split").agg(
+        F.count("hit").alias("n"), F.avg("hit").alias("accuracy"))
+
+
+def company_feature_importance_drift(spark: SparkSession, base: str, cutoff: date = date(2026, 3, 31)) -> DataFrame:
+    """Importances of the default forest trained on rows up to ``cutoff`` and on all rows, side by side."""
+    companies = _t(spark, base, "companies")
+    dated = [_t(spark, base, name) for name in ("financial_metrics", "credit_ratings", "news_articles")]
+    versions = []
+    for metrics, ratings, news in ([t.filter(F.col("date") <= F.lit(cutoff)) for t in dated], dated):
+        features = CompanyFeatures(companies, metrics, ratings, news)
+        labelled = training_labels(companies, ratings)
+        model = RatingModel(features).train(labelled.filter(F.col("split") == "train"))
+        versions.append(dict(zip(model.state.input_names(), model.importances, strict=True)))
+        features.unpersist()
+    before, after = versions
+    rows = [(name, before.get(name, 0.0), after.get(name, 0.0)) for name in sorted(before | after)]
+    return spark.createDataFrame(rows, "feature string, importance_before double, importance_after double") \
+        .withColumn("change", F.col("importance_after") - F.col("importance_before"))
+
+
 def predict_ratings(spark: SparkSession, base: str) -> DataFrame:
     """Predicted rating of each test company."""
     model, labelled = trained_model(spark, base, "random_forest")
@@ -224,23 +286,31 @@ def calibrate_with_news_sentiment(spark: SparkSession, base: str,
 
 
 def rating_run(spark: SparkSession, base: str, folder: str | None = None,
-               model_type: str = "random_forest", params: dict | None = None) -> DataFrame:
+               model_type: str = "random_forest", params: dict | None = None, n_trials: int = 0) -> DataFrame:
     """End-to-end run: load and check the sources, label and split companies, fit
     features and the classifier on train, predict the test split, calibrate
     with industry, market and news sentiment, and save ratings and model.
 
     Writes ``<folder>/calibrated_ratings`` (headed CSV), ``<folder>/model`` and
     ``<folder>/metrics`` (train and validation accuracy plus the validation
-    class report, as JSON lines) and returns the calibrated test rows.
+    class report, as JSON lines) and returns the calibrated test rows.  With
+    ``n_trials``, forest parameters are first tuned on the validation split, if
+    it has companies.
     """
+    if n_trials and MODEL_TYPE_ALIASES.get(model_type, model_type) != "random_forest":
+        raise ValueError("only the random forest can be tuned")
     companies = tables.load_companies(spark, base)
     news = tables.load_news(spark, base)
     ratings = tables.load_ratings(spark, base)
     metrics = tables.load_metrics(spark, base)
     labelled = training_labels(companies, ratings).persist()
     features = CompanyFeatures(companies, metrics, ratings, news)
-    model = RatingModel(features, model_type, params)
-    model.train(labelled.filter(F.col("split") == "train"), all_rows=labelled)
+    if n_trials and not labelled.filter(F.col("split") == "validation").isEmpty():
+        _, model = tune_forest(features, labelled, n_trials)
+    else:
+        model = RatingModel(features, model_type, params)
+        model.train(labelled.filter(F.col("split") == "train"), all_rows=labelled)
+    labelled.unpersist()
     labelled = model.prepared
     target = folder or fresh_folder(spark, "rating-run")
     model.save(f"{target}/model")
@@ -264,3 +334,8 @@ def rating_run(spark: SparkSession, base: str, folder: str | None = None,
     model.prepared.unpersist()
     features.unpersist()
     return tables.read_csv(spark, f"{target}/calibrated_ratings", out.schema)
+
+
+def tuned_rating_run(spark: SparkSession, base: str, folder: str | None = None, n_trials: int = 100) -> DataFrame:
+    """The end-to-end run with a forest whose parameters are tuned first."""
+    return rating_run(spark, base, folder, n_trials=n_trials)
