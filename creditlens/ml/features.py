@@ -219,9 +219,18 @@ class CompanyFeatures:
         weights = tfidf_weights(counts, vocab)
         size = len(state.vocabulary)
         per_company = weights.groupBy("company_id").agg(
-            F.map_from_entries(F.collect_list(F.struct("term_index", "weight"))).alias("_w"))
-        dense = F.transform(F.sequence(F.lit(0), F.lit(size - 1)),
-                            lambda i: F.coalesce(F.element_at(F.col("_w"), i), F.lit(0.0)))
+            F.array_sort(F.collect_list(F.struct("term_index", "weight"))).alias("_w"))
+
+        def zeros(low, high):
+            """Zeros for the terms strictly between two vocabulary positions."""
+            return F.array_repeat(F.lit(0.0), (high - low - 1).cast("int"))
+
+        def position(k):
+            return F.coalesce(F.get("_w", k)["term_index"], F.lit(-1))
+
+        filled = F.flatten(F.transform("_w", lambda entry, k: F.concat(
+            zeros(position(k - 1), entry["term_index"]), F.array(entry["weight"]))))
+        dense = F.concat(filled, zeros(position(F.size("_w") - 1), F.lit(size)))
         return per_company.select("company_id", array_to_vector(dense).alias("tfidf"))
 
     def transform(self, state: FeatureState, rows: DataFrame, unseen: str = "keep") -> DataFrame:
