@@ -4,11 +4,12 @@ from __future__ import annotations
 
 import datetime
 import random
+import textwrap
 
 import numpy as np
 import pytest
 
-from creditlens.llm.licenses import scan_licenses
+from creditlens.llm.licenses import known_texts, scan_licenses
 from creditlens.llm.mixing import capped_targets, mix_sources, sainte_lague, with_mix
 from creditlens.llm.quality import learn_rules
 from creditlens.llm.toxicity import fit_chain, with_toxicity
@@ -129,6 +130,30 @@ def test_notices_are_confirmed_by_their_telling_words(spark):
     assert all(texts[k][r.position:].startswith(r.block) for k, r in found.items())
 
 
+def test_license_texts_and_headers_are_found_across_line_breaks(spark):
+    known = {}
+    for name, text in known_texts():
+        known.setdefault(name, []).append(text)
+    wrapped = lambda text, mark="": "\n".join(mark + line for line in textwrap.wrap(text, 60))
+    texts = {  # made up for the test from known license texts
+        1: ("/*\n" + wrapped("Foo " + known["GPL-3.0"][0], " * ") + "\n */\nint x;", ["GPL-3.0"]),
+        2: ("Copyright 2020 Foo\n\n" + wrapped(known["BSD-2-Clause"][0]), ["BSD-2-Clause"]),
+        3: (wrapped(known["BSD-3-Clause"][0].replace("the copyright holder", "Foo Inc.")), ["BSD-3-Clause"]),
+        4: (wrapped(known["MIT"][0], "# ") + "\n\nCopyright Bar\n\n" + wrapped(known["ISC"][0]), ["MIT", "ISC"]),
+        5: ("Distributed under GPLv3.", ["GPL-3.0"]),
+        6: ("It may be used under the terms of the GNU Lesser\nGeneral Public License, version\n2.1, by all.", ["LGPL-2.1"]),
+        7: (known["GPL-2.0"][1], ["GPL-2.0"]),
+        8: (known["GPL-3.0"][0].replace("version 3", "version 9"), []),
+        9: (known["MPL-2.0"][1] + known["LGPL-2.1"][1], ["MPL-2.0", "LGPL-2.1"]),
+        10: ("Permission to enter was granted.", []),
+    }
+    docs = spark.createDataFrame([(k, text) for k, (text, _) in texts.items()], "doc_id long, text string")
+    rows = sorted(scan_licenses(docs).collect(), key=lambda r: (r.doc_id, r.position))
+    assert {k: [r.license for r in rows if r.doc_id == k and r.license] for k in texts} == \
+        {k: names for k, (_, names) in texts.items()}
+    assert all(texts[r.doc_id][0][r.position:].startswith(r.block) for r in rows)
+
+
 def test_captures_meet_entries_that_were_active_then(spark):
     day = lambda n: datetime.datetime(2025, 1, n)
     changes = [("bad.org", "spam", day(5), True), ("bad.org", "spam", day(10), False), ("bad.org", "spam", day(20), True),
