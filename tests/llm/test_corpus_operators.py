@@ -154,6 +154,17 @@ def test_license_texts_and_headers_are_found_across_line_breaks(spark):
     assert all(texts[r.doc_id][0][r.position:].startswith(r.block) for r in rows)
 
 
+def test_common_words_and_other_numbers_do_not_refuse_a_notice(spark):
+    texts = {"Released by Foo under the MIT License.": ["MIT"],
+             "By section 2 or 3, this is licensed under CC BY-SA 4.0.": ["CC-BY-SA-4.0"],
+             "Parts 2 and 3 by Bar are under the GNU General Public License, version 2.": ["GPL-2.0"],
+             "Licensed under the MIT License and the Apache License, Version 2.0.": ["MIT", "Apache-2.0"],
+             "Licensed under the Apache License, Version 3.": [None]}
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = scan_licenses(docs).collect()
+    assert [[r.license for r in found if r.doc_id == k] for k in range(len(texts))] == list(texts.values())
+
+
 def test_captures_meet_entries_that_were_active_then(spark):
     day = lambda n: datetime.datetime(2025, 1, n)
     changes = [("bad.org", "spam", day(5), True), ("bad.org", "spam", day(10), False), ("bad.org", "spam", day(20), True),
