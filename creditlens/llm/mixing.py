@@ -17,6 +17,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from creditlens.llm.wordhash import count_words
 from creditlens.session import checkpointed, ship_package
@@ -91,45 +92,65 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), share: fl
     at every run.  Rows with equal ids are separate documents here; a null id is
     an id like others.
     """
-    spark = docs.sparkSession
-    ship_package(spark)
+    measured = checkpointed(_measured(docs.select(id_col, source_col, text_col), False, id_col, text_col, source_col))
+    return _mixed(measured, measured, weights, share, most, seed).select(
+        F.col("__id").alias(id_col), F.col("__source").alias(source_col), "size", "source_size", "target", "taken")
+
+
+def _measured(docs: DataFrame, keep_text: bool, id_col: str, text_col: str, source_col: str) -> DataFrame:
+    """The rows with ``__id``, ``__source``, ``__mark`` (a hash of the text) and ``size``."""
+    ship_package(docs.sparkSession)
+    keyed = docs.withColumns({"__id": F.col(id_col).cast("long"), "__source": F.col(source_col).cast("string"),
+                              "__mark": F.xxhash64(text_col)})
+    kept = [k for k, name in enumerate(keyed.columns) if keep_text or name != text_col]
+    place = keyed.columns.index(text_col)
+    schema = StructType([keyed.schema[k] for k in kept]).add("size", "long")
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(count_words(batch.column(2)))],
-                                             ["id", "source", "size"])
+            yield pa.RecordBatch.from_arrays(
+                [*(batch.column(k) for k in kept), pa.array(count_words(batch.column(place)))], schema.names)
+
+    return keyed.mapInArrow(measure, schema)
 
-    sizes = checkpointed(docs.select(F.col(id_col).cast("long"), F.col(source_col).cast("string"), text_col)
-                         .mapInArrow(measure, "id long, source string, size long"))
-    rows = sizes.groupBy("source").agg(F.sum("size").alias("size")).limit(MAX_SOURCES + 1).collect()
+
+def _mixed(docs: DataFrame, sizes: DataFrame, weights: Sequence[float], share: float, most: int,
+           seed: int) -> DataFrame:
+    """The measured ``docs`` with ``source_size``, ``target`` and ``taken``; ``sizes`` are the same rows, saved."""
+    spark = docs.sparkSession
+    rows = sizes.groupBy(F.col("__source").alias("source")).agg(F.sum("size").alias("size")).limit(
+        MAX_SOURCES + 1).collect()
     if len(rows) > MAX_SOURCES:
         raise ValueError(f"more than {MAX_SOURCES} sources to mix")
     rows.sort(key=lambda r: (r.source is None, r.source or ""))
     each = [weights[k % len(weights)] for k in range(len(rows))]
     targets = capped_targets([r.size for r in rows], each, share * sum(r.size for r in rows), most)
-    sources = spark.createDataFrame(
+    sources = F.broadcast(spark.createDataFrame(
         [(k, r.source, r.size, t, min(MAX_SHARDS, 1 + r.size // SHARD_WORDS))
          for k, (r, t) in enumerate(zip(rows, targets, strict=True))],
-        "place long, source string, source_size long, target double, shards long")
-    order = F.xxhash64(F.lit(seed), "id")
-    dealt = (sizes.withColumnRenamed("source", "own")
-             .join(F.broadcast(sources), F.col("own").eqNullSafe(F.col("source"))).drop("own")
-             .withColumn("order", order).withColumn("shard", F.pmod(F.xxhash64("order"), "shards")))
-    shards = [(r.place, r.shard, r.size) for r in
-              dealt.groupBy("place", "shard").agg(F.sum("size").alias("size")).orderBy("place", "shard").collect()]
+        "__place long, __name string, source_size long, target double, __shards long"))
+    # Documents without an id are spread by their texts.
+    order = F.when(F.col("__id").isNull(), F.xxhash64(F.lit(seed), "__mark")).otherwise(F.xxhash64(F.lit(seed), "__id"))
+
+    def dealt(table: DataFrame) -> DataFrame:
+        return (table.join(sources, F.col("__source").eqNullSafe(F.col("__name")))
+                .withColumn("__order", order).withColumn("__shard", F.pmod(F.xxhash64("__order"), "__shards")))
+
+    shards = [tuple(r) for r in dealt(sizes).groupBy("__place", "__shard").agg(F.sum("size"))
+              .orderBy("__place", "__shard").collect()]
     runs = spark.createDataFrame(_runs(shards, targets, [r.source for r in rows], most, seed),
-                                 "place long, shard long, passes long, low long, high long, wrapped long")
-    before = Window.partitionBy("place", "shard").orderBy("order", "id", "size").rowsBetween(
+                                 "__place long, __shard long, __passes long, __low long, __high long, __wrapped long")
+    before = Window.partitionBy("__place", "__shard").orderBy("__order", "__id", "size", "__mark").rowsBetween(
         Window.unboundedPreceding, 0)
-    placed = (dealt.withColumn("end", F.sum("size").over(before)).withColumn("begin", F.col("end") - F.col("size"))
-              .join(F.broadcast(runs), ["place", "shard"]))
+    placed = (dealt(docs).withColumn("__end", F.sum("size").over(before))
+              .withColumn("__begin", F.col("__end") - F.col("size")).join(F.broadcast(runs), ["__place", "__shard"]))
 
     def overlap(low, high):
-        return F.greatest(F.lit(0), F.least("end", high) - F.greatest("begin", low))
+        return F.greatest(F.lit(0), F.least("__end", high) - F.greatest("__begin", low))
 
-    taken = F.col("passes") * F.col("size") + overlap(F.col("low"), F.col("high")) + overlap(F.lit(0), F.col("wrapped"))
-    return placed.select(F.col("id").alias(id_col), F.col("source").alias(source_col), "size", "source_size", "target",
-                         taken.cast("long").alias("taken"))
+    taken = (F.col("__passes") * F.col("size") + overlap(F.col("__low"), F.col("__high"))
+             + overlap(F.lit(0), F.col("__wrapped")))
+    return placed.withColumn("taken", taken.cast("long"))
 
 
 def _runs(shards: list[tuple], targets: list[float], names: list, most: int, seed: int) -> list[tuple]:
@@ -157,13 +178,15 @@ def _runs(shards: list[tuple], targets: list[float], names: list, most: int, see
     return found
 
 
-def with_mix(docs: DataFrame, id_col: str = "doc_id", **options) -> DataFrame:
+def with_mix(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), share: float = 1.5, most: int = 2,
+             seed: int = 17, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source") -> DataFrame:
     """The documents that the mix takes, with all their columns and those of ``mix_sources``.
 
-    Documents of which nothing is taken are left out.  Rows with equal ids get
-    the least ``taken`` among them.
+    Every row has its own ``taken``, also if its id is null or repeated.  Rows of
+    which nothing is taken are left out.
     """
     added = ["size", "source_size", "target", "taken"]
-    mix = mix_sources(docs, id_col=id_col, **options)
-    per_id = mix.groupBy(F.col(id_col).alias("__id")).agg(*(F.min(c).alias(c) for c in added)).where("taken > 0")
-    return docs.drop(*added).join(per_id, F.col(id_col).cast("long").eqNullSafe(F.col("__id"))).drop("__id")
+    docs = docs.drop(*added)
+    sizes = checkpointed(_measured(docs.select(id_col, source_col, text_col), False, id_col, text_col, source_col))
+    mixed = _mixed(_measured(docs, True, id_col, text_col, source_col), sizes, weights, share, most, seed)
+    return mixed.where("taken > 0").select(*docs.columns, *added)

@@ -54,6 +54,16 @@ def test_each_source_is_taken_near_its_target(spark):
     assert mix_sources(docs.limit(0)).collect() == []
 
 
+def test_documents_without_an_id_keep_their_own_part_of_the_mix(spark):
+    rows = [(None if k % 2 else k // 4, f"w{k} " * (k % 90), "ab"[k % 3 == 0], k) for k in range(600)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, n int")
+    kept = with_mix(docs.repartition(4)).collect()
+    total = lambda found: {s: sum(r.taken for r in found if r.source == s) for s in "ab"}
+    assert total(kept) == total(mix_sources(docs).collect())
+    assert len({r.n for r in kept}) == len(kept) and all((r.doc_id, r.text, r.source, r.n) == rows[r.n] for r in kept)
+    assert sorted(map(str, with_mix(docs.repartition(3)).collect())) == sorted(map(str, kept))
+
+
 def test_the_chain_learns_categories_it_has_not_seen_in_these_texts(spark):
     draw = random.Random(6)
     insult, threat = ["grobian", "lumpen"], ["zerhau", "zerhieb"]
