@@ -5,8 +5,9 @@ words intact (``intact_run``).  Each item is therefore fingerprinted in windows
 sized after it, spaced so that every such run holds one of them, and so are all
 rolling windows of the documents.  Fingerprints of 64 bits are cut into four
 blocks: any two within ``RADIUS`` = 3 bits agree in one block at least, so four
-table lookups find all of them.  For each pair, the document's item-sized window
-is compared with the item by the exact weighted similarity of word shingles.
+table lookups find all of them.  For each pair, the document's item-sized windows
+around that place are compared with the item by the exact weighted similarity of
+word shingles.
 """
 
 from __future__ import annotations
@@ -132,6 +133,29 @@ class Items:
         pairs = np.unique(np.concatenate(at) * len(known) + np.concatenate(window))
         return pairs // len(known), pairs % len(known)
 
+    def _windows(self, item: int, hashes: np.ndarray, begin: int) -> Iterator[tuple[float, int]]:
+        """(similarity, first word) of the text's window at ``begin`` and of those near it that may reach the threshold.
+
+        Words inserted or lost before the matching run shift the best window, each
+        by one word and at the cost of one shingle at least.
+        """
+        bag, length = self.bags[item], self.lengths[item]
+        total = int(bag[1].sum())
+
+        def compare(first: int) -> tuple[float, int]:
+            other = _bag(hashes[first:first + length])
+            return _similarity(bag, other), int(other[1].sum())
+
+        likeness, size = compare(begin)
+        yield likeness, begin
+        # A shift by one word brings in one shared shingle at most.
+        lacking = self.threshold * total - likeness * (total + size) / (1 + likeness) - 1e-6
+        reach = int(total * (1 - self.threshold) + 1e-9)
+        for shift in range(max(1, int(np.ceil(lacking))), reach + 1):
+            for first in (begin - shift, begin + shift):
+                if 0 <= first < len(hashes):
+                    yield compare(first)[0], first
+
     def leaks(self, words: Words) -> Iterator[tuple[int, int, float, int]]:
         """(text, item, similarity, first word) of each item that a text holds, at its most similar window."""
         hashes = words.hashes()
@@ -148,9 +172,9 @@ class Items:
                 if (item, begin, text) in tried:
                     continue
                 tried.add((item, begin, text))
-                likeness = _similarity(self.bags[item], _bag(hashes[begin:min(high, begin + self.lengths[item])]))
-                if likeness >= self.threshold and likeness > best.get((text, item), (0.0, 0))[0]:
-                    best[text, item] = likeness, begin - low
+                for likeness, word in self._windows(item, hashes[low:high], begin - low):
+                    if likeness >= self.threshold and likeness > best.get((text, item), (0.0, 0))[0]:
+                        best[text, item] = likeness, word
         for (text, item), (likeness, word) in sorted(best.items()):
             yield text, self.ids[item], likeness, word
 

@@ -176,6 +176,16 @@ def test_leaks_are_found_in_copies_and_light_edits(spark):
     assert sorted(r.doc_id for r in drop_leaking_documents(docs, items).collect()) == [4, 5, 7, 8]
 
 
+def test_leaks_are_found_where_edits_shift_the_best_window(spark):
+    item = [f"word{k}" for k in range(100)]
+    text = ["before"] * 20 + item[:8] + ["two", "more"] + item[8:93] + item[95:] + ["after"] * 20
+    docs = spark.createDataFrame([(1, " ".join(text))], "doc_id long, text string")
+    items = spark.createDataFrame([(7, " ".join(item))], "item_id long, text string")
+    found = find_leaks(docs, items).collect()
+    assert [(r.doc_id, r.item_id, r.first_word) for r in found] == [(1, 7, 20)]
+    assert found[0].similarity == pytest.approx(0.811, abs=0.001)
+
+
 def test_statistics_match_a_plain_count(docs, texts):
     expected = []
     for doc, text, _ in texts:
