@@ -5,12 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from creditlens.llm.alignment import align_tokens, read_tokenizers, with_link_counts
 from creditlens.llm.decontamination import find_leaks
 from creditlens.llm.licenses import scan_licenses
 from creditlens.llm.mixing import mix_sources
 from creditlens.llm.near_duplicates import near_duplicate_groups
 from creditlens.llm.quality import fit_quality_rules, text_statistics, with_rule_number
 from creditlens.llm.repeats import remove_repeats
+from creditlens.llm.sharding import balanced_shards
 from creditlens.llm.token_counts import count_tokens, read_vocabulary
 from creditlens.llm.toxicity import ClassifierChain, fit_chain, with_toxicity
 from creditlens.llm.warc import read_archives, write_archives
@@ -90,3 +92,22 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 def token_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Words and greedy longest-match tokens of every document."""
     return count_tokens(table(spark, folder, "documents"), read_vocabulary())
+
+
+def document_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents in 16 shards of near equal bytes; documents of equal text share one where its size allows."""
+    text = F.coalesce("text", F.lit(""))
+    docs = table(spark, folder, "documents").select(
+        F.col("doc_id").cast("long").alias("id"), (F.octet_length(text) + 1).cast("long").alias("size"),
+        F.crc32(text.cast("binary")).alias("text_crc32"), F.unhex(F.md5(text.cast("binary"))).alias("same_text"))
+    return balanced_shards(docs, ["same_text"]).select(
+        F.col("id").alias("doc_id"), "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
+        F.lit(None).cast("int").alias("grown_shard"))
+
+
+def token_alignment(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two tokenizers go together in each document, with a digest of the groups."""
+    files = read_tokenizers()
+    groups = F.when(F.col("n_groups") > 0, F.sha2("groups", 256)).otherwise("")
+    aligned = align_tokens(table(spark, folder, "documents"), files)
+    return with_link_counts(aligned.withColumn("groups_sha256", groups).drop("groups"), files)
