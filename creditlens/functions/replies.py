@@ -48,6 +48,24 @@ def _last(arr: Column) -> Column:
     return F.when(F.size(arr) > 0, F.element_at(arr, -1))
 
 
+def _topic_fields(reply: Column) -> tuple[Column, Column, Column, Column, Column]:
+    """Values of the four tags, and whether one of them breaks its rule."""
+    lines = F.transform(F.split(reply, "\n"), strip_ws)
+    prim = _tag_values(lines, "PRIMARY:")
+    conf = _tag_values(lines, "CONFIDENCE:")
+    sec = F.filter(_tag_values(lines, "SECONDARY:"), lambda v: F.lower(v) != "none")
+    bad = (F.exists(prim, lambda v: ~_valid_topic_number(v))
+           | F.exists(sec, lambda v: ~_valid_topic_number(v))
+           | F.exists(conf, lambda v: ~v.rlike(_DECIMAL_PATTERN)))
+    return prim, conf, sec, _tag_values(lines, "KEYWORDS:"), bad
+
+
+def states_topic(reply: Column) -> Column:
+    """Whether a reply names a topic and none of its values breaks a rule, so that its topic is the model's."""
+    prim, _, _, _, bad = _topic_fields(reply)
+    return F.coalesce((F.size(prim) > 0) & ~bad, F.lit(False))
+
+
 def parse_topic_reply(reply: Column) -> Column:
     """A struct ``primary_topic, confidence, secondary_topics, keywords`` from a tagged reply.
 
@@ -57,14 +75,7 @@ def parse_topic_reply(reply: Column) -> Column:
     NULL, []``; a NULL reply or one without ``PRIMARY:`` gives ``others, 0.0,
     NULL, NULL``.
     """
-    lines = F.transform(F.split(reply, "\n"), strip_ws)
-    prim = _tag_values(lines, "PRIMARY:")
-    conf = _tag_values(lines, "CONFIDENCE:")
-    sec = F.filter(_tag_values(lines, "SECONDARY:"), lambda v: F.lower(v) != "none")
-    kw = _tag_values(lines, "KEYWORDS:")
-    bad = (F.exists(prim, lambda v: ~_valid_topic_number(v))
-           | F.exists(sec, lambda v: ~_valid_topic_number(v))
-           | F.exists(conf, lambda v: ~v.rlike(_DECIMAL_PATTERN)))
+    prim, conf, sec, kw, bad = _topic_fields(reply)
     empty = F.array().cast("array<string>")
     null_list = F.lit(None).cast("array<string>")
     failed = F.struct(F.lit("others").alias("primary_topic"), F.lit(0.5).alias("confidence"),
