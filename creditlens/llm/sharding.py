@@ -24,6 +24,8 @@ from creditlens.session import checkpointed
 BINS = 256
 #: A group with more than this share of the linked documents is joined by broadcast; there can't be more than 1 / share.
 LARGE = 1 / 1000
+#: A shard whose linked documents take this part of its quota is full: no more of them ask for it.
+FULL = 0.95
 #: Rows that are numbered together.
 NUMBERED = 20_000
 
@@ -54,23 +56,23 @@ def _votes(rows: DataFrame, group: str, shards: int, n_rows: int) -> DataFrame:
 
 
 def _round(rows: DataFrame, groups: Sequence[str], shards: int, n_rows: int, quota: float,
-           loads: list[float] | None) -> tuple[DataFrame, list[float], float]:
-    """One round: the rows with their new ``shard`` and whether they are ``linked``, the linked bytes of each, and bytes moved."""
+           loads: list[float] | None, turn: int = 0) -> tuple[DataFrame, list[float], float]:
+    """One round: the rows with their new ``shard`` and whether they are ``linked``, the linked bytes of each, and the bytes that asked to move."""
     none = F.array(*[F.lit(0.0)] * shards)
     votes = none
     for k, group in enumerate(groups):
         rows = _votes(rows, group, shards, n_rows).withColumnRenamed("votes", f"__votes{k}")
         votes = F.zip_with(votes, F.coalesce(F.col(f"__votes{k}"), none), lambda a, b: a + b)
-    open_ = _per_shard([load < quota for load in loads] if loads else [True] * shards, "boolean")
+    open_ = _per_shard([load < FULL * quota for load in loads] if loads else [True] * shards, "boolean")
     ranked = F.transform("__votes", lambda v, k: F.struct(v.alias("v"), k.alias("k")))
     best = F.array_max(F.filter(ranked, lambda x: open_[x.k] | (x.k == F.col("shard")))).k
     asked = checkpointed(
         rows.withColumn("__votes", votes)
-        .withColumn("linked", F.array_max("__votes") > 0)
-        .withColumn("wish", F.when(F.col("linked"), best).otherwise(F.col("shard")))
+        .withColumn("__linked", F.array_max("__votes") > 0)
+        .withColumn("__wish", F.when(F.col("__linked"), best).otherwise(F.col("shard")))
         .withColumn("__at", F.floor(_fraction(F.coalesce(*groups)) * BINS))
         .drop("__votes", *(f"__votes{k}" for k in range(len(groups)))))
-    sums = asked.where("linked").groupBy("shard", "wish", "__at").agg(F.sum("size").alias("size")).collect()
+    sums = asked.where("__linked").groupBy("shard", "__wish", "__at").agg(F.sum("size").alias("size")).collect()
     loads, wishes = [0.0] * shards, [[0.0] * BINS for _ in range(shards)]
     for shard, wish, at, size in sums:
         loads[shard] += size if shard == wish else 0
@@ -85,9 +87,10 @@ def _round(rows: DataFrame, groups: Sequence[str], shards: int, n_rows: int, quo
             if part < 1:
                 break
         limits.append(limit)
-    let_in = F.col("__at") + F.col("__spread") < _per_shard(limits)[F.col("wish")]
-    moved = asked.withColumn("shard", F.when(let_in, F.col("wish")).otherwise(F.col("shard"))).drop("wish", "__at")
-    held = dict(moved.where("linked").groupBy("shard").agg(F.sum("size")).collect())
+    # Who is let in of a bin that fits in part is drawn anew in each round.
+    let_in = F.col("__at") + _fraction("__spread", F.lit(turn)) < _per_shard(limits)[F.col("__wish")]
+    moved = asked.withColumn("shard", F.when(let_in, F.col("__wish")).otherwise(F.col("shard"))).drop("__wish", "__at")
+    held = dict(moved.where("__linked").groupBy("shard").agg(F.sum("size")).collect())
     change = sum(sum(bins) for bins in wishes)
     return moved, [float(held.get(k, 0)) for k in range(shards)], change
 
@@ -99,30 +102,33 @@ def balanced_shards(rows: DataFrame, groups: Sequence[str], shards: int = 16, ro
     value in one of them are linked; a null links nothing.  The sizes of all
     shards are near equal.  Linked rows share a shard unless its quota forbids it:
     a group larger than a shard fills several.  Rows with equal ids are separate rows.
+    Other columns stay; columns named ``shard`` and ``slot`` are replaced.
     """
+    kept = [c for c in rows.columns if c not in ("shard", "slot")]
     spread = F.when(F.col("id").isNull(), F.rand(7)).otherwise(_fraction("id", F.lit("spread")))
-    start = checkpointed(rows.withColumn("__spread", spread).withColumn(
+    start = checkpointed(rows.select(*kept).withColumn("__spread", spread).withColumn(
         "shard", F.floor(_fraction("__spread", F.lit("start")) * shards).cast("int")))
     n_rows, total = start.agg(F.count(F.lit(1)), F.sum("size")).first()
     if not n_rows:
-        return start.drop("__spread").withColumn("slot", F.lit(0).cast("long"))
+        return start.select(*kept, "shard", F.lit(0).cast("long").alias("slot"))
     quota = total / shards
     moved, loads, change = _round(start, groups, shards, n_rows, quota, None)
-    free, linked = moved.where("not linked"), moved.where("linked")
-    for _ in range(rounds - 1):
+    free, linked = moved.where("not __linked"), moved.where("__linked")
+    for turn in range(1, rounds):
         if not change:
             break
-        before = change
-        linked, loads, change = _round(linked, groups, shards, n_rows, quota, loads)
-        if change >= before:  # what still asks for another shard finds none with room
+        before = loads
+        linked, loads, change = _round(linked, groups, shards, n_rows, quota, loads, turn)
+        if loads == before:  # what still asks for another shard finds no room
             break
-    return _numbered(_filled_up(linked.unionByName(free), loads, quota, shards), n_rows, shards)
+    filled = _filled_up(linked.unionByName(free), loads, quota, shards)
+    return _numbered(filled, n_rows, shards).select(*kept, "shard", "slot")
 
 
 def _filled_up(rows: DataFrame, loads: list[float], quota: float, shards: int) -> DataFrame:
     """Give rows without links, and linked ones beyond the quota, to the emptiest shards: bins of large rows first."""
     beyond = _per_shard([max(0.0, 1 - quota / load) if load else 0.0 for load in loads])
-    free = ~F.col("linked") | (_fraction("__spread", F.lit("beyond")) < beyond[F.col("shard")])
+    free = ~F.col("__linked") | (_fraction("__spread", F.lit("beyond")) < beyond[F.col("shard")])
     rows = checkpointed(rows.withColumn("__free", free).withColumn(
         "__bin", F.floor(F.log2("size")) * BINS + F.floor(_fraction("__spread", F.lit("bin")) * BINS)))
     held = dict(rows.where("not __free").groupBy("shard").agg(F.sum("size")).collect())
@@ -135,7 +141,7 @@ def _filled_up(rows: DataFrame, loads: list[float], quota: float, shards: int) -
         chosen[b["__bin"]] = shard
         heapq.heappush(heap, (load + b["size"], shard))
     shard = F.when(F.col("__free"), _per_shard(chosen, "int")[F.col("__bin")]).otherwise(F.col("shard"))
-    return rows.withColumn("shard", shard.cast("int")).drop("__free", "__bin", "linked")
+    return rows.withColumn("shard", shard.cast("int")).drop("__free", "__bin", "__linked")
 
 
 def _numbered(rows: DataFrame, n_rows: int, shards: int) -> DataFrame:
