@@ -1,10 +1,9 @@
 """The rating classifier: training, tuning, prediction, evaluation and persistence.
 
 Ratings are unordered classes indexed on the training split.  Two model
-types exist: ``random_forest`` (MLlib's random forest) and ``boosted_trees``, a
-multiclass gradient-boosted tree model built as one-versus-rest binary GBTs
-(MLlib's GBT is binary only).  A saved model keeps the MLlib model, the
-fitted feature state, the feature names, the importances and the type.
+types exist: ``random_forest`` (MLlib's random forest) and ``boosted_trees``
+(:mod:`.boosting`; MLlib's own are for two classes only).  A saved model keeps
+the trees, the fitted feature state, the feature names, the importances and the type.
 """
 
 from __future__ import annotations
@@ -13,12 +12,12 @@ import json
 import random
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.ml.classification import (GBTClassifier, OneVsRest, OneVsRestModel,
-                                       RandomForestClassificationModel, RandomForestClassifier)
+from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from .boosting import BoostedTrees
 from .features import CompanyFeatures, FeatureState
 
 MODEL_TYPES = ("random_forest", "boosted_trees")
@@ -27,12 +26,13 @@ MODEL_TYPE_ALIASES = {"xgboost": "boosted_trees"}
 
 # Default parameters per model type.
 FOREST_DEFAULTS = {"num_trees": 100, "max_depth": 10, "min_rows_per_leaf": 1, "seed": 42}
-BOOSTED_DEFAULTS = {"num_rounds": 100, "learning_rate": 0.1, "max_depth": 6, "seed": 42}
-# Binary boosted models fitted at once; each round is a small Spark job, so running one
-# per class concurrently keeps the cluster busy.
-OVR_PARALLELISM = 16
-# Search ranges of the forest tuning trials.
-TUNING_RANGES = {"num_trees": (50, 300), "max_depth": (3, 30), "min_rows_per_leaf": (1, 10)}
+BOOSTED_DEFAULTS = {"num_rounds": 100, "learning_rate": 0.1, "max_depth": 6, "row_share": 1.0, "column_share": 1.0,
+                    "seed": 42}
+# Search ranges of the tuning trials per model type; whole numbers stay whole.
+TUNING_RANGES = {
+    "random_forest": {"num_trees": (50, 300), "max_depth": (3, 30), "min_rows_per_leaf": (1, 10)},
+    "boosted_trees": {"num_rounds": (50, 300), "learning_rate": (0.01, 0.3), "max_depth": (3, 15),
+                      "row_share": (0.5, 1.0), "column_share": (0.5, 1.0)}}
 
 
 class NotTrainedError(RuntimeError):
@@ -47,13 +47,10 @@ def _forest(params: dict) -> RandomForestClassifier:
         seed=int(params["seed"]))
 
 
-def _boosted(params: dict) -> OneVsRest:
-    gbt = GBTClassifier(featuresCol="features", labelCol="label", maxIter=int(params["num_rounds"]),
-                        stepSize=float(params["learning_rate"]), maxDepth=int(params["max_depth"]),
-                        seed=int(params["seed"]))
-    return OneVsRest(classifier=gbt, featuresCol="features", labelCol="label_index",
-                     predictionCol="prediction", rawPredictionCol="rawPrediction",
-                     parallelism=OVR_PARALLELISM)
+def _fit(model_type: str, params: dict, rows: DataFrame, n_classes: int) -> RandomForestClassificationModel | BoostedTrees:
+    if model_type == "random_forest":
+        return _forest(params).fit(rows)
+    return BoostedTrees.fit(rows, n_classes, params)
 
 
 #: Training rows per task, about.
@@ -131,12 +128,9 @@ class RatingModel:
         """Train on prepared rows (``company_id, features, label_index``)."""
         data = _stable_order(rows.select("company_id", "features", "label_index")).persist()
         try:
-            if self.model_type == "random_forest":
-                self.model = _forest(self.params).fit(data)
-                self.importances = [float(x) for x in self.model.featureImportances.toArray()]
-            else:
-                self.model = _boosted(self.params).fit(data)
-                self.importances = _ovr_importances(self.model, self.model.models[0].numFeatures)
+            self.model = _fit(self.model_type, self.params, data, len(self.labels))
+            self.importances = ([float(x) for x in self.model.featureImportances.toArray()]
+                                if self.model_type == "random_forest" else self.model.importances())
         finally:
             data.unpersist()
 
@@ -172,7 +166,7 @@ class RatingModel:
         """Probabilities in the order of :attr:`labels`, as a column over scored rows."""
         if self.model_type == "random_forest":
             return vector_to_array(F.col("probability"))
-        raw = vector_to_array(F.col("rawPrediction"))
+        raw = F.col("rawPrediction")
         top = F.array_max(raw)
         exps = F.transform(raw, lambda x: F.exp(x - top))
         total = F.aggregate(exps, F.lit(0.0), lambda acc, x: acc + x)
@@ -233,7 +227,7 @@ class RatingModel:
         """
         self._require()
         spark = SparkSession.getActiveSession()
-        self.model.write().save(f"{path}/model")
+        (self.model.write() if self.model_type == "random_forest" else self.model).save(f"{path}/model")
         meta = {"model_type": self.model_type, "params": self.params, "labels": self.labels,
                 "feature_names": self.feature_names(), "importances": self.importances,
                 "state": json.loads(self.state.to_json())}
@@ -252,33 +246,22 @@ class RatingModel:
         if meta["model_type"] == "random_forest":
             out.model = RandomForestClassificationModel.load(f"{path}/model")
         else:
-            out.model = OneVsRestModel.load(f"{path}/model")
+            out.model = BoostedTrees.load(f"{path}/model", len(meta["feature_names"]))
         if out.feature_names() != meta["feature_names"]:
             raise ValueError("saved feature names do not match the feature state")
         return out
 
 
-def _ovr_importances(model: OneVsRestModel, n: int) -> list[float]:
-    total = [0.0] * n
-    for m in model.models:
-        for i, v in enumerate(m.featureImportances.toArray()):
-            total[i] += float(v)
-    s = sum(total)
-    return [v / s for v in total] if s > 0 else total
-
-
-def draw_trials(n_trials: int, seed: int = 42) -> list[dict]:
-    """Seeded forest parameter draws within the tuning ranges."""
+def draw_trials(n_trials: int, seed: int = 42, model_type: str = "random_forest") -> list[dict]:
+    """Seeded parameter draws within the tuning ranges."""
     rng = random.Random(seed)
-    trials = []
-    for _ in range(n_trials):
-        trials.append({k: rng.randint(lo, hi) for k, (lo, hi) in TUNING_RANGES.items()})
-    return trials
+    draw = lambda low, high: rng.randint(low, high) if isinstance(low, int) else rng.uniform(low, high)
+    return [{k: draw(*ends) for k, ends in TUNING_RANGES[model_type].items()} for _ in range(n_trials)]
 
 
-def tune_forest(features: CompanyFeatures, labelled: DataFrame, n_trials: int = 100, seed: int = 42,
-                parallelism: int | None = None) -> tuple[DataFrame, RatingModel]:
-    """Search forest parameters by validation accuracy, then refit the best on train.
+def tune_model(features: CompanyFeatures, labelled: DataFrame, n_trials: int = 100, seed: int = 42,
+               parallelism: int | None = None, model_type: str = "random_forest") -> tuple[DataFrame, RatingModel]:
+    """Search a model's parameters by validation accuracy, then refit the best on train.
 
     Features are built once, with state fitted on the training split, and serve
     all trials and the refit.  ``parallelism`` trials run at a time; unless given,
@@ -288,18 +271,18 @@ def tune_forest(features: CompanyFeatures, labelled: DataFrame, n_trials: int =
     if labelled.filter(F.col("split") == "validation").isEmpty():
         raise ValueError("tuning needs a validation split")
     spark = labelled.sparkSession
-    chosen = RatingModel(features, "random_forest", {"seed": seed})
+    chosen = RatingModel(features, model_type, {"seed": seed})
     chosen.fit_features(labelled.filter(F.col("split") == "train"))
     chosen.prepared = chosen.prepare(labelled).persist()
     train_rows = chosen.prepared.filter(F.col("split") == "train")
     train_data = _stable_order(train_rows.select("company_id", "features", "label_index")).persist()
     validation = chosen.prepared.filter(F.col("split") == "validation").select("features", "label_index").persist()
-    trials = draw_trials(n_trials, seed)
+    trials = draw_trials(n_trials, seed, chosen.model_type)
     if parallelism is None:
         parallelism = max(1, spark.sparkContext.defaultParallelism // train_data.rdd.getNumPartitions())
 
     def run(trial: dict) -> float:
-        scored = _forest({**chosen.params, **trial}).fit(train_data).transform(validation)
+        scored = _fit(chosen.model_type, {**chosen.params, **trial}, train_data, len(chosen.labels)).transform(validation)
         # A label that training lacks has no index and counts as missed.
         hit = F.coalesce(F.col("prediction") == F.col("label_index"), F.lit(False))
         return scored.agg(F.avg(hit.cast("double"))).first()[0]
@@ -311,11 +294,9 @@ def tune_forest(features: CompanyFeatures, labelled: DataFrame, n_trials: int =
         train_data.unpersist()
         validation.unpersist()
     best = max(range(len(trials)), key=lambda i: (scores[i], -i))
-    rows = [(i + 1, t["num_trees"], t["max_depth"], t["min_rows_per_leaf"], float(scores[i]),
-             i == best) for i, t in enumerate(trials)]
-    table = spark.createDataFrame(rows, "trial int, num_trees int, max_depth int, "
-                                        "min_rows_per_leaf int, validation_accuracy double, "
-                                        "chosen boolean")
+    rows = [(i + 1, *t.values(), float(scores[i]), i == best) for i, t in enumerate(trials)]
+    drawn = ", ".join(f"{k} {'int' if isinstance(low, int) else 'double'}" for k, (low, _) in TUNING_RANGES[chosen.model_type].items())
+    table = spark.createDataFrame(rows, f"trial int, {drawn}, validation_accuracy double, chosen boolean")
     chosen.params |= trials[best]
     chosen.fit_classifier(train_rows)
     return table, chosen

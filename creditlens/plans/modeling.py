@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..ml.features import CompanyFeatures, company_scalar_features, labelled_companies, training_labels
-from ..ml.model import MODEL_TYPE_ALIASES, RatingModel, tune_forest
+from ..ml.model import RatingModel, tune_model
 from ..ml.news_signal import with_news_signal
 from ..operators import calibration as cal
 from ..operators import evaluation
@@ -172,7 +172,14 @@ def validation_report(spark: SparkSession, base: str) -> DataFrame:
 def tune_hyperparameters(spark: SparkSession, base: str, n_trials: int = 100) -> DataFrame:
     """Trial table of a seeded forest parameter search (the chosen one is refitted)."""
     labelled = _labels(spark, base).persist()
-    table, _ = tune_forest(_features(spark, base), labelled, n_trials=n_trials, seed=42)
+    table, _ = tune_model(_features(spark, base), labelled, n_trials=n_trials, seed=42)
+    return table
+
+
+def tune_boosted_trees(spark: SparkSession, base: str, n_trials: int = 100) -> DataFrame:
+    """Trial table of a seeded search for boosted-tree parameters (the chosen one is refitted)."""
+    labelled = _labels(spark, base).persist()
+    table, _ = tune_model(_features(spark, base), labelled, n_trials=n_trials, seed=42, model_type="boosted_trees")
     return table
 
 
@@ -294,21 +301,19 @@ def rating_run(spark: SparkSession, base: str, folder: str | None = None,
     Writes ``<folder>/calibrated_ratings`` (headed CSV), ``<folder>/model`` and
     ``<folder>/metrics`` (train and validation accuracy plus the validation
     class report, as JSON lines) and returns the calibrated test rows.  With
-    ``n_trials``, forest parameters are first tuned on the validation split, if
-    it has companies.
+    ``n_trials``, the model's parameters are first tuned on the validation split,
+    if it has companies.
     """
-    if n_trials and MODEL_TYPE_ALIASES.get(model_type, model_type) != "random_forest":
-        raise ValueError("only the random forest can be tuned")
     companies = tables.load_companies(spark, base)
     news = tables.load_news(spark, base)
     ratings = tables.load_ratings(spark, base)
     metrics = tables.load_metrics(spark, base)
     labelled = training_labels(companies, ratings).persist()
     features = CompanyFeatures(companies, metrics, ratings, news)
+    model = RatingModel(features, model_type, params)
     if n_trials and not labelled.filter(F.col("split") == "validation").isEmpty():
-        _, model = tune_forest(features, labelled, n_trials)
+        _, model = tune_model(features, labelled, n_trials, model_type=model_type)
     else:
-        model = RatingModel(features, model_type, params)
         model.train(labelled.filter(F.col("split") == "train"), all_rows=labelled)
     labelled.unpersist()
     labelled = model.prepared
@@ -336,6 +341,7 @@ def rating_run(spark: SparkSession, base: str, folder: str | None = None,
     return tables.read_csv(spark, f"{target}/calibrated_ratings", out.schema)
 
 
-def tuned_rating_run(spark: SparkSession, base: str, folder: str | None = None, n_trials: int = 100) -> DataFrame:
-    """The end-to-end run with a forest whose parameters are tuned first."""
-    return rating_run(spark, base, folder, n_trials=n_trials)
+def tuned_rating_run(spark: SparkSession, base: str, folder: str | None = None, model_type: str = "random_forest",
+                     n_trials: int = 100) -> DataFrame:
+    """The end-to-end run with a forest or boosted trees whose parameters are tuned first."""
+    return rating_run(spark, base, folder, model_type, n_trials=n_trials)

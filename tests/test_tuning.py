@@ -12,10 +12,10 @@ def test_tuned_run_saves_the_chosen_forest(spark, sf001, tmp_path, monkeypatch):
     tables = []
 
     def keep(*args, **kwargs):
-        tables.append(rating_model.tune_forest(*args, **kwargs))
+        tables.append(rating_model.tune_model(*args, **kwargs))
         return tables[0]
 
-    monkeypatch.setattr(modeling, "tune_forest", keep)
+    monkeypatch.setattr(modeling, "tune_model", keep)
     monkeypatch.setitem(rating_model.TUNING_RANGES, "num_trees", (5, 10))
     rows = modeling.tuned_rating_run(spark, sf001, str(tmp_path / "run"), n_trials=3).collect()
     trials = tables[0][0].orderBy("trial").collect()
