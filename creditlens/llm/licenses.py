@@ -1,9 +1,10 @@
 """License notices and license texts in documents.
 
-Texts and usual headers are found by the phrases they share with known ones, however
-their lines are broken.  Elsewhere a notice is a sentence that names a license
-and its version as whole phrases.  How well a notice fits is measured by how much
-it helps to compress the block, as a zstandard raw dictionary.
+A block is compressed with each known notice as a zstandard raw dictionary, and the
+notices are ranked by how much smaller it gets.  A winner stands only if the
+wording confirms it: no difference may touch the license's name or its version, as
+whole phrases.  Blocks are sentences with a word that notices use, and passages
+that share phrases with full license texts or headers, however their lines are broken.
 """
 
 from __future__ import annotations
@@ -12,7 +13,7 @@ import difflib
 import re
 from collections import Counter
 from collections.abc import Iterator, Mapping
-from functools import cache
+from functools import cache, lru_cache
 from importlib.resources import files
 from itertools import product
 
@@ -56,6 +57,8 @@ _SIGNS = r"licen|gpl|gfdl|spdx|apache|mozilla|\bmpl|bsd|under\W+(the\W+)?(mit|is
 _SENTENCES = re.compile(r"\S.*?(?:(?<!\sv)[.!?](?=\s|\Z)|(?=\n[^\w\n]*\n)|\Z)", re.DOTALL)
 _LINES = re.compile(r"[^\n]+?(?:[.!?](?=\s|$)|(?=\n)|$)")
 _WORDS = re.compile(r"[^\W\d_]+|\d+(?:\.\d+)*")
+#: Notices with the greatest reductions that the wording may confirm: those of one family differ by a few letters.
+WINNERS = 8
 #: Words in a phrase; words that may stand between two phrases of a text; share of a text's phrases that must be there.
 PHRASE = 6
 GAP = 40
@@ -183,6 +186,15 @@ def _primed(text: str) -> zstandard.ZstdCompressor:
         text.lower().encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT))
 
 
+def _short_forms(name: str) -> str:
+    """Other ways to write an SPDX name: as its identifier, and with the version after a v."""
+    kind, _, version = name.lower().rpartition("-")
+    short = version.removesuffix(".0")
+    abbreviated = f"{kind} v{short} or later {kind}v{short} under {kind}v{short}" if kind else ""
+    forms = f"spdx license identifier {name} or later license {name} {abbreviated} under {name}"
+    return f" {' '.join(_words(forms))} "
+
+
 class Notices:
     """Notices and texts ready to be compared with blocks."""
 
@@ -193,6 +205,8 @@ class Notices:
                       for name, words in self.words.items()]
         self.plain = zstandard.ZstdCompressor(level=19)
         self.primed = {name: _primed(text) for name, text in notices.items()}
+        self.ranked = {name: _primed(f"{_short_forms(name)} {' '.join(words)} ") for name, words in self.words.items()}
+        self.patterns = dict(self.names)
         self.texts = [(name, text, _words(text)) for name, text in texts]
         self.holders: dict[tuple, list[int]] = {}
         self.sizes, self.named, self.openings = [], [], {}
@@ -210,6 +224,30 @@ class Notices:
         found = ((pattern.search(line), name) for name, pattern in self.names)
         return [name for _, name in sorted((match.start(), name) for match, name in found if match)]
 
+    def winners(self, line: str) -> list[str]:
+        """Notices that reduce the line's compressed size most, the best first.
+
+        A word before the line, which every notice has too, lets lines of a single name get smaller.
+        """
+        data = f" under{line}".encode("utf-8", "replace")
+        plain = len(self.plain.compress(data))
+        saved = sorted((len(primed.compress(data)) - plain, name) for name, primed in self.ranked.items())
+        return [name for size, name in saved[:WINNERS] if size < 0]
+
+    @lru_cache(maxsize=10_000)
+    def confirmed(self, block: str) -> list[str]:
+        """Licenses whose notices win and are confirmed, in the order of their names in the block.
+
+        A confirmed name is taken out before the rest is ranked again, so a block
+        may give several licenses.
+        """
+        words = _words(block)
+        line, found = f" {' '.join(words)} ", set()
+        while match := next(((name, m) for name in self.winners(line) if (m := self.patterns[name].search(line))), None):
+            found.add(match[0])
+            line = f"{line[:match[1].start()]} {line[match[1].end():].lstrip()}"
+        return [name for name in self.licenses(words) if name in found]
+
     def saved(self, block: str, primed: zstandard.ZstdCompressor) -> float:
         """Share of the block's compressed size that a notice saves."""
         data = block.lower().encode("utf-8", "replace")
@@ -239,10 +277,12 @@ class Notices:
         for run in runs:
             shared = Counter(k for phrase in {phrases[at] for at in run} for k in self.holders[phrase])
             size = len(set(phrases[run[0]:run[-1] + 1]))
-            likely = [(n / (self.sizes[k] + size - n), -k) for k, n in shared.items() if n >= LEAST * self.sizes[k]]
+            likely = [k for k, n in shared.items() if n >= LEAST * self.sizes[k]]
             if not likely:
                 continue
-            best = -max(likely)[1]
+            passage = text[places[run[0]].start():places[run[-1] + PHRASE - 1].end()]
+            best = max(likely, key=lambda k: (round(self.saved(passage, _primed(self.texts[k][1])), 2),
+                                              shared[k] / (self.sizes[k] + size - shared[k]), -k))
             name, known, own = self.texts[best]
             inside = words[run[0]:run[-1] + PHRASE]
             if self.named[best]:  # such a text says itself which license and version it is
@@ -254,7 +294,7 @@ class Notices:
     def sentences(self, text: str, hint: re.Pattern) -> Iterator[tuple[int, str, str | None]]:
         """(start, block, license) of each sentence that names a license, and of other lines with a hint."""
         for match in _SENTENCES.finditer(text):
-            named = self.licenses(_words(match[0])) if _SIGN.search(match[0]) or hint.search(match[0].lower()) else []
+            named = self.confirmed(match[0]) if _SIGN.search(match[0]) or hint.search(match[0].lower()) else []
             lines = [(match.start() + m.start(), m[0]) for m in _LINES.finditer(match[0])]
             for name in named:
                 whole = [line for line in lines if name in self.licenses(_words(line[1]))]

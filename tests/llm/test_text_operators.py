@@ -217,3 +217,27 @@ def test_token_counts_equal_greedy_matching(docs, texts):
     rows = count_tokens(docs, vocabulary).collect()
     assert sorted((str(r.doc_id), r.n_words, r.n_tokens) for r in rows) == sorted(
         (str(k), len(words(t)), sum(greedy(b" " + w.encode()) for w in words(t))) for k, t, _ in texts)
+
+
+def test_compression_decides_which_license_a_block_names(monkeypatch):
+    """Made-up notices: all templates are ranked by reduction, and without a ranking no license is found."""
+    import zstandard
+
+    from creditlens.llm.licenses import NOTICES, Notices, _short_forms, _words
+    known = Notices(NOTICES, [])
+    blocks = {"Distributed under GPLv3.": "GPL-3.0", "This image is CC-BY-SA 3.0": "CC-BY-SA-3.0", "License: MIT": "MIT", "GPLv3": "GPL-3.0",
+              "Use it under the terms of the Mozilla Public License, v. 2.0": "MPL-2.0", "No license here": None}
+    for block, name in blocks.items():
+        line = f" {' '.join(_words(block))} "
+        data, size = f" under{line}".encode(), {}
+        for k, notice in NOTICES.items():
+            primer = f"{_short_forms(k)} {' '.join(_words(notice))} ".encode()
+            primed = zstandard.ZstdCompressionDict(primer, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
+            size[k] = len(zstandard.ZstdCompressor(level=19, dict_data=primed).compress(data))
+        plain = len(zstandard.ZstdCompressor(level=19).compress(data))
+        best = [k for k in sorted(size, key=lambda k: (size[k], k)) if size[k] < plain]
+        assert known.winners(line)[:3] == best[:3]
+        assert known.confirmed(block) == ([name] if name else []), block
+    monkeypatch.setattr(known, "ranked", dict.fromkeys(known.ranked, known.plain))
+    Notices.confirmed.cache_clear()
+    assert not any(known.confirmed(block) for block in blocks)
