@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -38,6 +40,24 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     return mix_sources(table(spark, folder, "documents")).drop("source")
 
 
+def beside_own_columns(docs: DataFrame, added: Sequence[str], stage: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """``docs`` after a ``stage`` that adds columns, without losing own columns that have their names.
+
+    These columns keep their names and values; what the stage adds under a taken
+    name is called ``new_...``.
+    """
+    taken = {c.lower() for c in docs.columns}
+    own = {c: f"__own_{c}" for c in docs.columns if c.lower() in {a.lower() for a in added}}
+    renamed = {}
+    for name in added:
+        free = name
+        while free.lower() in taken:
+            free = f"new_{free}"
+        renamed[name] = free
+    out = stage(docs.withColumnsRenamed(own)).withColumnsRenamed({a: b for a, b in renamed.items() if a != b})
+    return out.withColumnsRenamed({b: a for a, b in own.items()}).select(*docs.columns, *renamed.values())
+
+
 def corpus_chain(docs: DataFrame, spark: SparkSession, folder: str) -> ClassifierChain:
     """The chain over both judgements in ``labels``: poor writing first, then toxicity."""
     labels = table(spark, folder, "labels").withColumn("low_quality", 1 - F.col("quality"))

@@ -234,10 +234,14 @@ def keep_one_of_each_group(docs: DataFrame, id_col: str = "doc_id", text_col: st
                            threshold: float = 0.8) -> DataFrame:
     """The documents without near duplicates: of each group, the one with the least id stays, once.
 
-    All columns stay.  Groups are those of ``near_duplicate_groups``; rows
-    without an id are kept.
+    All columns stay.  Groups are those of ``near_duplicate_groups``.  Different texts
+    that share an id stay or go together.  Of rows without an id, each text stays
+    once; those without an id and a text all stay.
     """
     groups = near_duplicate_groups(docs.select(id_col, text_col), id_col, text_col, length, threshold)
     kept = groups.where(F.col(id_col) == F.col("group_id")).select(id_col).distinct()
-    named = docs.where(F.col(id_col).isNotNull()).join(kept, id_col, "left_semi").dropDuplicates([id_col])
-    return named.unionByName(docs.where(F.col(id_col).isNull()))
+    marked = docs.withColumn("__text", F.md5(F.col(text_col).cast("binary")))
+    named = marked.where(F.col(id_col).isNotNull()).join(kept, id_col, "left_semi").dropDuplicates([id_col, "__text"])
+    nameless = marked.where(F.col(id_col).isNull())
+    once = nameless.where("__text is not null").dropDuplicates(["__text"])
+    return named.unionByName(once).unionByName(nameless.where("__text is null")).select(docs.columns)
