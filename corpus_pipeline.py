@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from creditlens.llm.decontamination import drop_leaking_documents
-from creditlens.llm.jobs import TOXIC, corpus_chain, table
+from creditlens.llm.jobs import TOXIC, beside_own_columns, corpus_chain, table
 from creditlens.llm.mixing import with_mix
 from creditlens.llm.near_duplicates import keep_one_of_each_group
 from creditlens.llm.repeats import remove_repeats
@@ -21,8 +21,10 @@ from creditlens.session import fresh_folder
 
 def reject_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that the toxicity chain doesn't reject."""
-    scored = with_toxicity(docs, corpus_chain(docs, spark, folder))
-    return scored.where(F.col("p_toxic") <= TOXIC).select(docs.columns)
+    chain = corpus_chain(docs, spark, folder)
+    added = [f"p_{c}" for c in chain.categories]
+    return beside_own_columns(
+        docs, added, lambda rows: with_toxicity(rows, chain).where(F.col("p_toxic") <= TOXIC)).select(docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -32,7 +34,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents without the passages that an earlier document holds; ``n_chars`` follows the text."""
-    return remove_repeats(docs).withColumn("n_chars", F.char_length("text").cast("long")).select(docs.columns)
+    cut = beside_own_columns(docs, ["n_words", "n_removed"], remove_repeats)
+    return cut.withColumn("n_chars", F.char_length("text").cast("long")).select(docs.columns)
 
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -42,7 +45,7 @@ def drop_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The documents that the mix takes, with the number of words taken from each."""
-    return with_mix(docs)
+    return beside_own_columns(docs, ["size", "source_size", "target", "taken"], with_mix)
 
 
 STAGES = [
