@@ -142,13 +142,13 @@ class BoostedTrees:
 
     @classmethod
     def fit(cls, rows: DataFrame, n_classes: int, params: dict) -> BoostedTrees:
-        """Train on ``company_id``, ``features`` and ``label_index``.
+        """Train on ``company_id``, ``selected`` (the features) and ``label_index``.
 
         Needs ``num_rounds``, ``learning_rate``, ``max_depth``, ``row_share``, ``column_share`` and ``seed``.
         """
         ship_package(rows.sparkSession)
         shards = 1 + rows.count() // SHARD_ROWS
-        dealt = (rows.select("company_id", vector_to_array("features").alias("x"), "label_index")
+        dealt = (rows.select("company_id", vector_to_array("selected").alias("x"), "label_index")
                  .repartition(shards, "company_id").sortWithinPartitions("company_id"))
 
         def grow(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -158,7 +158,7 @@ class BoostedTrees:
                 from pyspark import TaskContext
                 yield pd.DataFrame([{"shard": TaskContext.get().partitionId(), "place": k, **vars(t)} for k, t in enumerate(trees)])
 
-        width = len(rows.select(vector_to_array("features")).first()[0])
+        width = len(rows.select(vector_to_array("selected")).first()[0])
         return cls.from_rows(dealt.mapInPandas(grow, TREE_SCHEMA).collect(), width)
 
     @classmethod
@@ -177,7 +177,7 @@ class BoostedTrees:
             x = np.stack(features)
             return pd.Series(list(sum(t.scores(x) for trees in shards for t in trees) / len(shards)))
 
-        scored = rows.withColumn("rawPrediction", score(vector_to_array("features")))
+        scored = rows.withColumn("rawPrediction", score(vector_to_array("selected")))
         return scored.withColumn("prediction", (F.array_position("rawPrediction", F.array_max("rawPrediction")) - 1).cast("double"))
 
     def importances(self) -> list[float]:

@@ -13,10 +13,12 @@ import random
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
+from pyspark.ml.feature import UnivariateFeatureSelector, UnivariateFeatureSelectorModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..functions.scale import RATING_SCALE
 from .boosting import BoostedTrees
 from .features import CompanyFeatures, FeatureState
 
@@ -39,9 +41,30 @@ class NotTrainedError(RuntimeError):
     """Raised when predicting, describing or saving a model before training."""
 
 
+#: Chance of taking in any feature that has nothing to do with the rating; how many serve if no feature passes.
+SELECTION_ERROR, FALLBACK_FEATURES = 0.05, 50
+
+
+def select_features(rows: DataFrame, labels: list[str]) -> UnivariateFeatureSelectorModel:
+    """Keep the features that rise or fall with the rating by an F-test on the training ``rows``.
+
+    Hundreds of term weights say nothing about a rating, and a forest that draws
+    its splits from all of them hardly sees those that do.  The test sees ratings as steps of
+    the scale: a test of unordered classes takes any rare term for a sign of a rare rating.
+    """
+    steps = F.array(*(F.lit(float(RATING_SCALE.index(x))) for x in labels))
+    rows = rows.withColumn("step", steps[F.col("label_index").cast("int")])
+    selector = UnivariateFeatureSelector(featuresCol="features", outputCol="selected", labelCol="step",
+                                         selectionMode="fwe").setFeatureType("continuous").setLabelType("continuous")
+    found = selector.setSelectionThreshold(SELECTION_ERROR).fit(rows)
+    if not found.selectedFeatures:
+        found = selector.setSelectionMode("numTopFeatures").setSelectionThreshold(FALLBACK_FEATURES).fit(rows)
+    return found
+
+
 def _forest(params: dict) -> RandomForestClassifier:
     return RandomForestClassifier(
-        featuresCol="features", labelCol="label_index", predictionCol="prediction",
+        featuresCol="selected", labelCol="label_index", predictionCol="prediction",
         probabilityCol="probability", numTrees=int(params["num_trees"]),
         maxDepth=int(params["max_depth"]), minInstancesPerNode=int(params["min_rows_per_leaf"]),
         seed=int(params["seed"]))
@@ -93,6 +116,7 @@ class RatingModel:
         self.params = {**defaults, **(params or {})}
         self.state: FeatureState | None = None
         self.labels: list[str] = []
+        self.selector: UnivariateFeatureSelectorModel | None = None
         self.model = None
         self.importances: list[float] = []
         self.prepared: DataFrame | None = None
@@ -128,9 +152,13 @@ class RatingModel:
         """Train on prepared rows (``company_id, features, label_index``)."""
         data = _stable_order(rows.select("company_id", "features", "label_index")).persist()
         try:
-            self.model = _fit(self.model_type, self.params, data, len(self.labels))
-            self.importances = ([float(x) for x in self.model.featureImportances.toArray()]
-                                if self.model_type == "random_forest" else self.model.importances())
+            self.selector = select_features(data, self.labels)
+            self.model = _fit(self.model_type, self.params, self.selector.transform(data), len(self.labels))
+            found = (self.model.featureImportances.toArray() if self.model_type == "random_forest"
+                     else self.model.importances())
+            self.importances = [0.0] * len(data.first()["features"])
+            for place, value in zip(self.selector.selectedFeatures, found, strict=True):
+                self.importances[place] = float(value)
         finally:
             data.unpersist()
 
@@ -154,10 +182,13 @@ class RatingModel:
         return self.state.feature_names()
 
     # ------------------------------------------------------------ scoring
+    def _scored(self, rows: DataFrame) -> DataFrame:
+        return self.model.transform(self.selector.transform(self.prepare(rows))).drop("selected")
+
     def predict(self, rows: DataFrame) -> DataFrame:
         """``rows`` columns plus ``predicted_rating`` (always a training label)."""
         self._require()
-        scored = self.model.transform(self.prepare(rows))
+        scored = self._scored(rows)
         arr = F.array(*[F.lit(x) for x in self.labels])
         return scored.withColumn("predicted_rating",
                                  F.element_at(arr, F.col("prediction").cast("int") + 1))
@@ -175,7 +206,7 @@ class RatingModel:
     def predict_probabilities(self, rows: DataFrame) -> DataFrame:
         """``company_id, rating, probability``: one row per company and training label."""
         self._require()
-        scored = self.model.transform(self.prepare(rows))
+        scored = self._scored(rows)
         probs = self.class_probabilities()
         arr = F.array(*[F.lit(x) for x in self.labels])
         return scored.select("company_id", F.posexplode(probs).alias("_i", "probability")) \
@@ -227,6 +258,7 @@ class RatingModel:
         """
         self._require()
         spark = SparkSession.getActiveSession()
+        self.selector.write().save(f"{path}/selector")
         (self.model.write() if self.model_type == "random_forest" else self.model).save(f"{path}/model")
         meta = {"model_type": self.model_type, "params": self.params, "labels": self.labels,
                 "feature_names": self.feature_names(), "importances": self.importances,
@@ -243,10 +275,11 @@ class RatingModel:
         out.labels = meta["labels"]
         out.importances = meta["importances"]
         out.state = FeatureState(**meta["state"])
+        out.selector = UnivariateFeatureSelectorModel.load(f"{path}/selector")
         if meta["model_type"] == "random_forest":
             out.model = RandomForestClassificationModel.load(f"{path}/model")
         else:
-            out.model = BoostedTrees.load(f"{path}/model", len(meta["feature_names"]))
+            out.model = BoostedTrees.load(f"{path}/model", len(out.selector.selectedFeatures))
         if out.feature_names() != meta["feature_names"]:
             raise ValueError("saved feature names do not match the feature state")
         return out
@@ -275,8 +308,11 @@ def tune_model(features: CompanyFeatures, labelled: DataFrame, n_trials: int = 1
     chosen.fit_features(labelled.filter(F.col("split") == "train"))
     chosen.prepared = chosen.prepare(labelled).persist()
     train_rows = chosen.prepared.filter(F.col("split") == "train")
-    train_data = _stable_order(train_rows.select("company_id", "features", "label_index")).persist()
-    validation = chosen.prepared.filter(F.col("split") == "validation").select("features", "label_index").persist()
+    ordered = _stable_order(train_rows.select("company_id", "features", "label_index"))
+    selector = select_features(ordered, chosen.labels)
+    train_data = selector.transform(ordered).drop("features").persist()
+    validation = selector.transform(chosen.prepared.filter(F.col("split") == "validation")).select(
+        "selected", "label_index").persist()
     trials = draw_trials(n_trials, seed, chosen.model_type)
     if parallelism is None:
         parallelism = max(1, spark.sparkContext.defaultParallelism // train_data.rdd.getNumPartitions())

@@ -7,6 +7,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..ml.calibrated import corrected_probabilities, fit_correction
 from ..ml.features import CompanyFeatures, company_scalar_features, labelled_companies, training_labels
 from ..ml.model import RatingModel, tune_model
 from ..ml.news_signal import with_news_signal
@@ -230,6 +231,13 @@ def predict_probabilities(spark: SparkSession, base: str) -> DataFrame:
     return model.predict_probabilities(labelled.filter(F.col("split") == "test"))
 
 
+def calibrated_probabilities(spark: SparkSession, base: str) -> DataFrame:
+    """Probability of every training label for each test company by boosted trees, before and after correction."""
+    model, labelled = trained_model(spark, base, "boosted_trees")
+    correction = fit_correction(model, labelled.filter(F.col("split") == "train"))
+    return corrected_probabilities(model, labelled.filter(F.col("split") == "test"), correction)
+
+
 def top_features(spark: SparkSession, base: str, n: int | None = None) -> DataFrame:
     """Feature importances of the default forest, largest first."""
     model, _ = trained_model(spark, base, "random_forest")

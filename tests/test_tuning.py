@@ -4,11 +4,15 @@ from __future__ import annotations
 
 import json
 
+import pytest
+
 from creditlens.ml import model as rating_model
 from creditlens.plans import modeling
 
 
-def test_tuned_run_saves_the_chosen_forest(spark, sf001, tmp_path, monkeypatch):
+@pytest.mark.parametrize(("model_type", "fewer"), [("random_forest", {"num_trees": (5, 10)}),
+                                                  ("boosted_trees", {"num_rounds": (3, 6)})])
+def test_tuned_run_saves_the_chosen_model(spark, sf001, tmp_path, monkeypatch, model_type, fewer):
     tables = []
 
     def keep(*args, **kwargs):
@@ -16,16 +20,17 @@ def test_tuned_run_saves_the_chosen_forest(spark, sf001, tmp_path, monkeypatch):
         return tables[0]
 
     monkeypatch.setattr(modeling, "tune_model", keep)
-    monkeypatch.setitem(rating_model.TUNING_RANGES, "num_trees", (5, 10))
-    rows = modeling.tuned_rating_run(spark, sf001, str(tmp_path / "run"), n_trials=3).collect()
+    ranges = rating_model.TUNING_RANGES[model_type] | fewer
+    monkeypatch.setitem(rating_model.TUNING_RANGES, model_type, ranges)
+    rows = modeling.tuned_rating_run(spark, sf001, str(tmp_path / "run"), model_type, n_trials=3).collect()
     trials = tables[0][0].orderBy("trial").collect()
     best = max(t["validation_accuracy"] for t in trials)
     chosen = [t for t in trials if t["chosen"]]
     assert chosen == [t for t in trials if t["validation_accuracy"] == best][:1]
     saved = json.loads(spark.read.text(str(tmp_path / "run/model/metadata"))
                        .first()["value"])
-    assert {k: saved["params"][k] for k in rating_model.TUNING_RANGES} == \
-        {k: chosen[0][k] for k in rating_model.TUNING_RANGES}
+    assert saved["model_type"] == model_type
+    assert {k: saved["params"][k] for k in ranges} == {k: chosen[0][k] for k in ranges}
     assert {r["original_rating"] for r in rows} <= set(saved["labels"])
     assert spark.read.csv(str(tmp_path / "run/calibrated_ratings"), header=True).count() == len(rows)
     assert spark.read.text(str(tmp_path / "run/metrics")).count() > 2
