@@ -26,7 +26,7 @@ from ..functions.dates import calendar_columns, cyclical_columns
 from ..functions.scale import scale_index
 from ..functions.text import STOP_WORDS
 from ..operators import metrics as M
-from ..operators.categories import CATEGORY_COLUMNS, apply_categories, fit_categories
+from ..operators.categories import CATEGORY_COLUMNS, apply_categories, encode_categories, fit_categories
 from ..operators.history import history_before, latest_rating
 from ..operators.split import assign_splits
 from ..operators.text_features import fit_vocabulary, term_counts, tfidf_weights
@@ -99,9 +99,7 @@ def company_scalar_features(companies: DataFrame, metrics: DataFrame,
             "days_since_update"]
     newest = prepared.groupBy("company_id").agg(
         F.max_by(F.struct(*kept), F.col("date")).alias("_n")).select("company_id", "_n.*")
-    comp = companies.dropDuplicates(["company_id"]).select("company_id", *CATEGORY_COLUMNS)
-    codes = apply_categories(comp, fit_categories(comp)).select(
-        "company_id", *[f"{c}_code" for c in CATEGORY_COLUMNS])
+    codes = encode_categories(companies)
     hist = history_before(labels.select("company_id", "label_date"), ratings, "label_date")
     out = (labels.join(newest, "company_id", "left")
            .join(codes, "company_id", "left")

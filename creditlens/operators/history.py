@@ -65,18 +65,6 @@ def attach_rating_history(metrics: DataFrame, ratings: DataFrame) -> DataFrame:
         .select("company_id", "date", *HISTORY_COLUMNS)
 
 
-def _daily_actions(ratings: DataFrame) -> DataFrame:
-    """Per company and action date: rated actions, and the day's last non-NULL rating.
-
-    A partial-plus-final aggregate, so a company with very many actions is
-    reduced to at most one row per calendar day before any join.
-    """
-    last_rated = F.max_by(F.col("rating"),
-                          F.when(F.col("rating").isNotNull(), F.col("action_id")))
-    return ratings.groupBy("company_id", F.col("date").alias("_adate")).agg(
-        F.count("rating").alias("_rated"), last_rated.alias("_day_rating"))
-
-
 def history_before(points: DataFrame, ratings: DataFrame, point_date: str = "date") -> DataFrame:
     """Rating history of each (company_id, ``point_date``) row over actions dated strictly before it.
 
@@ -84,34 +72,32 @@ def history_before(points: DataFrame, ratings: DataFrame, point_date: str = "dat
     (latest non-NULL rating before the point).  A point without earlier
     actions gets 0 counts and NULL elsewhere.
 
-    Actions are first reduced to one row per company and day, and to the first
-    date of each distinct (company, rating); points join those on company and
-    keep earlier dates.  Each join is therefore bounded per company by
-    calendar days and distinct ratings, not by the number of actions.
+    Points and actions become one series with a row per company and day, and
+    running totals over it give every point its history without a join.  A
+    partial aggregate builds the series, so a company has at most as many rows
+    in the window as there are calendar days, whatever its number of actions.
     """
-    pts = points.select("company_id", F.col(point_date).alias("_point")).distinct()
-    days = _daily_actions(ratings)
-    before = pts.join(days, "company_id", "inner").filter(F.col("_adate") < F.col("_point"))
-    prior = F.max_by(F.col("_day_rating"),
-                     F.when(F.col("_day_rating").isNotNull(), F.col("_adate")))
-    agg = (before.groupBy("company_id", "_point")
-           .agg(F.sum("_rated").cast("bigint").alias("rating_updates"),
-                F.min("_adate").alias("first_rating_date"),
-                F.max("_adate").alias("last_rating_date"),
-                prior.alias("prior_rating")))
-    firsts = (ratings.filter(F.col("rating").isNotNull())
-              .groupBy("company_id", "rating").agg(F.min("date").alias("_first")))
-    distinct = (pts.join(firsts, "company_id", "inner").filter(F.col("_first") < F.col("_point"))
-                .groupBy("company_id", "_point").agg(F.count(F.lit(1)).alias("unique_ratings")))
-    agg = _with_span(agg)
-    out = (pts.join(agg, ["company_id", "_point"], "left")
-           .join(distinct, ["company_id", "_point"], "left")
-           .withColumns({
-               "rating_updates": F.coalesce("rating_updates", F.lit(0).cast("bigint")),
-               "unique_ratings": F.coalesce("unique_ratings", F.lit(0).cast("bigint")),
-           }))
-    return out.withColumnRenamed("_point", point_date) \
-        .select("company_id", point_date, *HISTORY_COLUMNS, "prior_rating")
+    known = ratings.filter(F.col("company_id").isNotNull() & F.col("date").isNotNull())
+    rated = F.col("rating").isNotNull()
+    # The day on which a company got a rating for the first time counts towards its distinct ratings.
+    firsts = known.filter(rated).groupBy("company_id", "rating").agg(F.min("date").alias("_day"))
+    events = (points.select("company_id", F.col(point_date).alias("_day"), F.lit(True).alias("_point"))
+              .unionByName(known.select("company_id", F.col("date").alias("_day"), F.col("date").alias("_action"),
+                                        F.when(rated, F.struct("action_id", "rating")).alias("_rated")),
+                           allowMissingColumns=True)
+              .unionByName(firsts.select("company_id", "_day", F.lit(1).alias("_new")), allowMissingColumns=True))
+    days = events.groupBy("company_id", "_day").agg(
+        F.max("_point").alias("_point"), F.max("_action").alias("_action"), F.count("_rated").alias("_n"),
+        F.max_by("_rated.rating", "_rated.action_id").alias("_rating"), F.count("_new").alias("_new"))
+    before = Window.partitionBy("company_id").orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
+    series = days.select(
+        "company_id", F.col("_day").alias(point_date), "_point",
+        F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("rating_updates"),
+        F.coalesce(F.sum("_new").over(before), F.lit(0)).alias("unique_ratings"),
+        F.min("_action").over(before).alias("first_rating_date"),
+        F.max("_action").over(before).alias("last_rating_date"),
+        F.last("_rating", ignorenulls=True).over(before).alias("prior_rating"))
+    return _with_span(series.filter("_point")).select("company_id", point_date, *HISTORY_COLUMNS, "prior_rating")
 
 
 def point_in_time_history(metrics: DataFrame, ratings: DataFrame) -> DataFrame:
