@@ -5,29 +5,34 @@ source its whole number of blocks, and each of its shards its part of them.  A
 shard's documents stand in a seeded order, one after another; a seeded run of
 the shard's blocks is taken, on top of whole passes where the quota exceeds the
 shard.
+
+Sources and shards stay distributed tables, so neither has a greatest number.
+The divisor that gives the right number of blocks is found by a few aggregates.
 """
 
 from __future__ import annotations
 
 import heapq
 from collections.abc import Iterator, Sequence
-from hashlib import blake2b
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from creditlens.llm.wordhash import count_words
+from creditlens.operators.ordering import with_position
 from creditlens.session import checkpointed, ship_package
 
 BLOCK_WORDS = 64
-#: Shards of a source: one per so many words, up to the greatest number.  Each shard is sorted by one task.
-SHARD_WORDS = 1 << 18
-MAX_SHARDS = 256
-#: Mixing weights are set by hand; a mix of more sources than this is refused.
-MAX_SOURCES = 100_000
+#: A source has a shard for every so many words.  The documents of a shard are put in order together.
+SHARD_WORDS = 1 << 20
+#: Tables of sources or shards with at most so many rows are broadcast; larger ones are joined by key.
+BROADCAST_ROWS = 100_000
+#: Divisors that one aggregate tries.
+TRIED = 32
 
 
 def sainte_lague(weights: Sequence[float], seats: int, caps: Sequence[int]) -> list[int]:
@@ -56,26 +61,61 @@ def sainte_lague(weights: Sequence[float], seats: int, caps: Sequence[int]) -> l
     return got.tolist()
 
 
-def capped_targets(sizes: Sequence[int], weights: Sequence[float], total: float, most: float) -> list[float]:
-    """Share ``total`` by weight; no share exceeds ``most`` times its size, and the excess is shared again."""
-    targets = [0.0] * len(sizes)
-    open_ = {i for i, (s, w) in enumerate(zip(sizes, weights, strict=True)) if s > 0 and w > 0}
-    left = total
-    while open_:
-        share = left / sum(weights[i] for i in open_)
-        full = {i for i in open_ if share * weights[i] >= most * sizes[i]}
-        for i in full or open_:
-            targets[i] = float(most * sizes[i]) if full else share * weights[i]
-        if not full:
-            break
-        left -= sum(targets[i] for i in full)
-        open_ -= full
-    return targets
+def source_targets(sources: DataFrame, total: float, most: float) -> DataFrame:
+    """``sources`` (``source_size``, ``weight``) with ``target``: their shares of ``total`` by weight.
+
+    No share exceeds ``most`` times its size; the excess is shared again by
+    weight.  Each aggregate raises the words per weight until no further source
+    is full; their number grows with the logarithm of the sizes, not with the sources.
+    """
+    room, share, full = F.col("source_size") * F.lit(float(most)), 0.0, -1
+    while True:
+        is_full = F.lit(share) * F.col("weight") >= room
+        found = sources.agg(F.count_if(is_full).alias("full"), F.sum(F.when(is_full, room)).alias("held"),
+                            F.sum(F.when(~is_full, F.col("weight"))).alias("open")).first()
+        if found.full == full or not found.open:
+            return sources.withColumn("target", F.when(is_full, room).otherwise(F.lit(share) * F.col("weight")))
+        full, share = found.full, (total - (found.held or 0.0)) / found.open
+
 
+def source_seats(sources: DataFrame, seats: int) -> DataFrame:
+    """``sources`` with ``seats``: Sainte-Laguë by ``target``, none above its ``room``, ties by ``__place``.
 
-def _start(seed: int, source: str | None, shard: int, blocks: int) -> int:
-    name = f"{seed}\0{source}\0{source is None}\0{shard}".encode("utf-8", "surrogatepass")
-    return int.from_bytes(blake2b(name, digest_size=8).digest()) % blocks
+    Equals :func:`sainte_lague` for any number of sources.
+    """
+    def given(divisor: float) -> Column:
+        return F.least("room", F.floor(F.col("target") / F.lit(divisor) + 0.5))
+
+    whole = sources.agg(F.sum("target").alias("target"), F.sum(F.when(F.col("target") > 0, F.col("room")))).first()
+    if seats >= (whole[1] or 0):
+        return sources.withColumn("seats", F.when(F.col("target") > 0, F.col("room")).otherwise(0))
+    if seats <= 0:
+        return sources.withColumn("seats", F.lit(0).cast("long"))
+    # Twice the mean target per seat never gives too many seats; look below it for a divisor that gives too many.
+    high = 2 * whole.target / seats
+    low, tried = 0.0, [high / 2 ** (k / 4) for k in range(1, TRIED + 1)]
+    while True:
+        sums = sources.agg(*[F.sum(given(d)) for d in tried]).first()
+        for divisor, n in zip(tried, sums, strict=True):
+            if n > seats:
+                low = divisor
+                break
+            high = divisor
+        if low:
+            # Done once each source has at most one seat more at the lower divisor.
+            if sources.agg(F.max(given(low) - given(high))).first()[0] <= 1 or np.nextafter(low, high) >= high:
+                break
+            tried = [*(high - (high - low) * k / TRIED for k in range(1, TRIED)), low]
+        else:
+            tried = [high / 2 ** k for k in range(1, TRIED + 1)]
+    missing = seats - sources.agg(F.sum(given(high))).first()[0]
+    if not missing:
+        return sources.withColumn("seats", given(high))
+    next_seat = sources.where(given(low) > given(high)).select(
+        "__place", (F.col("target") / (2 * given(high) + 1)).alias("quotient"))
+    lucky = with_position(next_seat, F.desc("quotient"), "__place", name="rank").where(F.col("rank") < missing)
+    return (sources.join(lucky.select("__place", F.lit(1).alias("extra")), "__place", "left")
+            .withColumn("seats", given(high) + F.coalesce("extra", F.lit(0))).drop("extra"))
 
 
 def mix_sources(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), share: float = 1.5, most: int = 2,
@@ -114,36 +154,36 @@ def _measured(docs: DataFrame, keep_text: bool, id_col: str, text_col: str, sour
     return keyed.mapInArrow(measure, schema)
 
 
+def _small(table: DataFrame) -> DataFrame:
+    """The saved ``table``, to be broadcast if it has few rows."""
+    return F.broadcast(table) if table.count() <= BROADCAST_ROWS else table
+
+
 def _mixed(docs: DataFrame, sizes: DataFrame, weights: Sequence[float], share: float, most: int,
            seed: int) -> DataFrame:
     """The measured ``docs`` with ``source_size``, ``target`` and ``taken``; ``sizes`` are the same rows, saved."""
-    spark = docs.sparkSession
-    rows = sizes.groupBy(F.col("__source").alias("source")).agg(F.sum("size").alias("size")).limit(
-        MAX_SOURCES + 1).collect()
-    if len(rows) > MAX_SOURCES:
-        raise ValueError(f"more than {MAX_SOURCES} sources to mix")
-    rows.sort(key=lambda r: (r.source is None, r.source or ""))
-    each = [weights[k % len(weights)] for k in range(len(rows))]
-    targets = capped_targets([r.size for r in rows], each, share * sum(r.size for r in rows), most)
-    sources = F.broadcast(spark.createDataFrame(
-        [(k, r.source, r.size, t, min(MAX_SHARDS, 1 + r.size // SHARD_WORDS))
-         for k, (r, t) in enumerate(zip(rows, targets, strict=True))],
-        "__place long, __name string, source_size long, target double, __shards long"))
+    totals = sizes.groupBy(F.col("__source").alias("__name")).agg(F.sum("size").alias("source_size"))
+    sources = with_position(totals, F.col("__name").isNull(), "__name", name="__place").withColumns({
+        "weight": F.get(F.lit([float(w) for w in weights]), (F.col("__place") % len(weights)).cast("int")),
+        "__shards": 1 + F.floor(F.col("source_size") / SHARD_WORDS)})
+    total = share * (sources.agg(F.sum("source_size")).first()[0] or 0)
+    sources = checkpointed(source_targets(sources, total, most))
+    known = _small(sources.select("__place", "__name", "source_size", "target", "__shards"))
     # Documents without an id are spread by their texts.
     order = F.when(F.col("__id").isNull(), F.xxhash64(F.lit(seed), "__mark")).otherwise(F.xxhash64(F.lit(seed), "__id"))
 
     def dealt(table: DataFrame) -> DataFrame:
-        return (table.join(sources, F.col("__source").eqNullSafe(F.col("__name")))
+        return (table.join(known, F.col("__source").eqNullSafe(F.col("__name")))
                 .withColumn("__order", order).withColumn("__shard", F.pmod(F.xxhash64("__order"), "__shards")))
 
-    shards = [tuple(r) for r in dealt(sizes).groupBy("__place", "__shard").agg(F.sum("size"))
-              .orderBy("__place", "__shard").collect()]
-    runs = spark.createDataFrame(_runs(shards, targets, [r.source for r in rows], most, seed),
-                                 "__place long, __shard long, __passes long, __low long, __high long, __wrapped long")
+    shards = checkpointed(dealt(sizes).groupBy("__place", "__shard").agg(F.sum("size").alias("words")).withColumn(
+        "blocks", F.when(F.col("words") > 0, F.greatest(F.lit(1), F.round(F.col("words") / BLOCK_WORDS)))
+        .otherwise(0).cast("long")))
+    runs = _small(checkpointed(_runs(sources, shards, most, seed)))
     before = Window.partitionBy("__place", "__shard").orderBy("__order", "__id", "size", "__mark").rowsBetween(
         Window.unboundedPreceding, 0)
     placed = (dealt(docs).withColumn("__end", F.sum("size").over(before))
-              .withColumn("__begin", F.col("__end") - F.col("size")).join(F.broadcast(runs), ["__place", "__shard"]))
+              .withColumn("__begin", F.col("__end") - F.col("size")).join(runs, ["__place", "__shard"]))
 
     def overlap(low, high):
         return F.greatest(F.lit(0), F.least("__end", high) - F.greatest("__begin", low))
@@ -153,29 +193,31 @@ def _mixed(docs: DataFrame, sizes: DataFrame, weights: Sequence[float], share: f
     return placed.withColumn("taken", taken.cast("long"))
 
 
-def _runs(shards: list[tuple], targets: list[float], names: list, most: int, seed: int) -> list[tuple]:
+def _runs(sources: DataFrame, shards: DataFrame, most: int, seed: int) -> DataFrame:
     """Per shard: whole passes, and the run of words taken once more (``wrapped`` words from the start again)."""
-    blocks = [max(1, round(size / BLOCK_WORDS)) if size else 0 for _, _, size in shards]
-    room = [0] * len(targets)
-    for (place, _, _), n in zip(shards, blocks, strict=True):
-        room[place] += most * n
-    seats = sainte_lague(targets, round(sum(targets) / BLOCK_WORDS), room)
-    found = []
-    for place in range(len(targets)):
-        own = [k for k, s in enumerate(shards) if s[0] == place]
-        quota = sainte_lague([shards[k][2] for k in own], seats[place], [most * blocks[k] for k in own])
-        for k, q in zip(own, quota, strict=True):
-            _, shard, size = shards[k]
-            if not size:
-                found.append((place, shard, 0, 0, 0, 0))
-                continue
-            n = blocks[k]
-            passes, extra = divmod(q, n)
-            start = _start(seed, names[place], shard, n)
-            stop = start + extra
-            found.append((place, shard, passes, start * size // n, min(stop, n) * size // n,
-                          max(0, stop - n) * size // n))
-    return found
+    room = shards.groupBy("__place").agg((most * F.sum("blocks")).alias("room"), F.count("*").alias("own_shards"))
+    sources = checkpointed(sources.select("__place", "target").join(room, "__place"))
+    blocks = round((sources.agg(F.sum("target")).first()[0] or 0) / BLOCK_WORDS)
+    seated = shards.join(source_seats(sources, blocks).select("__place", "seats", "own_shards"), "__place")
+
+    def share_out(own: pd.DataFrame) -> pd.DataFrame:
+        own = own.sort_values("__shard")
+        return own.assign(quota=sainte_lague(own["words"], int(own["seats"].iloc[0]), most * own["blocks"]))
+
+    # A source of a single shard needs no sharing.  The others are tables of one row per SHARD_WORDS words.
+    several = seated.where("own_shards > 1").withColumn("quota", F.col("seats"))
+    quotas = seated.where("own_shards = 1").withColumn("quota", F.col("seats")).unionByName(
+        several.groupBy("__place").applyInPandas(share_out, several.schema))
+    n = F.greatest("blocks", F.lit(1))
+    start = F.pmod(F.xxhash64(F.lit(seed), "__place", "__shard"), n)
+    stop = start + F.col("quota") % n
+
+    def words(block: Column) -> Column:
+        return F.floor(block * F.col("words") / n)
+
+    return quotas.select("__place", "__shard", F.floor(F.col("quota") / n).alias("__passes"), words(start).alias("__low"),
+                         words(F.least(stop, n)).alias("__high"),
+                         words(F.greatest(F.lit(0), stop - n)).alias("__wrapped"))
 
 
 def with_mix(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), share: float = 1.5, most: int = 2,

@@ -8,9 +8,10 @@ import textwrap
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from creditlens.llm.licenses import known_texts, scan_licenses
-from creditlens.llm.mixing import capped_targets, mix_sources, sainte_lague, with_mix
+from creditlens.llm.mixing import mix_sources, sainte_lague, source_seats, source_targets, with_mix
 from creditlens.llm.quality import learn_rules
 from creditlens.llm.toxicity import fit_chain, with_toxicity
 from creditlens.llm.url_lists import listed_captures
@@ -30,9 +31,53 @@ def test_seats_go_to_the_highest_quotients():
         assert sainte_lague(weights, seats, caps) == got
 
 
-def test_excess_over_the_cap_is_shared_again():
+def capped_targets(sizes, weights, total, most):
+    """Share by weight, fill the sources whose share is above their cap, and share the rest again."""
+    targets, open_ = [0.0] * len(sizes), {k for k, s in enumerate(sizes) if s > 0}
+    while open_:
+        share = (total - sum(targets)) / sum(weights[k] for k in open_)
+        full = {k for k in open_ if share * weights[k] >= most * sizes[k]}
+        if not full:
+            for k in open_:
+                targets[k] = share * weights[k]
+            break
+        for k in full:
+            targets[k] = float(most * sizes[k])
+        open_ -= full
+    return targets
+
+
+def test_excess_over_the_cap_is_shared_again(spark):
+    draw = random.Random(6)
+    cases = [([10, 100, 100, 0], [5, 2, 1, 5], 315), ([], [], 0), ([0, 0], [5, 2], 0)]
+    for n in (3, 40):
+        sizes = [int(10 ** draw.uniform(0, 6)) for _ in range(n)]
+        cases.append((sizes, [(5, 2, 1)[k % 3] for k in range(n)], 1.5 * sum(sizes)))
+    for sizes, weights, total in cases:
+        rows = spark.createDataFrame([(k, *r) for k, r in enumerate(zip(sizes, map(float, weights)))],
+                                     "k int, source_size long, weight double")
+        found = [r.target for r in source_targets(rows, total, 2).orderBy("k").collect()]
+        assert found == pytest.approx(capped_targets(sizes, weights, total, 2))
     assert capped_targets([10, 100, 100, 0], [5, 2, 1, 5], 315, 2) == pytest.approx([20, 590 / 3, 295 / 3, 0])
-    assert capped_targets([], [], 0, 2) == []
+
+
+def test_seats_of_a_table_go_to_the_highest_quotients(spark):
+    draw = random.Random(7)
+    for n, seats in ((1, 5), (5, 17), (60, 40), (60, 0), (60, 10**6), (60, 900)):
+        weights = [draw.choice([0.0, 1.0, 2.0, 3.5, 10.0, 5300.0]) for _ in range(n)]
+        caps = [draw.randint(0, 400) for _ in range(n)]
+        rows = spark.createDataFrame(list(zip(range(n), weights, caps)), "__place long, target double, room long")
+        found = [r.seats for r in source_seats(rows, seats).orderBy("__place").collect()]
+        assert found == sainte_lague(weights, seats, caps)
+
+
+def test_very_many_sources(spark):
+    docs = spark.range(200_000).select(
+        F.col("id").alias("doc_id"), F.format_string("site-%06d", "id").alias("source"),
+        F.expr("repeat('w ', cast(100 + id % 150 as int))").alias("text"))
+    found = mix_sources(docs).agg(F.count("*").alias("n"), F.sum("taken").alias("taken"), F.sum("target").alias("target"),
+                                  F.max(F.abs(F.col("taken") - F.col("target"))).alias("off")).first()
+    assert found.n == 200_000 and abs(found.taken / found.target - 1) < 0.02 and found.off < 130
 
 
 def test_each_source_is_taken_near_its_target(spark):
