@@ -1,9 +1,10 @@
 """WARC archives of web pages: a writer, and a reader that recovers what damage leaves.
 
-Each record is a gzip member of its own.  Where a member, a header, a length or
-a digest fails its check, the reader looks for the next place where a valid
-member or an uncompressed version line starts, goes on from there, and reports
-the bytes between as quarantined.  Files are opened through pyarrow's file
+The writer makes each record a gzip member of its own.  The reader also takes
+members with several records, as in archives that were compressed whole.  Where a
+member, a header, a length or a digest fails its check, the reader looks for the
+next place where a valid member or an uncompressed version line starts, goes on
+from there, and reports the bytes between as quarantined.  Files are opened through pyarrow's file
 systems, so they may lie in any store that these reach.
 """
 
@@ -23,11 +24,12 @@ from pyspark.sql import functions as F
 
 from creditlens.session import checkpointed, fresh_folder, ship_package
 
-#: A writer starts a new file after so many bytes; a reader holds one file in memory.
+#: A writer starts a new file after so many bytes; a reader holds one file and one unpacked member in memory.
 ARCHIVE_BYTES = 64 << 20
 _FEED = 1 << 16
 _STATUS = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n\r\n"
 _START = re.compile(rb"\x1f\x8b\x08|WARC/1\.[01]\r\n")
+_VERSION = re.compile(rb"WARC/1\.[01]\r\n")
 _PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 
@@ -40,6 +42,43 @@ def payload_digest(payload: bytes) -> str:
     return base64.b32encode(hashlib.sha1(payload).digest()).decode()
 
 
+def _digest(label: str) -> tuple[str, bytes] | None:
+    """Algorithm and value of a digest field; None if its algorithm or encoding isn't known.
+
+    Writers use base32 or hexadecimal digits, in either case; without an algorithm it is SHA-1.
+    """
+    algorithm, _, value = label.rpartition(":")
+    name = algorithm.lower().replace("-", "") or "sha1"
+    if name not in ("md5", "sha1", "sha256", "sha512"):
+        return None
+    size = hashlib.new(name).digest_size
+    try:
+        if len(value) == 2 * size:
+            return name, bytes.fromhex(value)
+        digits = value.rstrip("=").upper()
+        found = base64.b32decode(digits + "=" * (-len(digits) % 8))
+    except ValueError:
+        return None
+    return (name, found) if len(found) == size else None
+
+
+def _differs(label: str, content: bytes) -> bool:
+    known = _digest(label)
+    return known is not None and hashlib.new(known[0], content).digest() != known[1]
+
+
+def _bare_digest(label: str) -> str | None:
+    """A SHA-1 digest field as ``payload_digest`` writes it; others as they are."""
+    known = _digest(label)
+    return base64.b32encode(known[1]).decode() if known and known[0] == "sha1" else label or None
+
+
+def _payload(fields: dict[str, str], block: bytes) -> bytes:
+    """What follows the HTTP header; the whole block of a response without one."""
+    http = fields.get("content-type", "application/http").lower().startswith("application/http")
+    return block.partition(b"\r\n\r\n")[2] if http else block
+
+
 def record(page_id: int | None, url: str | None, payload: bytes, refers_to: int | None, date: str) -> bytes:
     """A response record or, with ``refers_to``, a revisit record that leaves the payload out."""
     body = _STATUS if refers_to is not None else _STATUS + payload
@@ -89,35 +128,55 @@ def _parse(data: bytes, at: int) -> tuple[dict[str, str], bytes, int]:
     if data[end:end + 4] != b"\r\n\r\n":
         raise Damaged("the block has another length")
     block = data[stop + 4:end]
-    digest = fields.get("warc-payload-digest", "").removeprefix("sha1:")
-    if fields.get("warc-type") == "response" and digest:
-        if payload_digest(block.partition(b"\r\n\r\n")[2]) != digest:
+    if _differs(fields.get("warc-block-digest", ""), block):
+        raise Damaged("the block has another digest")
+    # Some writers take the digest of a payload before, others after its transfer encoding: no sign of damage.
+    encoded = re.search(rb"(?im)^transfer-encoding:", block.partition(b"\r\n\r\n")[0])
+    if fields.get("warc-type") == "response" and not encoded:
+        if _differs(fields.get("warc-payload-digest", ""), _payload(fields, block)):
             raise Damaged("the payload has another digest")
     return fields, block, end + 4
 
 
-def salvage(data: bytes) -> Iterator[tuple[int, int, dict[str, str] | None, bytes, str]]:
-    """(start, end, fields, block, reason) of each record, and of each gap, where ``fields`` is None."""
+def _unpacked(content: bytes) -> Iterator[tuple[dict[str, str] | None, bytes, str]]:
+    """Records and gaps of a member's content; content without any record is damage of the member."""
+    for start, end, fields, block, reason in salvage(content, packed=False):
+        if fields is None:
+            if end - start == len(content):
+                raise Damaged(reason)
+            reason = f"bytes {start} to {end} of the unpacked member: {reason}"
+        yield fields, block, reason
+
+
+def salvage(data: bytes, packed: bool = True) -> Iterator[tuple[int, int, dict[str, str] | None, bytes, str]]:
+    """(start, end, fields, block, reason) of each record, and of each gap, where ``fields`` is None.
+
+    Records and gaps within a gzip member have the start and end of the member.
+    With ``packed`` false, no gzip members are looked for.
+    """
     at, lost, reason = 0, None, ""
     while at < len(data):
         try:
-            if data.startswith(b"\x1f\x8b", at):
+            if packed and data.startswith(b"\x1f\x8b", at):
                 content, end = _member(data, at)
-                fields, block, used = _parse(content, 0)
-                if used != len(content):
-                    raise Damaged("the member holds more than a record")
+                found = _unpacked(content)
             else:
                 fields, block, end = _parse(data, at)
+                found = iter([(fields, block, "")])
+            first = next(found, None)
         except Damaged as error:
             if lost is None:
                 lost, reason = at, str(error)
-            following = _START.search(data, at + 1)
+            following = (_START if packed else _VERSION).search(data, at + 1)
             at = following.start() if following else len(data)
             continue
         if lost is not None:
             yield lost, at, None, b"", reason
             lost = None
-        yield at, end, fields, block, ""
+        if first:
+            yield at, end, *first
+            for each in found:
+                yield at, end, *each
         at = end
     if lost is not None:
         yield lost, len(data), None, b"", reason
@@ -176,7 +235,7 @@ def write_archives(pages: DataFrame, id_col: str = "page_id", url_col: str = "ur
 def read_archives(files: DataFrame) -> DataFrame:
     """Read the files in column ``path``: a row per record and per quarantined gap.
 
-    Columns: ``path``, ``start`` and ``end`` (bytes in the file), ``problem`` (null
+    Columns: ``path``, ``start`` and ``end`` (bytes in the file; of the whole member for its records), ``problem`` (null
     for a record), ``page_id``, ``url``, ``record_type``, ``payload`` (null for
     revisits), ``payload_bytes``, ``payload_digest`` and ``refers_to``; for gaps the
     last seven are null.  An empty file gives no row.
@@ -200,13 +259,13 @@ def read_archives(files: DataFrame) -> DataFrame:
                     if fields is None:
                         rows.append({"path": path, "start": start, "end": end, "problem": problem})
                         continue
-                    payload = block.partition(b"\r\n\r\n")[2] if fields.get("warc-type") == "response" else None
+                    payload = _payload(fields, block) if fields.get("warc-type") == "response" else None
                     known = number(fields.get("x-payload-length"))
                     rows.append({
                         "path": path, "start": start, "end": end, "page_id": number(fields.get("x-page-id")),
                         "url": fields.get("warc-target-uri"), "record_type": fields.get("warc-type"),
                         "payload": payload, "payload_bytes": known if payload is None else len(payload),
-                        "payload_digest": fields.get("warc-payload-digest", "").removeprefix("sha1:") or None,
+                        "payload_digest": _bare_digest(fields.get("warc-payload-digest", "")),
                         "refers_to": number(fields.get("x-refers-to-page-id"))})
                     held += len(block)
                     if held >= 1 << 23:

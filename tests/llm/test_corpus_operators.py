@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import base64
 import datetime
+import gzip
+import hashlib
 import random
 import textwrap
 
@@ -173,6 +176,41 @@ def test_salvage_recovers_records_after_damage():
     assert b"".join(data[a:b] for a, b, *_ in found) == data
 
 
+def test_records_that_share_a_gzip_member():
+    """Made-up archive compressed as a whole, with and without garbage between its records."""
+    parts = [record(k, f"u{k}", f"page {k}".encode() * 9, None, "d") for k in range(4)]
+    whole = gzip.compress(b"".join(parts))
+    single = gzip.compress(record(9, "u9", b"last", None, "d"))
+    found = list(salvage(whole + gzip.compress(b"") + single))
+    assert [f[2]["x-page-id"] for f in found] == ["0", "1", "2", "3", "9"]
+    assert {f[:2] for f in found[:4]} == {(0, len(whole))}
+    damaged = gzip.compress(parts[0] + b"\x1f\x8b noise" + parts[1] + parts[2][:-30] + parts[3])
+    found = list(salvage(b"junk" + damaged + single))
+    assert [f[2] and f[2]["x-page-id"] for f in found] == [None, "0", None, "1", None, "3", "9"]
+    assert found[0][:2] == (0, 4) and {f[:2] for f in found[1:6]} == {(4, 4 + len(damaged))}
+    assert "no version line" in found[2][4] and str(len(parts[0])) in found[2][4]
+    lost = gzip.compress(b"no record at all")
+    assert [(f[0], f[1], f[2]) for f in salvage(lost)] == [(0, len(lost), None)]
+
+
+def test_digests_of_other_writers(tmp_path, spark):
+    payload = b"<p>text</p>"
+    sha1, sha256 = hashlib.sha1(payload), hashlib.sha256(payload)
+    own = payload_digest(payload)
+    forms = [own, f"sha1:{own.lower()}", f"SHA-1:{sha1.hexdigest()}", f"sha1:{sha1.hexdigest().upper()}",
+             f"sha256:{sha256.hexdigest()}", f"sha-256:{base64.b32encode(sha256.digest()).decode()}",
+             "xxh3:0123456789abcdef", "sha1:of another length"]
+    plain = record(1, "u", payload, None, "d")
+    variants = [plain.replace(f"sha1:{own}".encode(), form.encode()) for form in forms]
+    assert all(f[2] is not None for f in salvage(b"".join(variants)))
+    for k, variant in enumerate(variants):
+        (found,) = salvage(variant.replace(b"<p>text", b"<p>tent"))
+        assert (found[2] is None) == (k < 6)
+    (tmp_path / "a.warc").write_bytes(b"".join(variants))
+    rows = read_archives(spark.createDataFrame([(f"file://{tmp_path}/a.warc",)], "path string")).collect()
+    assert [r.payload_digest for r in rows] == [own] * 4 + forms[4:6] + forms[6:7] + forms[7:]
+
+
 def test_notices_are_confirmed_by_their_telling_words(spark):
     texts = ["Some words. Released under the MIT License. More words.", "This is released under the MIT license",
              "Licensed under CC BY-NC 4.0.", "Licensed under CC BY 4.0.", "Licensed under the Foo License, version 9.",
