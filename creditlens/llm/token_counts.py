@@ -3,7 +3,8 @@
 The vocabulary is a trie.  When the next byte leaves the trie, a failure link
 leads to the state after the tokens that are certain by then, and their number
 was counted beforehand.  So each byte is read once, however long the tokens are.
-All different words of a batch go through the automaton side by side.
+All different words of a batch go through the automaton side by side, until only
+a few long ones are left; these are read one after another.
 """
 
 from __future__ import annotations
@@ -12,6 +13,7 @@ import base64
 import os
 from collections import deque
 from collections.abc import Iterable, Iterator
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +25,8 @@ from creditlens.session import ship_package
 
 #: Text that is counted at once; equal words within it are counted once.
 COUNT_BYTES = 4 << 20
+#: With fewer words than this left, a plain loop over their bytes is faster than array steps.
+FEW_WORDS = 100
 
 
 def read_vocabulary(path: str | None = None) -> list[bytes]:
@@ -77,6 +81,23 @@ class MatchAutomaton:
             count[at] += self.popped[state[at]]
             state[at] = self.fail[state[at]]
 
+    @cached_property
+    def _plain(self) -> tuple[dict[int, int], list[int], list[int]]:
+        """Edges, failure links and popped tokens for the plain loop."""
+        return (dict(zip(self.keys.tolist(), self.children.tolist(), strict=True)), self.fail.tolist(),
+                self.popped.tolist())
+
+    def _read_rest(self, state: int, rest: bytes) -> tuple[int, int]:
+        """The state after ``rest``, and the tokens popped on the way."""
+        edges, fail, popped = self._plain
+        count = 0
+        for byte in rest:
+            while (following := edges.get(state << 8 | byte)) is None:
+                count += popped[state]
+                state = fail[state]
+            state = following
+        return state, count
+
     def count(self, data: np.ndarray, start: np.ndarray, end: np.ndarray, lead: bytes = b"") -> np.ndarray:
         """Number of tokens of each range of ``data``, with ``lead`` before it."""
         state, count = np.zeros(len(start), np.int64), np.zeros(len(start), np.int64)
@@ -86,6 +107,11 @@ class MatchAutomaton:
             self._read(state, count, np.arange(len(start)), np.full(len(start), byte, np.int64))
         for k in range(int(length[0]) if len(length) else 0):
             at = order[:np.searchsorted(-length, -k)]
+            if len(at) < FEW_WORDS:
+                for i in at:
+                    state[i], popped = self._read_rest(int(state[i]), data[start[i] + k:end[i]].tobytes())
+                    count[i] += popped
+                break
             self._read(state, count, at, data[start[at] + k].astype(np.int64))
         return count + self.rest[state]
 

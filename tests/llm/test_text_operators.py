@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import re
+import time
 from collections import Counter
 
 import numpy as np
@@ -219,6 +220,24 @@ def test_token_counts_equal_greedy_matching(docs, texts):
         (str(k), len(words(t)), sum(greedy(b" " + w.encode()) for w in words(t))) for k, t, _ in texts)
 
 
+def test_long_words_are_counted_like_short_ones(monkeypatch):
+    """Made-up words: array steps and the plain loop agree, and ten megabytes without a blank take seconds."""
+    draw = np.random.default_rng(3)
+    automaton = MatchAutomaton([b"a" * 7, b"ab", b"abab", b"ba", b"bbb", b" a", b"aab"])
+    data = draw.choice(np.frombuffer(b"aaab", np.uint8), 3000)
+    start = np.arange(0, 3000, 20)
+    end = np.minimum(start + draw.integers(0, 400, len(start)), 3000)
+    found = []
+    for few in (0, 60, 10**6):
+        monkeypatch.setattr("creditlens.llm.token_counts.FEW_WORDS", few)
+        found.append(automaton.count(data, start, end, b" ").tolist())
+    assert found[0] == found[1] == found[2]
+    began = time.monotonic()
+    size = 10_000_000
+    assert automaton.count(np.full(size, ord("a"), np.uint8), np.array([0]), np.array([size])) == [size // 7 + size % 7]
+    assert time.monotonic() - began < 60
+
+
 def test_compression_decides_which_license_a_block_names(monkeypatch):
     """Made-up notices: all templates are ranked by reduction, and without a ranking no license is found."""
     import zstandard
