@@ -67,6 +67,20 @@ def test_plans_have_no_python_and_no_global_window(spark, sf001, name):
     assert "Window [" not in plan or "Exchange SinglePartition" not in plan
 
 
+def test_combined_news_lists_are_joined_once_and_never_sorted(spark, sf001):
+    plan = jobs.combine_data(spark, sf001)._jdf.queryExecution().executedPlan().toString().splitlines()
+    lists = next(i for i, line in enumerate(plan) if "collect_list" in line)
+    depth = re.search(r"\w", plan[lists]).start()
+    above = []
+    for line in reversed(plan[:lists]):
+        at = re.search(r"\w", line).start() if re.search(r"\w", line) else depth
+        if at < depth:
+            above.append(line.strip(" :+-"))
+            depth = at
+    assert sum("Join" in line for line in above) == 1
+    assert not any(line.startswith(("Sort", "Exchange")) for line in above)
+
+
 def test_prompts_hold_topics_tags_and_text(spark, odd):
     from creditlens.functions.replies import TOPICS
     from creditlens.sources import tables
