@@ -9,21 +9,25 @@ from ..sources import tables
 from ..streaming import streams, upsert
 
 
-def _is_single_file(spark: SparkSession, path: str, schema) -> bool:
+#: Micro-batches that a table is read in, about; a batch has costs of its own, whatever it holds.
+BATCHES = 8
+
+
+def _is_single_file(files: list[str], path: str) -> bool:
     """True when ``path`` names one Parquet file rather than a folder of part files.
 
     Decided from Spark's own listing, so it works on any Hadoop file system.
     """
-    files = spark.read.schema(schema).parquet(path).inputFiles()
     name = "/" + path.rstrip("/").rsplit("/", 1)[-1]
     return len(files) == 1 and files[0].rstrip("/").endswith(name)
 
 
-def _stream(spark: SparkSession, base: str, name: str, files_per_batch: int = 1) -> DataFrame:
+def _stream(spark: SparkSession, base: str, name: str) -> DataFrame:
     schema = tables.SCHEMAS[name]
     path = tables.table_path(base, name)
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
-    if _is_single_file(spark, path, schema):
+    files = spark.read.schema(schema).parquet(path).inputFiles()
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", -(-len(files) // BATCHES) or 1)
+    if _is_single_file(files, path):
         # A single-file table: stream its folder, keeping only that file.
         parent, file_name = path.rstrip("/").rsplit("/", 1)
         raw = reader.option("pathGlobFilter", file_name).parquet(parent)

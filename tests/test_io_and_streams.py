@@ -88,6 +88,16 @@ def test_topic_stream_resumes(spark, odd, tmp_path):
     assert spark_rows(resumed, cols) == spark_rows(batch, cols)
 
 
+def test_many_files_arrive_in_few_batches(spark, odd, tmp_path):
+    src, state = tmp_path / "tables", str(tmp_path / "state")
+    replies = tables.read_table(spark, odd, "topic_replies")
+    replies.repartition(20).write.parquet(str(src / "topic_replies.parquet"))
+    found = streaming_jobs.stream_topic_classification(spark, str(src), folder=state)
+    batch = jobs.classify_topics(spark, odd)
+    assert spark_rows(found, batch.columns) == spark_rows(batch, batch.columns)
+    assert spark.read.parquet(f"{state}/table/_versions").count() <= streaming_jobs.BATCHES
+
+
 def test_loaders_bind_by_name_and_keep_extras(spark, tmp_path):
     # Made-up rating rows written with columns in another order plus an extra column.
     df = spark.createDataFrame(
