@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -34,3 +35,20 @@ def test_tuned_run_saves_the_chosen_model(spark, sf001, tmp_path, monkeypatch, m
     assert {r["original_rating"] for r in rows} <= set(saved["labels"])
     assert spark.read.csv(str(tmp_path / "run/calibrated_ratings"), header=True).count() == len(rows)
     assert spark.read.text(str(tmp_path / "run/metrics")).count() > 2
+
+
+def test_boosted_trials_fill_the_cores(spark, sf001, monkeypatch):
+    workers = []
+
+    class Pool(ThreadPoolExecutor):
+        def __init__(self, max_workers):
+            workers.append(max_workers)
+            super().__init__(max_workers)
+
+    # The training rows lie in more partitions than there are cores, but a trial takes one task.
+    monkeypatch.setattr(rating_model, "TRAINING_ROWS", 10)
+    monkeypatch.setattr(rating_model, "ThreadPoolExecutor", Pool)
+    monkeypatch.setitem(rating_model.TUNING_RANGES, "boosted_trees",
+                        rating_model.TUNING_RANGES["boosted_trees"] | {"num_rounds": (2, 3)})
+    assert modeling.tune_boosted_trees(spark, sf001, n_trials=2).count() == 2
+    assert workers == [spark.sparkContext.defaultParallelism]
