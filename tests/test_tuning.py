@@ -52,3 +52,11 @@ def test_boosted_trials_fill_the_cores(spark, sf001, monkeypatch):
                         rating_model.TUNING_RANGES["boosted_trees"] | {"num_rounds": (2, 3)})
     assert modeling.tune_boosted_trees(spark, sf001, n_trials=2).count() == 2
     assert workers == [spark.sparkContext.defaultParallelism]
+
+
+def test_tasks_of_a_forest_grow_slower_than_its_rows(spark, monkeypatch):
+    for name, value in (("TRAINING_ROWS", 1), ("SMALL_TASKS", 3), ("MORE_ROWS", 50)):
+        monkeypatch.setattr(rating_model, name, value)
+    rows = spark.range(100).withColumnRenamed("id", "company_id")
+    assert rating_model._stable_order(rows).rdd.getNumPartitions() == 6
+    assert rating_model._stable_order(rows.limit(2)).rdd.getNumPartitions() == 3
