@@ -33,7 +33,8 @@ def company_sentiment_stream(logits: DataFrame, news: DataFrame) -> DataFrame:
                           cols["confidence"].alias("confidence")) \
         .filter(F.col("sentiment").isNotNull())
     owners = checkpointed(distinct_articles(news.select("article_id", "company_id")))  # once, not per batch
-    return aggregate_sentiment(labels.join(owners, "article_id", "inner")) \
+    # A broadcast would send all articles through the driver in every batch.
+    return aggregate_sentiment(labels.join(owners.hint("merge"), "article_id", "inner")) \
         .select("company_id", *FEATURE_COLUMNS)
 
 

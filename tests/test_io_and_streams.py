@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from creditlens.plans import jobs, streaming_jobs
 from creditlens.sources import tables
+from creditlens.streaming import streams
 from helpers import spark_rows
 
 
@@ -98,6 +99,14 @@ def test_many_files_arrive_in_few_batches(spark, odd, tmp_path):
     assert spark.read.parquet(f"{state}/table/_versions").count() <= streaming_jobs.BATCHES
 
 
+def test_articles_of_a_sentiment_stream_are_not_broadcast(spark, odd, tmp_path):
+    query = streams.start_company_sentiment(streaming_jobs._stream(spark, odd, "sentiment_logits"),
+                                            tables.read_table(spark, odd, "news_articles"), str(tmp_path / "t"), str(tmp_path / "c"))
+    query.awaitTermination()
+    plan = query._jsq.explainInternal(False)
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_loaders_bind_by_name_and_keep_extras(spark, tmp_path):
     # Made-up rating rows written with columns in another order plus an extra column.
     df = spark.createDataFrame(
