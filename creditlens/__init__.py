@@ -2,7 +2,7 @@
 
 Loads issuer profiles, news, quarterly financials and rating actions; builds
 numeric, calendar, rating-history and TF-IDF features; trains and evaluates
-rating classifiers with MLlib; enriches news with sentiment and topics from
+rating classifiers; enriches news with sentiment and topics from
 user-supplied models; and moves ratings by industry, market and sentiment
 rules.  Every step is a DataFrame transformation planned by Catalyst.
 """
