@@ -1,12 +1,11 @@
 """Align the tokens of two tokenizers over the same text, byte for byte.
 
-One tokenizer is byte-level, the other has pieces with byte fallback.  Their own
-spans (characters of one, bytes of the other) give coarse cuts.  Where several
-tokens share a character, the bytes that the tokens stand for tell where each
-of them ends.  Places where a token of both ends cut the text into groups.
+One tokenizer is byte-level, the other has pieces with byte fallback.  The bytes that
+the tokens stand for have to give back the text, and so tell where each of them
+ends, also inside a character.  Places where a token of both ends cut the text into groups.
 
 Both tokenizers treat the words of a text separately, so each different word is
-aligned once for many texts.
+aligned once for the texts at hand, and frequent ones are remembered.
 """
 
 from __future__ import annotations
@@ -14,13 +13,15 @@ from __future__ import annotations
 import json
 import os
 import re
+from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain
+from itertools import chain, pairwise
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -29,7 +30,7 @@ from creditlens.session import checkpointed, ship_package
 #: A space between two other characters: neither tokenizer has a token across it.
 BETWEEN_WORDS = re.compile(r"(?<=\S) (?=\S)")
 #: Words that are aligned at once, words that a worker remembers, and the longest that it remembers.
-TOGETHER, REMEMBERED, LONGEST = 150, 600_000, 100
+TOGETHER, REMEMBERED, LONGEST = 150, 300_000, 100
 #: Characters of text whose results are sent on at once.
 SENT_CHARS = 2 << 20
 BLANK = "▁"
@@ -59,13 +60,6 @@ def byte_characters() -> dict[str, int]:
     return {chr(b): b for b in shown} | {chr(0x100 + k): b for k, b in enumerate(hidden)}
 
 
-def _ends(coarse: np.ndarray, whole: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    """Where each token ends: its span's end, or, inside a character, so many bytes after the last such end."""
-    total = np.cumsum(lengths)
-    last = np.maximum.accumulate(np.where(whole, np.arange(len(whole)), -1))
-    return total + np.where(last >= 0, coarse[last] - total[last], 0)
-
-
 class TokenAligner:
     """Aligns texts; ``words`` remembers what became of the words so far."""
 
@@ -80,8 +74,7 @@ class TokenAligner:
         tokens = [self.first.id_to_token(k) or "" for k in range(self.first.get_vocab_size())]
         self.first_bytes = [bytes(characters[c] for c in t) if all(c in characters for c in t) else t.encode() for t in tokens]
         pieces = [self.second.id_to_piece(k) for k in range(self.second.get_piece_size())]
-        self.fallback = np.array([self.second.is_byte(k) for k in range(len(pieces))])
-        self.second_bytes = [bytes([int(p[3:5], 16)]) if self.fallback[k] else p.replace(BLANK, " ").encode()
+        self.second_bytes = [bytes([int(p[3:5], 16)]) if self.second.is_byte(k) else p.replace(BLANK, " ").encode()
                              for k, p in enumerate(pieces)]
         self.first_lengths, self.second_lengths = (np.array([len(b) for b in t]) for t in (self.first_bytes, self.second_bytes))
         #: Ids as text: of the first with a comma, the same with the mark after its last token in a group, then the second's.
@@ -91,6 +84,7 @@ class TokenAligner:
         self.by_word = (split.get("type") == "ByteLevel" and split.get("use_regex", True) and not settings.get("normalizer")
                         and not any(BLANK in p.lstrip(BLANK) for p in pieces))
         self.words: dict[str, tuple | None] = {}
+        self.frequent: set[str] = set()
 
     def tokens(self, text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray] | None:
         """Ids and ends of both tokenizers' tokens, in bytes of the text with a space before it.
@@ -98,19 +92,13 @@ class TokenAligner:
         None if the tokens of either don't give back these bytes.
         """
         data = f" {text}".encode()
-        found = self.first.encode(f" {text}", add_special_tokens=False)
-        pieces = self.second.encode(text, return_type="proto").pieces
-        a, b = found.ids, [p.id for p in pieces]
+        a = self.first.encode(f" {text}", add_special_tokens=False).ids
+        b = self.second.encode(text)
         if (b"".join(map(self.first_bytes.__getitem__, a)) != data
                 or b"".join(map(self.second_bytes.__getitem__, b)) != data):
             return None
         a, b = np.array(a), np.array(b)
-        at = np.append(np.flatnonzero((np.frombuffer(data, np.uint8) & 0xC0) != 0x80), len(data))
-        spans = np.fromiter(chain.from_iterable(found.offsets), np.int64, 2 * len(a)).reshape(-1, 2)
-        whole = np.append(spans[1:, 0] >= spans[:-1, 1], True)  # else the next token goes on with the same character
-        ends = np.array([p.end for p in pieces], np.int64) + 1
-        return (a, _ends(at[spans[:, 1]], whole, self.first_lengths[a]),
-                b, _ends(ends, ~self.fallback[b], self.second_lengths[b]))
+        return a, np.cumsum(self.first_lengths[a]), b, np.cumsum(self.second_lengths[b])
 
     def align(self, words: list[str]) -> list[tuple | None]:
         """For each word: both numbers of tokens (the first's times 2^32), groups as text, and links.
@@ -131,34 +119,40 @@ class TokenAligner:
         names = list(map(self.names.__getitem__, names))
         links = (a[a_last] * n_second + b[b_last]).astype(np.uint32 if self._small() else np.uint64)
         ends = np.cumsum([len(w.encode()) + 1 for w in words])
-        of_a, of_b, of_cuts = (np.append(0, np.searchsorted(x, ends, "right")).tolist() for x in (a_ends, b_ends, cuts))
-        out, width, data = [], links.itemsize, links.tobytes()
-        for k in range(len(words)):
-            i, j, m, n, p, q = of_a[k], of_a[k + 1], of_b[k], of_b[k + 1], of_cuts[k], of_cuts[k + 1]
-            out.append((j - i << 32 | n - m, "".join(names[i + m:j + n]), data[p * width:q * width]))
-        return out
+        of_a, of_b, of_cuts = (np.append(0, np.searchsorted(x, ends, "right")) for x in (a_ends, b_ends, cuts))
+        numbers, data = (np.diff(of_a) << 32 | np.diff(of_b)).tolist(), links.tobytes()
+        return [(n, "".join(names[i:j]), data[p:q]) for n, (i, j), (p, q) in zip(
+            numbers, pairwise((of_a + of_b).tolist()), pairwise((of_cuts * links.itemsize).tolist()), strict=True)]
 
     def _small(self) -> bool:
         return len(self.first_bytes) * len(self.second_bytes) <= 1 << 32
 
-    def remember(self, words: set[str]) -> dict[str, tuple | None]:
-        """Results of all ``words``, aligning those that are new."""
-        new = [w for w in words if w not in self.words]
-        if len(self.words) + len(new) > REMEMBERED:
-            self.words, new = {}, list(words)
-        alone = [w for w in new if len(w) > LONGEST or not w or w[0].isspace() or w[-1].isspace()]
-        apart = set(alone)
-        short = [w for w in new if w not in apart]
+    def results(self, words: Counter[str]) -> dict[str, tuple | None]:
+        """Results of all ``words``, aligning those that are new.
+
+        When too many are remembered, those that never came again are forgotten.
+        """
+        known = {w: self.words[w] for w in words if w in self.words}
+        self.frequent.update(known)
+        new = [w for w in words if w not in known]
+        alone = {w for w in new if len(w) > LONGEST or not w or w[0].isspace() or w[-1].isspace()}
+        short = [w for w in new if w not in alone]
         for k in range(0, len(short), TOGETHER):
             part = short[k:k + TOGETHER]
-            self.words.update(zip(part, self.align(part), strict=True))
-        long = {w: self.align([w])[0] for w in alone}
-        return self.words | long if long else self.words
+            known.update(zip(part, self.align(part), strict=True))
+        if len(self.words) + len(short) > REMEMBERED:
+            if len(self.frequent) > REMEMBERED // 2:
+                self.frequent = set()
+            self.words = {w: self.words[w] for w in self.frequent}
+        self.words.update((w, known[w]) for w in short)
+        self.frequent.update(w for w in short if words[w] > 1)
+        known.update((w, self.align([w])[0]) for w in alone)
+        return known
 
     def rows(self, texts: list[str | None]) -> Iterator[tuple]:
         """For each text: tokens of the first and the second, number of groups, groups as text, links."""
         cut = [(BETWEEN_WORDS.split(t) if self.by_word else [t]) if t else [] for t in texts]
-        known = self.remember(set().union(*cut))
+        known = self.results(Counter(chain.from_iterable(cut)))
         width = 4 if self._small() else 8
         for words in cut:
             found = list(map(known.__getitem__, words))
@@ -176,15 +170,16 @@ def _aligner(files: Tokenizers) -> TokenAligner:
     return TokenAligner(files)
 
 
-def _slices(texts: list[str | None]) -> Iterator[slice]:
+def _slices(lengths: list[int | None]) -> Iterator[slice]:
+    """Parts of a batch by the lengths of its texts."""
     start = size = 0
-    for k, text in enumerate(texts):
-        size += len(text or "")
+    for k, length in enumerate(lengths):
+        size += length or 0
         if size >= SENT_CHARS:
             yield slice(start, k + 1)
             start, size = k + 1, 0
-    if start < len(texts):
-        yield slice(start, len(texts))
+    if start < len(lengths):
+        yield slice(start, len(lengths))
 
 
 def align_tokens(docs: DataFrame, files: Tokenizers, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -206,9 +201,9 @@ def align_tokens(docs: DataFrame, files: Tokenizers, id_col: str = "doc_id", tex
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         aligner = _aligner(shared.value)
         for batch in batches:
-            texts = batch.column(1).to_pylist()
-            for part in _slices(texts):
-                columns = zip(*aligner.rows(texts[part]), strict=True)
+            texts = batch.column(1)
+            for part in _slices(pc.utf8_length(texts).to_pylist()):
+                columns = zip(*aligner.rows(texts[part].to_pylist()), strict=True)
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0)[part], *(pa.array(c, kind) for c, kind in zip(columns, kinds, strict=True))], names)
 

@@ -62,3 +62,12 @@ def test_links_are_counted_over_all_documents(spark):
         assert (row["n_links"], row["n_groups"], row["count_sum"]) == (len(own), len(own), sum(counts[p] for p in own))
         assert row["n_best"] == sum(counts[p] == most[p[1]] for p in own)
     assert with_link_counts(align_tokens(docs.limit(0), files), files).isEmpty()
+
+
+def test_a_worker_forgets_words_that_never_came_again(monkeypatch):
+    monkeypatch.setattr(alignment, "REMEMBERED", 40)
+    aligner = TokenAligner(read_tokenizers())
+    for k in range(50):
+        list(aligner.rows(["the bank of the river", " ".join(f"w{k}x{n}" for n in range(20))]))
+        assert len(aligner.words) <= 40
+        assert "the" in aligner.words
