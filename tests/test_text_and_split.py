@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from creditlens.functions.text import tokens
 from creditlens.operators import text_features
 from creditlens.operators.combine import company_documents
 from creditlens.operators.split import assign_splits
@@ -24,6 +25,19 @@ def test_tfidf_worked_example(spark):
     assert w[("C1", "rose")] == pytest.approx(0.574962, abs=1e-6)
 
 
+def test_terms_of_a_company_in_parts_are_counted_like_tokens(spark, monkeypatch):
+    monkeypatch.setattr(text_features, "TASK_ARTICLES", 3)
+    monkeypatch.setattr(text_features, "HELD_COUNTS", 5)
+    # Made-up article texts: one company with many articles, repeats, typographic signs, other scripts and nulls.
+    texts = ["Profit\u2014rose \u201cagain\u201d in Q3", "\u039f\u0394\u039f\u03a3'A \u0130stanbul a_b x \u4fe1\u7528\u3002\u4fe1\u7528", None, "the profit", "", "x\u00a0yz\u2019s 12"]
+    rows = [(f"A{k}", "C1" if k % 5 else None if k % 2 else "C2", texts[k % 6]) for k in range(40)]
+    news = spark.createDataFrame(rows + rows[:9], "article_id string, company_id string, text string")
+    single = news.distinct().select("company_id", F.explode(tokens(F.col("text"))).alias("term"))
+    expected = single.filter("term != 'the'").groupBy("company_id", "term").count()
+    found = text_features.term_counts(news, stop_words=["the"])
+    assert found.count() > 12 and sorted(found.collect(), key=str) == sorted(expected.collect(), key=str)
+
+
 def test_documents_are_normalised(spark):
     # Made-up article texts with odd white space, case and a NULL text.
     news = spark.createDataFrame(
