@@ -52,6 +52,15 @@ def test_probabilities_sum_to_one_and_match_prediction(trained):
         assert preds[company] in {r for p, r in pairs if p == best}
 
 
+def test_features_are_laid_out_without_running_a_job(spark, trained):
+    model, rows = trained
+    spark.sparkContext.setJobGroup("features", "features")
+    model.features.transform(model.state, rows.select("company_id", "label_date"))
+    found = spark.sparkContext.statusTracker().getJobIdsForGroup("features")
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert not found
+
+
 def test_importances_and_round_trip(spark, sf001, trained, tmp_path):
     model, rows = trained
     imp = model.top_features().collect()
